@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldweave.functions.bind import bind
+
 # Names of pagination rows, lower case: they end a content list or are skipped without one.
 SENTINELS = ("page", "size", "totalelements", "totalpages")
 
@@ -59,13 +61,13 @@ def with_scope(captures: DataFrame) -> DataFrame:
                  but pagination rows. Type null reads 'unknown', description null ''.
     yields       the capture yields at least one field (some scoped row is no content row).
     """
-    c = captures.withColumn(
-        "content_ord", F.expr("get(filter(rows, r -> lower(r.name) = 'content'), 0).ord"))
+    c = bind(captures,
+             content_ord=F.expr("get(filter(rows, r -> lower(r.name) = 'content'), 0).ord"))
     c = c.withColumn("content_mode", F.col("content_ord").isNotNull())
-    c = c.withColumn("stop_ord", F.expr(
+    c = bind(c, stop_ord=F.expr(
         f"get(filter(rows, r -> lower(r.name) IN {_SENTINEL_SQL} AND r.ord > content_ord), 0).ord"))
     c = c.withColumn("n_rows", F.size("rows").cast("bigint"))
-    c = c.withColumn("scoped", F.expr(f"""
+    c = bind(c, scoped=F.expr(f"""
         transform(
           filter(rows, r -> IF(content_mode,
                               r.ord >= content_ord AND (stop_ord IS NULL OR r.ord < stop_ord),
@@ -110,21 +112,7 @@ def pagination_free_rows(captures: DataFrame) -> DataFrame:
 def attempt_choice(scoped: DataFrame, max_attempts: int = 3,
                    endpoint: str = "endpoint_id") -> Column:
     """Window column: the smallest attempt <= max_attempts of the endpoint that yields."""
-    from pyspark.sql import Window
     w = Window.partitionBy(endpoint)
     return F.min(F.when(F.col("yields") & (F.col("attempt") <= max_attempts),
                         F.col("attempt"))).over(w)
 
-
-def first_good_attempt(captures: DataFrame, valid_endpoints: DataFrame,
-                       max_attempts: int = 3) -> DataFrame:
-    """Per valid endpoint with rows: attempts present, good attempts, the chosen attempt."""
-    scoped = with_scope(captures)
-    per_endpoint = scoped.groupBy("endpoint_id").agg(
-        F.count("*").cast("int").alias("attempts"),
-        F.count_if(F.col("yields") & (F.col("attempt") <= max_attempts)).cast("int")
-        .alias("good_attempts"),
-        F.min(F.when(F.col("yields") & (F.col("attempt") <= max_attempts), F.col("attempt")))
-        .alias("chosen_attempt"),
-    )
-    return per_endpoint.join(valid_endpoints.select("endpoint_id"), "endpoint_id", "left_semi")

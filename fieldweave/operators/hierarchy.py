@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldweave.functions.bind import bind
+
 # Types that open a parent object, compared lower-cased and exactly.
 PARENT_TYPES = ("object", "array[object]")
 
@@ -61,7 +63,7 @@ def fold(scoped_captures: DataFrame) -> DataFrame:
 
     Input needs ``scoped`` (see captures.with_scope) and ``content_mode``.
     """
-    c = scoped_captures.withColumn("_out", F.expr(_FOLD_SQL))
+    c = bind(scoped_captures, _out=F.expr(_FOLD_SQL))
     c = c.withColumn("folded", F.expr(
         "transform(arrays_zip(scoped, _out), z -> named_struct('ord', z.scoped.ord,"
         " 'level', z.scoped.level, 'name', z.scoped.name, 'field_type', z.scoped.field_type,"
