@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from fieldweave.operators.captures import attempt_choice, collect_captures, with_scope
 from fieldweave.operators.hierarchy import explode_fields, with_fields
+from fieldweave.functions.bind import bind
 from fieldweave.operators.requests import latest_request_per_table, valid_requests
+from fieldweave.sources.html_pages import parse_pages
 
 log = logging.getLogger(__name__)
 
@@ -28,22 +30,65 @@ EXTRACTION_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ROW_INPUT = ("endpoint_id", "attempt", "ord", "level", "name", "field_type", "description")
 
 
+def choose_captures(captures: DataFrame, endpoints: DataFrame, max_attempts: int = 3,
+                    endpoint_filter: DataFrame | None = None) -> DataFrame:
+    """Join captures (endpoint_id, attempt, rows) to the valid requests, keep each
+    endpoint's first good attempt (at most ``max_attempts``) and fold it."""
+    valid = valid_requests(endpoints).select("endpoint_id", "api_id", "table_name")
+    if endpoint_filter is not None:
+        valid = valid.join(endpoint_filter.select("endpoint_id"), "endpoint_id", "left_semi")
+    scoped = with_scope(captures.join(valid, "endpoint_id"))
+    scoped = (scoped.withColumn("chosen_attempt", attempt_choice(scoped, max_attempts))
+              .where(F.col("attempt") == F.col("chosen_attempt")))
+    return with_fields(scoped)
+
+
 def chosen_captures(endpoints: DataFrame, rows: DataFrame, max_attempts: int = 3,
                     endpoint_filter: DataFrame | None = None) -> DataFrame:
     """One row per valid endpoint that has a good attempt: its chosen capture, folded.
 
-    ``rows`` has the columns of ROW_INPUT (schema rows, or rows parsed from pages).
-    ``endpoint_filter`` (endpoint_id) restricts the work to some endpoints before the fold.
+    ``rows`` has the columns of ROW_INPUT. ``endpoint_filter`` (endpoint_id) restricts
+    the work to some endpoints before the fold.
     Columns: endpoint_id, api_id, table_name, attempt, content_mode, scoped, fields, ...
     """
-    valid = valid_requests(endpoints).select("endpoint_id", "api_id", "table_name")
-    if endpoint_filter is not None:
-        valid = valid.join(endpoint_filter.select("endpoint_id"), "endpoint_id", "left_semi")
     captures = collect_captures(rows.select(*ROW_INPUT))
-    captures = with_scope(captures.join(valid, "endpoint_id"))
-    captures = (captures.withColumn("chosen_attempt", attempt_choice(captures, max_attempts))
-                .where(F.col("attempt") == F.col("chosen_attempt")))
-    return with_fields(captures)
+    return choose_captures(captures, endpoints, max_attempts, endpoint_filter)
+
+
+def page_captures(snapshots: DataFrame) -> DataFrame:
+    """Captures parsed from rendered pages: one row per (endpoint_id, attempt) with the
+    smallest snapshot_id of that attempt and its named container rows, copies once.
+
+    The HTML is parsed where it is read; only the parsed rows are shuffled, once, by
+    endpoint_id. Every page emits a marker row, so a failed page with the smallest id
+    still wins its attempt (and yields nothing).
+    """
+    return captures_from_parsed(parse_pages(snapshots))
+
+
+def captures_from_parsed(parsed: DataFrame) -> DataFrame:
+    """page_captures from rows already parsed by ``html_pages.parse_pages``."""
+    row = F.struct("snapshot_id", "ord", "level", "name", "field_type", "description",
+                   "in_container", "page_ord")
+    src = parsed.select("endpoint_id", "attempt", row.alias("r")).repartition("endpoint_id")
+    caps = src.groupBy("endpoint_id", "attempt").agg(F.sort_array(F.collect_list("r")).alias("_all"))
+    caps = bind(caps, snapshot_id=F.expr("_all[0].snapshot_id"))
+    rows = F.expr(
+        "transform(filter(_all, (r, i) -> r.snapshot_id = snapshot_id AND r.in_container"
+        " AND r.name IS NOT NULL AND r.name != ''"
+        " AND (i = 0 OR r.page_ord != get(_all, i - 1).page_ord"
+        " OR r.snapshot_id != get(_all, i - 1).snapshot_id)),"
+        " r -> named_struct('ord', r.ord, 'level', r.level, 'name', r.name,"
+        " 'field_type', r.field_type, 'description', r.description))")
+    return bind(caps, rows=rows).drop("_all")
+
+
+def extract_catalog_from_pages(endpoints: DataFrame, snapshots: DataFrame,
+                               max_attempts: int = 3) -> DataFrame:
+    """Flat field catalog from rendered page snapshots (first good attempt, folded)."""
+    caps = choose_captures(page_captures(snapshots), endpoints, max_attempts)
+    out = explode_fields(caps, ["endpoint_id", "api_id", "table_name", "attempt", "snapshot_id"])
+    return out.select(*FIELD_COLUMNS, "snapshot_id")
 
 
 def fields_from_captures(captures: DataFrame) -> DataFrame:

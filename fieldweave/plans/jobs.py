@@ -14,6 +14,9 @@ from fieldweave.operators import audit, captures, enhance, metrics, normalize, r
 from fieldweave.operators.hierarchy import duplicate_rows, explode_fields, fold, with_fields
 from fieldweave.plans import extraction as X
 from fieldweave.sources import catalog_files as cf
+from fieldweave.sources import html_pages as hp
+from fieldweave.plans import refinement
+from fieldweave.session import work_dir
 from fieldweave.sources.tables import read_table
 
 # Run time stamped into written documents when the caller gives none.
@@ -118,6 +121,45 @@ def assemble_catalog_docs(spark: SparkSession, folder: str, run_ts: str = DEFAUL
                                    _t(spark, folder, "schema_rows"), run_ts)
 
 
+def write_catalog_docs(spark: SparkSession, folder: str, out_dir: str | None = None,
+                       run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Write the assembled documents (one JSON file per table) and list what was written.
+    Without ``out_dir`` a fresh folder under the session's work folder is used."""
+    out = out_dir or work_dir(spark, "catalog-docs")
+    return X.write_catalog_docs(assemble_catalog_docs(spark, folder, run_ts), out)
+
+
+# --- rendered pages -------------------------------------------------------------------
+
+def parse_field_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return hp.parse_field_rows(_t(spark, folder, "snapshots"))
+
+
+def parse_field_rows_self_first(spark: SparkSession, folder: str) -> DataFrame:
+    return hp.parse_field_rows(_t(spark, folder, "snapshots"), self_first=True)
+
+
+def row_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    return hp.row_fingerprints(_t(spark, folder, "snapshots"))
+
+
+def dedup_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    return hp.dedup_by_fingerprint(hp.row_fingerprints(_t(spark, folder, "snapshots")))
+
+
+def page_array_object_count(spark: SparkSession, folder: str) -> DataFrame:
+    return hp.page_array_object_count(_t(spark, folder, "snapshots"))
+
+
+def simple_field_names(spark: SparkSession, folder: str) -> DataFrame:
+    return hp.simple_field_names(_t(spark, folder, "snapshots"))
+
+
+def extract_catalog_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return X.extract_catalog_from_pages(_t(spark, folder, "endpoints"),
+                                        _t(spark, folder, "snapshots"))
+
+
 # --- audits ---------------------------------------------------------------------------
 
 def type_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,3 +339,11 @@ def enhancement_quality_by_api(spark: SparkSession, folder: str) -> DataFrame:
 def response_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return enhance.response_latency_quantiles(_t(spark, folder, "responses"),
                                               _t(spark, folder, "catalog_files"))
+
+
+def normalize_and_enhance_catalog(spark: SparkSession, folder: str, work: str | None = None,
+                                  run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Both refinement stages, persisted under ``work`` (resumed when already there)."""
+    files, responses, apis = _enhancement_inputs(spark, folder)
+    return refinement.run_refinement(spark, files, responses, apis,
+                                     work or work_dir(spark, "refinement"), run_ts)

@@ -57,11 +57,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is configured."""
+    """The shared folder for stage outputs and stream state: ``spark.checkpoint.dir`` as
+    configured for the session, else a folder under the session's warehouse directory
+    (both are locations every executor of the cluster reaches)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return root
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/fieldweave-work"
 
 
 def set_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
