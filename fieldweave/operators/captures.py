@@ -116,3 +116,66 @@ def attempt_choice(scoped: DataFrame, max_attempts: int = 3,
     return F.min(F.when(F.col("yields") & (F.col("attempt") <= max_attempts),
                         F.col("attempt"))).over(w)
 
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used by the tests.
+_NAMED_ROWS_SQL = """
+WITH r AS (
+  SELECT DISTINCT endpoint_id, attempt, ord, level, name, field_type, description
+  FROM schema_rows WHERE name IS NOT NULL AND name <> ''),
+c AS (
+  SELECT endpoint_id, attempt, count(*) AS n_rows,
+         min(ord) FILTER (WHERE lower(name) = 'content') AS content_ord
+  FROM r GROUP BY endpoint_id, attempt),
+s AS (
+  SELECT c.endpoint_id, c.attempt, min(r.ord) AS stop_ord
+  FROM c JOIN r ON r.endpoint_id = c.endpoint_id AND r.attempt = c.attempt
+  WHERE lower(r.name) IN ('page', 'size', 'totalelements', 'totalpages')
+    AND r.ord > c.content_ord
+  GROUP BY c.endpoint_id, c.attempt),
+cs AS (SELECT c.*, s.stop_ord FROM c LEFT JOIN s USING (endpoint_id, attempt))
+"""
+
+CONTENT_MODE_CAPTURES_SQL = _NAMED_ROWS_SQL + """
+SELECT endpoint_id, attempt, content_ord IS NOT NULL AS content_mode, content_ord, stop_ord,
+       n_rows AS rows
+FROM cs
+"""
+
+CONTENT_SCOPE_ROWS_SQL = _NAMED_ROWS_SQL + """
+SELECT r.endpoint_id, r.attempt, r.ord, r.name, coalesce(r.field_type, 'unknown') AS field_type,
+       CASE WHEN lower(r.name) <> 'content' AND r.level > 0 THEN r.level - 1 ELSE r.level END
+         AS level,
+       lower(r.name) = 'content' AS is_content
+FROM r JOIN cs USING (endpoint_id, attempt)
+WHERE cs.content_ord IS NOT NULL AND r.ord >= cs.content_ord
+  AND (cs.stop_ord IS NULL OR r.ord < cs.stop_ord)
+"""
+
+PAGINATION_FREE_ROWS_SQL = _NAMED_ROWS_SQL + """
+SELECT r.endpoint_id, r.attempt, r.ord, r.name, coalesce(r.field_type, 'unknown') AS field_type,
+       r.level
+FROM r JOIN cs USING (endpoint_id, attempt)
+WHERE cs.content_ord IS NULL
+  AND lower(r.name) NOT IN ('page', 'size', 'totalelements', 'totalpages')
+"""
+
+FIRST_GOOD_ATTEMPT_SQL = _NAMED_ROWS_SQL + """,
+y AS (
+  SELECT cs.endpoint_id, cs.attempt,
+         bool_or(CASE WHEN cs.content_ord IS NOT NULL
+                      THEN r.ord > cs.content_ord
+                           AND (cs.stop_ord IS NULL OR r.ord < cs.stop_ord)
+                           AND lower(r.name) <> 'content'
+                      ELSE lower(r.name) NOT IN ('page', 'size', 'totalelements', 'totalpages')
+                 END) AS yields
+  FROM cs JOIN r USING (endpoint_id, attempt)
+  GROUP BY cs.endpoint_id, cs.attempt),
+v AS (SELECT endpoint_id FROM endpoints
+      WHERE table_name IS NOT NULL AND table_name <> '' AND url IS NOT NULL AND url <> '')
+SELECT endpoint_id, CAST(count(*) AS INTEGER) AS attempts,
+       CAST(count(*) FILTER (WHERE yields AND attempt <= 3) AS INTEGER) AS good_attempts,
+       min(attempt) FILTER (WHERE yields AND attempt <= 3) AS chosen_attempt
+FROM y WHERE endpoint_id IN (SELECT endpoint_id FROM v)
+GROUP BY endpoint_id
+"""

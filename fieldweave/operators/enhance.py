@@ -273,3 +273,15 @@ def response_latency_quantiles(responses: DataFrame, files: DataFrame,
     return calls.groupBy("api_id").agg(F.count("*").alias("calls"), q.alias("_q")).select(
         "api_id", "calls", F.col("_q")[0].cast("int").alias("p50"),
         F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99"))
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used by the tests.
+FIRST_GOOD_RESPONSE_SQL = """
+WITH r AS (SELECT DISTINCT file_id, field_pos, attempt, response, error FROM responses),
+k AS (SELECT file_id, field_pos,
+             min(attempt) FILTER (WHERE error IS NULL AND attempt <= 2) AS attempt
+      FROM r GROUP BY file_id, field_pos)
+SELECT k.file_id, k.field_pos, k.attempt, g.response, k.attempt IS NULL AS all_failed
+FROM k LEFT JOIN r AS g
+  ON g.file_id = k.file_id AND g.field_pos = k.field_pos AND g.attempt = k.attempt
+"""

@@ -44,3 +44,30 @@ def latest_by_table(df: DataFrame, order_cols: tuple[str, ...] = ("requested_at"
     """Keep, per (api_id, table_name), the row that is latest by ``order_cols``."""
     w = Window.partitionBy(*TABLE_KEY).orderBy(*[F.col(c).desc() for c in order_cols])
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used by the tests.
+VALID_REQUESTS_SQL = """
+SELECT endpoint_id, api_id, table_name, url, requested_at
+FROM endpoints
+WHERE table_name IS NOT NULL AND table_name <> '' AND url IS NOT NULL AND url <> ''
+"""
+
+REJECTED_REQUESTS_SQL = """
+SELECT endpoint_id, api_id,
+       CASE WHEN table_name IS NULL OR table_name = '' THEN 'missing_table'
+            ELSE 'missing_url' END AS reason
+FROM endpoints
+WHERE NOT (coalesce(table_name, '') <> '' AND coalesce(url, '') <> '')
+"""
+
+LATEST_REQUEST_PER_TABLE_SQL = """
+SELECT api_id, table_name, endpoint_id, url, requested_at, requests
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY api_id, table_name
+                               ORDER BY requested_at DESC, endpoint_id DESC) AS rn,
+         count(*) OVER (PARTITION BY api_id, table_name) AS requests
+  FROM endpoints
+  WHERE table_name IS NOT NULL AND table_name <> '' AND url IS NOT NULL AND url <> ''
+) WHERE rn = 1
+"""

@@ -164,3 +164,21 @@ def report_missing_file(files: DataFrame, name: str) -> bool:
     if not found:
         log.warning("catalog file %s not found", name)
     return found
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used by the tests.
+CATALOG_FILE_LISTING_SQL = """
+SELECT file_id, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder,
+       regexp_extract(file_path, '([^/]*)$', 1) AS file_name
+FROM catalog_files
+WHERE suffix(regexp_extract(file_path, '([^/]*)$', 1), '.json')
+"""
+
+UNSUPPORTED_FILES_SQL = r"""
+SELECT file_id, file_path,
+       CASE WHEN contains(regexp_extract(file_path, '([^/]*)$', 1), '.')
+            THEN regexp_extract(regexp_extract(file_path, '([^/]*)$', 1), '\.([^.]*)$', 1)
+            ELSE '' END AS extension
+FROM catalog_files
+WHERE NOT suffix(regexp_extract(file_path, '([^/]*)$', 1), '.json')
+"""
