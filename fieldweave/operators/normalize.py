@@ -76,16 +76,22 @@ def _changes(names: Column) -> Column:
     return F.filter(pairs, lambda p: p["original"] != p["normalized"])
 
 
+NORMALIZE_COLUMNS = ("file_id", "file_path", "status", "normalization_applied", "total_fields",
+                     "fields_renamed", "name_changes")
+
+
+def with_summary(docs: DataFrame) -> DataFrame:
+    """Add total_fields, fields_renamed and name_changes (null unless 'ok') to the output
+    of normalized_docs."""
+    ok = F.col("status") == "ok"
+    d = docs.withColumn("name_changes", F.when(ok, _changes(F.col("names"))))
+    return (d.withColumn("total_fields", F.when(ok, F.size("kept")).cast("int"))
+            .withColumn("fields_renamed", F.when(ok, F.size("name_changes")).cast("int")))
+
+
 def normalize_catalog_files(files: DataFrame) -> DataFrame:
     """Per loadable listed file: status, and for 'ok' documents the normalisation summary."""
-    d = normalized_docs(files)
-    ok = F.col("status") == "ok"
-    d = d.withColumn("_changes", F.when(ok, _changes(F.col("names"))))
-    return d.select(
-        "file_id", "file_path", "status", "normalization_applied",
-        F.when(ok, F.size("kept")).cast("int").alias("total_fields"),
-        F.when(ok, F.size("_changes")).cast("int").alias("fields_renamed"),
-        F.col("_changes").alias("name_changes"))
+    return with_summary(normalized_docs(files)).select(*NORMALIZE_COLUMNS)
 
 
 def normalized_fields(docs: DataFrame) -> DataFrame:
@@ -181,7 +187,11 @@ def normalization_run_summary(files: DataFrame) -> DataFrame:
 
     One pass over the folder and one global aggregation; 0 everywhere on an empty folder.
     """
-    d = normalized_docs(files, include_all=True)
+    return run_summary(normalized_docs(files, include_all=True))
+
+
+def run_summary(d: DataFrame) -> DataFrame:
+    """The run summary from per-file rows with ``listed``, ``load_status`` and ``status``."""
     s = d.agg(
         F.count_if("listed").alias("total_files"),
         F.count_if(F.col("load_status") == "good").alias("processed"),

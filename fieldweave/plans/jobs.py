@@ -15,7 +15,7 @@ from fieldweave.operators.hierarchy import duplicate_rows, explode_fields, fold,
 from fieldweave.plans import extraction as X
 from fieldweave.sources import catalog_files as cf
 from fieldweave.sources import html_pages as hp
-from fieldweave.plans import refinement
+from fieldweave.plans import refinement, runs
 from fieldweave.session import work_dir
 from fieldweave.sources.tables import read_table
 
@@ -76,9 +76,13 @@ def first_good_attempt(spark: SparkSession, folder: str) -> DataFrame:
     return X.first_good_attempt(_t(spark, folder, "endpoints"), _t(spark, folder, "schema_rows"))
 
 
-def extract_catalog_from_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return X.extract_catalog_from_rows(_t(spark, folder, "endpoints"),
-                                       _t(spark, folder, "schema_rows"))
+def extract_catalog_from_rows(spark: SparkSession, folder: str, out_dir: str | None = None,
+                              run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The extraction job over schema rows (see runs.run_extraction_from_rows); returns
+    the written fields table. Without ``out_dir`` a fresh work folder is used."""
+    out = out_dir or work_dir(spark, "extraction-rows")
+    return runs.run_extraction_from_rows(_t(spark, folder, "endpoints"),
+                                         _t(spark, folder, "schema_rows"), out, run_ts)["fields"]
 
 
 def extract_single_endpoint(spark: SparkSession, folder: str, endpoint_id: int | None = None
@@ -155,9 +159,13 @@ def simple_field_names(spark: SparkSession, folder: str) -> DataFrame:
     return hp.simple_field_names(_t(spark, folder, "snapshots"))
 
 
-def extract_catalog_from_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return X.extract_catalog_from_pages(_t(spark, folder, "endpoints"),
-                                        _t(spark, folder, "snapshots"))
+def extract_catalog_from_pages(spark: SparkSession, folder: str, out_dir: str | None = None,
+                               run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The extraction job over rendered pages (see runs.run_extraction_from_pages);
+    returns the written fields table."""
+    out = out_dir or work_dir(spark, "extraction-pages")
+    return runs.run_extraction_from_pages(_t(spark, folder, "endpoints"),
+                                          _t(spark, folder, "snapshots"), out, run_ts)["fields"]
 
 
 # --- audits ---------------------------------------------------------------------------
@@ -227,8 +235,13 @@ def select_catalog_file(spark: SparkSession, folder: str, name: str | None = Non
     return cf.select_catalog_file(files, name)
 
 
-def normalize_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.normalize_catalog_files(_t(spark, folder, "catalog_files"))
+def normalize_catalog_files(spark: SparkSession, folder: str, out_dir: str | None = None,
+                            run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The normalisation job (see runs.run_normalization); returns the written per-file
+    status table."""
+    out = out_dir or work_dir(spark, "normalization")
+    return runs.run_normalization(_t(spark, folder, "catalog_files"), out,
+                                  run_ts)["normalize_catalog_files"]
 
 
 def normalized_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,8 +276,19 @@ def enhanced_fields(spark: SparkSession, folder: str) -> DataFrame:
     return enhance.enhanced_fields(files, responses, apis)
 
 
-def enhance_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
-    return enhanced_fields(spark, folder).select(*enhance.ENHANCED_COLUMNS)
+def _run_enhancement(spark: SparkSession, folder: str, out_dir: str | None, run_ts: str,
+                     model: str = enhance.DEFAULT_MODEL) -> dict[str, DataFrame]:
+    files, responses, apis = _enhancement_inputs(spark, folder)
+    out = out_dir or work_dir(spark, "enhancement")
+    return runs.run_enhancement(files, responses, apis, out, run_ts, model)
+
+
+def enhance_catalog_files(spark: SparkSession, folder: str, out_dir: str | None = None,
+                          run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The enhancement job over the export files (see runs.run_enhancement); returns the
+    written field table."""
+    fields = _run_enhancement(spark, folder, out_dir, run_ts)["fields"]
+    return fields.select(*enhance.ENHANCED_COLUMNS)
 
 
 def field_prompts(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,13 +330,11 @@ def enhance_errors(spark: SparkSession, folder: str) -> DataFrame:
     return enhance.enhance_errors(normalize.normalized_docs(_t(spark, folder, "catalog_files")))
 
 
-def enhanced_docs(spark: SparkSession, folder: str,
-                  model: str = enhance.DEFAULT_MODEL) -> DataFrame:
-    files, responses, apis = _enhancement_inputs(spark, folder)
-    docs = enhance.enhancement_docs(files, apis)
-    fields = enhance.guarded(enhance.attach_responses(
-        enhance.catalog_fields(docs), enhance.first_good_response(responses)))
-    return enhance.enhanced_docs(docs, fields, model)
+def enhanced_docs(spark: SparkSession, folder: str, out_dir: str | None = None,
+                  run_ts: str = DEFAULT_RUN_TS, model: str = enhance.DEFAULT_MODEL) -> DataFrame:
+    """The enhanced documents as the enhancement job writes them (one JSON file per
+    document with the '_enhanced' stem); returns the written document table."""
+    return _run_enhancement(spark, folder, out_dir, run_ts, model)["enhanced_docs"]
 
 
 def enhancement_run_summary(spark: SparkSession, folder: str) -> DataFrame:

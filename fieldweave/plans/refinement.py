@@ -1,9 +1,10 @@
 """Catalog refinement end to end, with resumable stages.
 
 Stage one normalises every loadable JSON catalog file and persists the documents as they
-are written back (a Parquet table with the JSON text). Stage two reads stage one's table -
-the lineage is cut there, so a failure later never recomputes stage one - enhances the
-descriptions and persists the enhanced documents and the field table. A stage that
+are written back (a Parquet table with the JSON text, plus one file per document) with
+its reports. Stage two reads stage one's table - the lineage is cut there, so a failure
+later never recomputes stage one - enhances the descriptions and persists the field
+table, the enhanced documents and their reports. A stage that
 finished (its ``_SUCCESS`` marker exists) is not run again, so a stopped run started again
 resumes from the last complete stage and no document is written twice.
 
@@ -20,8 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldweave.operators import enhance, normalize
+from fieldweave.plans import runs
 from fieldweave.sources import catalog_files as cf
 
+# Tables each stage writes last; their completion marks the stage complete.
+STAGE_ONE_LAST = "normalization_run_summary"
+STAGE_TWO_LAST = "run_advice"
+
 log = logging.getLogger(__name__)
 
 
@@ -35,61 +41,32 @@ def stage_done(spark: SparkSession, path: str) -> bool:
     return _exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def normalized_stage(files: DataFrame, run_ts: str) -> DataFrame:
-    """Stage one rows: every loadable listed file with its status and written-back JSON."""
-    docs = normalize.normalized_docs(files)
-    out = normalize.normalized_documents_json(docs, run_ts)
-    meta = files.select("file_id", "api_id", "file_size", "modified_at")
-    return out.join(meta, "file_id").select(
-        "file_id", "api_id", "file_path", "status", F.col("json").alias("body"),
-        "file_size", "modified_at")
-
-
 def run_refinement(spark: SparkSession, files: DataFrame, responses: DataFrame, apis: DataFrame,
                    work_path: str, run_ts: str, model: str = enhance.DEFAULT_MODEL,
                    stop_after: int | None = None) -> DataFrame:
     """Run (or resume) both stages under ``work_path``; returns the final field rows
     (columns of enhance_catalog_files), read from stage two's output.
 
-    ``stop_after=1`` ends the run after stage one (as a stopped run would).
+    Stage one is ``runs.run_normalization`` into ``work_path/normalized``, stage two
+    ``runs.run_enhancement`` over stage one's written documents into
+    ``work_path/enhanced``. Each stage's last table marks it complete. ``stop_after=1``
+    ends the run after stage one (as a stopped run would).
     """
     stage1 = f"{work_path.rstrip('/')}/normalized"
     stage2 = f"{work_path.rstrip('/')}/enhanced"
-    fields_path = f"{work_path.rstrip('/')}/enhanced_fields"
-    if not stage_done(spark, stage1):
-        normalized_stage(files, run_ts).write.mode("overwrite").parquet(stage1)
+    if not stage_done(spark, f"{stage1}/{STAGE_ONE_LAST}"):
+        runs.run_normalization(files, stage1, run_ts)
     else:
         log.info("stage one already complete: %s", stage1)
     if stop_after == 1:
-        return spark.read.parquet(stage1).limit(0)
-    if not (stage_done(spark, stage2) and stage_done(spark, fields_path)):
-        normalized = spark.read.parquet(stage1)
-        docs = enhance.enhancement_docs(normalized, apis)
-        fields = enhance.guarded(enhance.attach_responses(
-            enhance.catalog_fields(docs), enhance.first_good_response(responses)))
-        fields.select(*enhance.ENHANCED_COLUMNS).write.mode("overwrite").parquet(fields_path)
-        stored = spark.read.parquet(fields_path)
-        enriched = enhance.catalog_fields(docs).select(
-            "file_id", "field_pos", "description").join(stored, ["file_id", "field_pos"])
-        edocs = enhance.enhanced_docs(docs, enriched, model)
-        (enhance.enhanced_docs_json(edocs, run_ts)
-         .join(normalized.select("file_id", "file_path"), "file_id")
-         .select("file_id", enhanced_path(F.col("file_path")).alias("file_path"), "json")
-         .write.mode("overwrite").parquet(stage2))
+        return spark.read.parquet(f"{stage1}/documents").limit(0)
+    if not stage_done(spark, f"{stage2}/{STAGE_TWO_LAST}"):
+        normalized = spark.read.parquet(f"{stage1}/documents")
+        load_failures = spark.read.parquet(f"{stage1}/load_errors").select(
+            "file_id", cf.file_name(F.col("file_path")).alias("file_name"),
+            F.lit("load").alias("stage"), F.lit("malformed").alias("reason"))
+        runs.run_enhancement(normalized, responses, apis, stage2, run_ts, model,
+                             earlier_failures=load_failures)
     else:
         log.info("stage two already complete: %s", stage2)
-    return spark.read.parquet(fields_path)
-
-
-def enhanced_path(path):
-    """Output name of an enhanced document: the file stem gets '_enhanced'."""
-    return F.regexp_replace(path, r"\.json$", "_enhanced.json")
-
-
-def refinement_reports(spark: SparkSession, files: DataFrame) -> dict[str, DataFrame]:
-    """Reports of a run: load errors, failed files, normalisation summary."""
-    return {
-        "load_errors": cf.catalog_load_errors(files).where(F.col("load_status") == "malformed"),
-        "failed_files": enhance.failed_files(files),
-        "normalization_run_summary": normalize.normalization_run_summary(files),
-    }
+    return spark.read.parquet(f"{stage2}/fields").select(*enhance.ENHANCED_COLUMNS)
