@@ -18,6 +18,7 @@ from fieldweave.operators.captures import attempt_choice, collect_captures, with
 from fieldweave.operators.hierarchy import explode_fields, with_fields
 from fieldweave.functions.bind import bind
 from fieldweave.operators.requests import latest_request_per_table, valid_requests
+from fieldweave.sources.document_files import write_text_files
 from fieldweave.sources.html_pages import parse_pages
 
 log = logging.getLogger(__name__)
@@ -222,9 +223,8 @@ def write_catalog_docs(docs: DataFrame, path: str) -> DataFrame:
     non-ASCII characters written as they are.
     """
     body = F.to_json(F.struct("table_name", "extraction_date", "total_fields", "fields"))
-    (docs.select("api_id", "table_name", body.alias("value"))
-     .repartition("api_id", "table_name")
-     .write.mode("overwrite").partitionBy("api_id", "table_name").text(path))
+    write_text_files(docs.select("api_id", "table_name", body.alias("value")),
+                     ["api_id", "table_name"], path)
     return read_catalog_docs(docs.sparkSession, path)
 
 

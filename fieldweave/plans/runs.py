@@ -27,6 +27,7 @@ from fieldweave.operators import enhance, normalize
 from fieldweave.operators.requests import latest_request_per_table, rejected_requests
 from fieldweave.plans import extraction as X
 from fieldweave.sources import catalog_files as cf
+from fieldweave.sources.document_files import write_text_files
 
 log = logging.getLogger(__name__)
 
@@ -50,15 +51,13 @@ def write_document_files(docs: DataFrame, path: str) -> None:
     """Write each document as its own UTF-8 text file,
     ``path/folder=<folder>/file_name=<name>/part-*.txt`` (names repeat across folders).
 
-    ``docs`` has ``file_path`` and ``body``. Hash partitioning by the path puts each
-    document in one task, so one file is written per document; non-ASCII text is written
-    as it is.
+    ``docs`` has ``file_path`` and ``body`` (a written table, so counting it reads only
+    file footers); non-ASCII text is written as it is.
     """
     named = docs.select(cf.folder(F.col("file_path")).alias("folder"),
                         cf.file_name(F.col("file_path")).alias("file_name"),
                         F.col("body").alias("value"))
-    (named.repartition("folder", "file_name").write.mode("overwrite")
-     .partitionBy("folder", "file_name").text(path))
+    write_text_files(named, ["folder", "file_name"], path, documents=docs.count())
 
 
 # --- extraction -----------------------------------------------------------------------
