@@ -202,3 +202,17 @@ def run_summary(d: DataFrame) -> DataFrame:
     return s.select("total_files", "processed", F.col("processed").alias("normalized"),
                     "load_errors", "skipped", "doc_errors", "unsupported",
                     (F.col("processed") > 0).alias("success"))
+
+
+def name_collisions(fields: DataFrame) -> DataFrame:
+    """Per normalised document, snake_case names that two or more different original names
+    map to: the table would get two columns of one name. Input: normalized_fields.
+
+    Columns: file_id, name, originals (distinct original names, sorted), fields (fields
+    carrying the name), first_pos (smallest field_pos among them).
+    """
+    per_name = fields.groupBy("file_id", "name").agg(
+        F.array_sort(F.collect_set("original_field_name")).alias("originals"),
+        F.count("*").alias("fields"),
+        F.min("field_pos").alias("first_pos"))
+    return per_name.where(F.size("originals") > 1)

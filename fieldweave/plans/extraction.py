@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldweave.operators.captures import attempt_choice, collect_captures, with_scope
@@ -236,3 +236,52 @@ def read_catalog_docs(spark: SparkSession, path: str) -> DataFrame:
     doc = F.from_json("value", schema)
     return raw.select(api.cast("bigint").alias("api_id"), doc.alias("d")).select(
         "api_id", "d.table_name", "d.total_fields")
+
+
+def field_list_changes(endpoints: DataFrame, captures: DataFrame) -> DataFrame:
+    """Fields added, removed or retyped between the two latest requests of a documented
+    table that yielded fields (latest by requested_at, ties: larger endpoint_id).
+
+    ``captures`` is chosen_captures (one row per endpoint with its ``fields`` array). The
+    two latest field lists of a table meet in one row (a window and an aggregation keyed
+    by table), and are compared there as arrays: a table's field list is page-sized.
+    Only tables with at least two such requests appear; names are prefixed field names.
+    Columns: api_id, table_name, endpoint_id, previous_endpoint_id, name, change
+    ('added', 'removed' or 'retyped'), old_type, new_type.
+    """
+    lists = (captures.where(F.size("fields") > 0)
+             .select("endpoint_id", "api_id", "table_name",
+                     F.transform("fields", lambda f: F.struct(
+                         f["name"].alias("name"), f["field_type"].alias("field_type")))
+                     .alias("f"))
+             .join(endpoints.select("endpoint_id", "requested_at"), "endpoint_id"))
+    w = Window.partitionBy("api_id", "table_name").orderBy(
+        F.col("requested_at").desc(), F.col("endpoint_id").desc())
+    ranked = lists.withColumn("_rank", F.row_number().over(w)).where("_rank <= 2")
+
+    def pick(rank: int):
+        return F.max(F.when(F.col("_rank") == rank, F.struct("endpoint_id", "f")))
+
+    pairs = (ranked.groupBy("api_id", "table_name").agg(pick(1).alias("new"), pick(2).alias("old"))
+             .where(F.col("old").isNotNull()))
+    pairs = pairs.select(
+        "api_id", "table_name", F.col("new.endpoint_id").alias("endpoint_id"),
+        F.col("old.endpoint_id").alias("previous_endpoint_id"),
+        F.col("new.f").alias("new_f"), F.col("old.f").alias("old_f"),
+        F.map_from_entries("new.f").alias("new_m"), F.map_from_entries("old.f").alias("old_m"))
+    changes = F.concat(
+        F.transform("new_f", lambda f: F.struct(
+            f["name"].alias("name"), F.element_at(F.col("old_m"), f["name"]).alias("old_type"),
+            f["field_type"].alias("new_type"))),
+        F.transform(F.filter("old_f", lambda f: ~F.map_contains_key(F.col("new_m"), f["name"])),
+                    lambda f: F.struct(f["name"].alias("name"), f["field_type"].alias("old_type"),
+                                       F.lit(None).cast("string").alias("new_type"))))
+    out = pairs.select("api_id", "table_name", "endpoint_id", "previous_endpoint_id",
+                       F.explode(changes).alias("c")).select(
+        "api_id", "table_name", "endpoint_id", "previous_endpoint_id", "c.*")
+    change = (F.when(F.col("old_type").isNull(), F.lit("added"))
+              .when(F.col("new_type").isNull(), F.lit("removed"))
+              .when(F.col("old_type") != F.col("new_type"), F.lit("retyped")))
+    return (out.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("api_id", "table_name", "endpoint_id", "previous_endpoint_id", "name",
+                    "change", "old_type", "new_type"))

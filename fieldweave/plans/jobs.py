@@ -98,6 +98,12 @@ def extract_single_endpoint(spark: SparkSession, folder: str, endpoint_id: int |
     return X.extract_single_endpoint(endpoints, _t(spark, folder, "schema_rows"), endpoint_id)
 
 
+def field_list_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields added, removed or retyped between each table's two latest requests with fields."""
+    endpoints, rows = _t(spark, folder, "endpoints"), _t(spark, folder, "schema_rows")
+    return X.field_list_changes(endpoints, X.chosen_captures(endpoints, rows))
+
+
 def extraction_result(spark: SparkSession, folder: str) -> DataFrame:
     return X.extraction_result(_t(spark, folder, "endpoints"), _t(spark, folder, "schema_rows"))
 
@@ -252,6 +258,11 @@ def name_changes(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.name_changes(normalized_fields(spark, folder))
 
 
+def normalized_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """snake_case names that several original names of one document map to."""
+    return normalize.name_collisions(normalized_fields(spark, folder))
+
+
 def normalization_summary(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.normalization_summary(_t(spark, folder, "catalog_files"))
 

@@ -156,3 +156,17 @@ def test_snake_case_idempotent(spark, folder):
     df = jobs.snake_case_names(spark, folder)
     again = df.select("snake_name", snake_case(df["snake_name"]).alias("twice"))
     assert again.where("snake_name != twice").count() == 0
+
+
+def test_name_collisions(spark, folder, expected):
+    groups = {}
+    for f in expected["catalog"]["fields"]:
+        g = groups.setdefault((f[0], f[2]), [set(), 0, f[1]])
+        g[0].add(f[3])
+        g[1] += 1
+        g[2] = min(g[2], f[1])
+    want = sorted(((fid, n, sorted(o), c, p) for (fid, n), (o, c, p) in groups.items()
+                   if len(o) > 1), key=repr)
+    got = sorted((tuple(r) for r in jobs.normalized_name_collisions(spark, folder).collect()),
+                 key=repr)
+    assert got == want

@@ -121,3 +121,38 @@ def test_result_independent_of_storage_order(spark, data_root):
     a = sorted(map(tuple, X.extract_catalog_from_rows(ep, rows).collect()), key=repr)
     b = sorted(map(tuple, X.extract_catalog_from_rows(ep, shuffled).collect()), key=repr)
     assert a == b and a
+
+
+def _brute_changes(folder):
+    ep = {e: (a, t, ts) for e, a, t, ts in duckdb.sql(
+        f"SELECT endpoint_id, api_id, table_name, requested_at FROM '{folder}/endpoints.parquet'"
+    ).fetchall()}
+    by_ep = defaultdict(dict)
+    for e, _a, _t, _att, _pos, name, _o, ftype, _d, _lvl in _brute_extract(folder):
+        by_ep[e][name] = ftype
+    by_table = defaultdict(list)
+    for e in by_ep:
+        a, t, ts = ep[e]
+        by_table[(a, t)].append((ts, e))
+    out = []
+    for (a, t), reqs in by_table.items():
+        if len(reqs) < 2:
+            continue
+        (_, new), (_, old) = sorted(reqs, reverse=True)[:2]
+        nf, of = by_ep[new], by_ep[old]
+        for n in set(nf) | set(of):
+            if n not in of:
+                out.append((a, t, new, old, n, "added", None, nf[n]))
+            elif n not in nf:
+                out.append((a, t, new, old, n, "removed", of[n], None))
+            elif nf[n] != of[n]:
+                out.append((a, t, new, old, n, "retyped", of[n], nf[n]))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_field_list_changes(spark, scale):
+    folder = data_dir(scale)
+    got = sorted((tuple(r) for r in jobs.field_list_changes(spark, folder).collect()), key=repr)
+    want = _brute_changes(folder)
+    assert got == want
