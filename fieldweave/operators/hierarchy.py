@@ -97,3 +97,75 @@ def duplicate_rows(captures_with_fold: DataFrame, keep: list[str]) -> DataFrame:
             .select(*keep, F.explode_outer(F.filter("folded", lambda f: f["dup"])).alias("f"))
             .where(F.col("f").isNotNull())
             .select(*keep, "f.ord", "f.name", F.col("f.p").alias("prefixed_name")))
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used by the tests. The fold is a
+# recursive CTE that walks each capture's scoped rows in ord order carrying S and Seen.
+FOLD_CTES_SQL = """
+WITH RECURSIVE r AS (
+  SELECT DISTINCT endpoint_id, attempt, ord, level, name, field_type, description
+  FROM schema_rows WHERE name IS NOT NULL AND name <> ''),
+c AS (
+  SELECT endpoint_id, attempt,
+         min(ord) FILTER (WHERE lower(name) = 'content') AS content_ord
+  FROM r GROUP BY endpoint_id, attempt),
+s AS (
+  SELECT c.endpoint_id, c.attempt, min(r.ord) AS stop_ord
+  FROM c JOIN r ON r.endpoint_id = c.endpoint_id AND r.attempt = c.attempt
+  WHERE lower(r.name) IN ('page', 'size', 'totalelements', 'totalpages') AND r.ord > c.content_ord
+  GROUP BY c.endpoint_id, c.attempt),
+cs AS (SELECT c.*, s.stop_ord, c.content_ord IS NOT NULL AS content_mode
+       FROM c LEFT JOIN s USING (endpoint_id, attempt)),
+sc AS (
+  SELECT r.endpoint_id, r.attempt, r.ord, r.name,
+         coalesce(r.field_type, 'unknown') AS field_type,
+         coalesce(r.description, '') AS description,
+         lower(r.name) = 'content' AS is_content,
+         CASE WHEN cs.content_mode AND lower(r.name) <> 'content' AND r.level > 0
+              THEN r.level - 1 ELSE r.level END AS level,
+         row_number() OVER (PARTITION BY r.endpoint_id, r.attempt ORDER BY r.ord) AS rn
+  FROM r JOIN cs USING (endpoint_id, attempt)
+  WHERE CASE WHEN cs.content_mode
+             THEN r.ord >= cs.content_ord AND (cs.stop_ord IS NULL OR r.ord < cs.stop_ord)
+             ELSE lower(r.name) NOT IN ('page', 'size', 'totalelements', 'totalpages') END),
+f(endpoint_id, attempt, rn, stack, seen, ord, name, field_type, description, level, p, dup) AS (
+  SELECT endpoint_id, attempt, 0, []::VARCHAR[], []::VARCHAR[], NULL::INTEGER, NULL::VARCHAR,
+         NULL::VARCHAR, NULL::VARCHAR, NULL::INTEGER, NULL::VARCHAR, NULL::BOOLEAN
+  FROM cs
+  UNION ALL
+  SELECT q.endpoint_id, q.attempt, q.rn,
+         CASE WHEN q.dup THEN q.st
+              WHEN lower(q.field_type) IN ('object', 'array[object]') AND q.level < 10
+                   AND NOT q.is_content THEN list_append(q.st, q.name)
+              ELSE q.st END,
+         CASE WHEN q.dup THEN q.seen ELSE list_append(q.seen, q.p) END,
+         q.ord, q.name, q.field_type, q.description, q.level, q.p, q.dup
+  FROM (
+    SELECT p2.*, list_contains(p2.seen, p2.p) AS dup FROM (
+      SELECT p1.*,
+             CASE WHEN len(p1.st) = 0 OR p1.is_content THEN p1.name
+                  ELSE array_to_string(list_append(p1.st, p1.name), '_') END AS p
+      FROM (
+        SELECT f.seen, x.endpoint_id, x.attempt, x.rn, x.ord, x.name, x.field_type,
+               x.description, x.level, x.is_content,
+               list_slice(f.stack, 1, greatest(0, least(len(f.stack), x.level))) AS st
+        FROM f JOIN sc x
+          ON x.endpoint_id = f.endpoint_id AND x.attempt = f.attempt AND x.rn = f.rn + 1
+      ) p1) p2) q),
+hf AS (
+  SELECT f.endpoint_id, f.attempt,
+         CAST(row_number() OVER (PARTITION BY f.endpoint_id, f.attempt ORDER BY f.rn) - 1
+              AS INTEGER) AS pos,
+         f.p AS name, f.name AS original_name, f.field_type, f.description,
+         f.level AS hierarchy_level, cs.content_mode
+  FROM f JOIN cs USING (endpoint_id, attempt)
+  WHERE f.rn > 0 AND NOT f.dup AND NOT (cs.content_mode AND lower(f.p) = 'content'))
+"""
+
+HIERARCHICAL_FIELDS_SQL = FOLD_CTES_SQL + """
+SELECT * FROM hf
+"""
+
+DUPLICATE_PREFIXED_NAMES_SQL = FOLD_CTES_SQL + """
+SELECT endpoint_id, attempt, ord, name, p AS prefixed_name FROM f WHERE rn > 0 AND dup
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldweave.operators.captures import attempt_choice, collect_captures, with_scope
-from fieldweave.operators.hierarchy import explode_fields, with_fields
+from fieldweave.operators.hierarchy import FOLD_CTES_SQL, explode_fields, with_fields
 from fieldweave.functions.bind import bind
 from fieldweave.operators.requests import latest_request_per_table, valid_requests
 from fieldweave.sources.document_files import write_text_files
@@ -285,3 +285,69 @@ def field_list_changes(endpoints: DataFrame, captures: DataFrame) -> DataFrame:
     return (out.withColumn("change", change).where(F.col("change").isNotNull())
             .select("api_id", "table_name", "endpoint_id", "previous_endpoint_id", "name",
                     "change", "old_type", "new_type"))
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used by the tests: the fold of
+# operators.hierarchy plus the valid requests and each endpoint's first good attempt.
+_EXTRACTION_CTES_SQL = FOLD_CTES_SQL + """,
+v AS (SELECT endpoint_id, api_id, table_name, url, requested_at FROM endpoints
+      WHERE table_name IS NOT NULL AND table_name <> '' AND url IS NOT NULL AND url <> ''),
+chosen AS (SELECT endpoint_id, min(attempt) AS attempt FROM hf
+           WHERE attempt <= 3 AND endpoint_id IN (SELECT endpoint_id FROM v)
+           GROUP BY endpoint_id),
+x AS (SELECT hf.endpoint_id, v.api_id, v.table_name, hf.attempt, hf.pos, hf.name,
+             hf.original_name, hf.field_type, hf.description, hf.hierarchy_level
+      FROM hf JOIN chosen USING (endpoint_id, attempt) JOIN v USING (endpoint_id)),
+latest AS (
+  SELECT api_id, table_name, arg_max(endpoint_id, (requested_at, endpoint_id)) AS endpoint_id
+  FROM v GROUP BY api_id, table_name),
+res AS (
+  SELECT l.api_id, l.table_name, l.endpoint_id,
+         CAST(coalesce(n.k, 0) AS BIGINT) AS total_fields,
+         CASE WHEN coalesce(n.k, 0) > 0 THEN 'ok' ELSE 'failed' END AS status
+  FROM latest l
+  LEFT JOIN (SELECT endpoint_id, count(*) AS k FROM x GROUP BY endpoint_id) n
+    USING (endpoint_id))
+"""
+
+EXTRACT_CATALOG_FROM_ROWS_SQL = _EXTRACTION_CTES_SQL + """
+SELECT * FROM x
+"""
+
+EXTRACTION_RESULT_SQL = _EXTRACTION_CTES_SQL + """
+SELECT * FROM res
+"""
+
+EXTRACTION_REPORT_SQL = _EXTRACTION_CTES_SQL + """
+SELECT api_id, table_name, total_fields, status, CAST(NULL AS BIGINT) AS ok_tables FROM res
+UNION ALL
+SELECT NULL, NULL, CAST(coalesce(sum(total_fields), 0) AS BIGINT), NULL,
+       CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT)
+FROM res
+"""
+
+EXTRACTION_SUCCESS_RATE_SQL = _EXTRACTION_CTES_SQL + """
+SELECT api_id, count(*) AS tables, count(*) FILTER (WHERE status = 'ok') AS ok_tables,
+       CAST(sum(total_fields) AS BIGINT) AS fields,
+       CAST(count(*) FILTER (WHERE status = 'ok') AS DOUBLE) / count(*) AS success_rate
+FROM res GROUP BY api_id
+"""
+
+FIELD_PREVIEW_SQL = _EXTRACTION_CTES_SQL + """
+SELECT endpoint_id, pos, name, field_type,
+       CASE WHEN description <> '' THEN substr(description, 1, 100) || '...' ELSE '' END
+         AS preview,
+       CAST(greatest(count(*) OVER (PARTITION BY endpoint_id) - 3, 0) AS BIGINT) AS remaining
+FROM x QUALIFY pos < 3
+"""
+
+ATTEMPTS_USED_SQL = FOLD_CTES_SQL + """,
+v AS (SELECT endpoint_id, api_id FROM endpoints
+      WHERE table_name IS NOT NULL AND table_name <> '' AND url IS NOT NULL AND url <> ''),
+e AS (SELECT DISTINCT endpoint_id FROM r WHERE endpoint_id IN (SELECT endpoint_id FROM v)),
+chosen AS (SELECT endpoint_id, min(attempt) AS attempt FROM hf WHERE attempt <= 3
+           GROUP BY endpoint_id)
+SELECT v.api_id, chosen.attempt AS chosen_attempt, count(*) AS endpoints
+FROM e JOIN v USING (endpoint_id) LEFT JOIN chosen USING (endpoint_id)
+GROUP BY v.api_id, chosen.attempt
+"""
