@@ -182,3 +182,25 @@ SELECT file_id, file_path,
 FROM catalog_files
 WHERE NOT suffix(regexp_extract(file_path, '([^/]*)$', 1), '.json')
 """
+
+
+def read_export_folder(spark, path: str, recursive: bool = False,
+                       api_id: int | None = None) -> DataFrame:
+    """Read a catalog export folder into the shape of the catalog_files table.
+
+    Every file becomes one row holding its whole text (UTF-8): file_id (a stable 64-bit
+    hash of the path), api_id (the argument, else null), file_path, file_size (bytes),
+    modified_at and body. All files are read, whatever their extension, so the listing
+    and the unsupported-file report see them; only ``recursive`` descends into
+    sub-folders. Files are split across tasks as Spark lists them; a file is never split.
+    """
+    raw = (spark.read.option("recursiveFileLookup", "true" if recursive else "false")
+           .text(path, wholetext=True))
+    file_path = F.col("_metadata.file_path")
+    return raw.select(
+        F.xxhash64(file_path).alias("file_id"),
+        F.lit(api_id).cast("bigint").alias("api_id"),
+        file_path.alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("body"))
