@@ -36,3 +36,48 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     w = Window.partitionBy(*key)
     return (df.withColumn("_best", F.max(F.struct(*order)).over(w))
             .where(F.struct(*order) == F.col("_best")).drop("_best"))
+
+
+# Hash buckets of a keyed log: a reader of some keys lists only their buckets' folders,
+# and one micro-batch writes at most this many files into the log.
+LOG_BUCKETS = 64
+BUCKET_COLUMN = "bucket"
+
+
+def bucket_of(key: str):
+    """Bucket of a key column: 0 .. LOG_BUCKETS - 1."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(LOG_BUCKETS)).cast("int")
+
+
+def write_keyed_batch(df: DataFrame, path: str, batch_id: str | int, key: str) -> None:
+    """Write ``df`` as batch ``batch_id`` of a log partitioned by the bucket of ``key`` and
+    by batch (``{path}/bucket=<b>/batch=<id>``); a repeated batch replaces only itself.
+    Each bucket is written by one task, so a batch adds one file per bucket it holds."""
+    tasks = min(LOG_BUCKETS, df.sparkSession.sparkContext.defaultParallelism)
+    (df.withColumn(BUCKET_COLUMN, bucket_of(key)).withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
+     .repartition(tasks, BUCKET_COLUMN).sortWithinPartitions(BUCKET_COLUMN)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN, BATCH_COLUMN).parquet(path))
+
+
+def read_keyed_rows(spark: SparkSession, path: str, keys: DataFrame, key: str,
+                    schema: str) -> DataFrame:
+    """Rows of a keyed log whose ``key`` is in ``keys``, over every batch.
+
+    The buckets of the wanted keys are computed first (at most LOG_BUCKETS small integers
+    reach the driver); only those buckets' folders are listed and read, so the cost of a
+    micro-batch follows the keys it touches, not the size of the whole log.
+    """
+    wanted = sorted(r[0] for r in keys.select(bucket_of(key).alias("b")).distinct().collect())
+    cols = schema + f", {BUCKET_COLUMN} int, {BATCH_COLUMN} string"
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    fs_root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [f"{path.rstrip('/')}/{BUCKET_COLUMN}={b}" for b in wanted]
+    folders = [f for f in folders
+               if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f))]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    log = spark.read.option("basePath", path).schema(cols).parquet(*folders)
+    return (log.join(keys.select(key), key, "left_semi").drop(BATCH_COLUMN, BUCKET_COLUMN))

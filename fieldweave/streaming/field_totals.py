@@ -1,7 +1,8 @@
 """Live per-API totals of extracted endpoints and fields while schema rows stream in.
 
-Each micro-batch appends its rows to a log (one folder per batch, rewritten on replay),
-recomputes the extraction of the endpoints it touched from all their logged rows, and
+Each micro-batch appends its rows to a log (one folder per batch and endpoint bucket,
+rewritten on replay), recomputes the extraction of the endpoints it touched from all
+their logged rows (reading only those endpoints' buckets), and
 writes those endpoints' field counts as a new version. Totals per API are the sum over
 each endpoint's latest version, so late captures and repeated rows end as in batch.
 """
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldweave.plans import extraction as X
-from fieldweave.plans.merge import latest_per_key, read_batches, write_batch
+from fieldweave.plans.merge import (latest_per_key, read_batches, read_keyed_rows,
+                                    write_batch, write_keyed_batch)
 
 SCHEMA_ROW_SCHEMA = ("endpoint_id bigint, attempt int, ord int, level int, name string,"
                      " field_type string, description string, api_id bigint, table_name string,"
@@ -21,14 +23,16 @@ SCHEMA_ROW_SCHEMA = ("endpoint_id bigint, attempt int, ord int, level int, name
 
 COUNTS_SCHEMA = "endpoint_id bigint, api_id bigint, n_fields bigint"
 
+ROW_LOG_SCHEMA = ("endpoint_id bigint, attempt int, ord int, level int, name string,"
+                  " field_type string, description string")
+
 
 def process_rows_batch(batch: DataFrame, batch_id: int, endpoints: DataFrame,
                        state_path: str, max_attempts: int = 3) -> None:
     spark = batch.sparkSession
-    write_batch(batch.select(*X.ROW_INPUT), f"{state_path}/rows", batch_id)
+    write_keyed_batch(batch.select(*X.ROW_INPUT), f"{state_path}/rows", batch_id, "endpoint_id")
     touched = batch.select("endpoint_id").distinct()
-    log = read_batches(spark, f"{state_path}/rows").drop("batch")
-    rows = log.join(touched, "endpoint_id", "left_semi")
+    rows = read_keyed_rows(spark, f"{state_path}/rows", touched, "endpoint_id", ROW_LOG_SCHEMA)
     caps = X.chosen_captures(endpoints.join(touched, "endpoint_id", "left_semi"), rows, max_attempts)
     counts = caps.select("endpoint_id", "api_id", F.size("fields").cast("bigint").alias("n_fields"))
     write_batch(touched.join(counts, "endpoint_id", "left"), f"{state_path}/counts", batch_id)

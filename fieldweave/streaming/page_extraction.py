@@ -1,9 +1,11 @@
 """Keep the field catalog current while page snapshots arrive as a stream.
 
 Each micro-batch (``foreachBatch``):
-  1. parses its pages once and appends the parsed rows to a log (one folder per batch,
-     rewritten when a batch is replayed after a failure, so nothing is counted twice);
-  2. recomputes the endpoints the batch touched from all logged rows of those endpoints:
+  1. parses its pages once and appends the parsed rows to a log (one folder per batch and
+     endpoint bucket, rewritten when a batch is replayed after a failure, so nothing is
+     counted twice);
+  2. recomputes the endpoints the batch touched from all logged rows of those endpoints
+     (only the log buckets of those endpoints are read):
      smallest snapshot per attempt, first good attempt, fold;
   3. writes those endpoints' complete field lists as a new version.
 The sink is read as the latest version per endpoint, so an endpoint's fields are always
@@ -20,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldweave.operators.hierarchy import explode_fields
 from fieldweave.plans import extraction as X
-from fieldweave.plans.merge import latest_per_key, read_batches, write_batch
+from fieldweave.plans.merge import (latest_per_key, read_batches, read_keyed_rows,
+                                    write_batch, write_keyed_batch)
 from fieldweave.sources.html_pages import ROW_SCHEMA, parse_pages
 
 SNAPSHOT_SCHEMA = ("snapshot_id bigint, endpoint_id bigint, attempt int, url string,"
@@ -35,10 +38,9 @@ def process_snapshot_batch(batch: DataFrame, batch_id: int, endpoints: DataFrame
                            state_path: str, max_attempts: int = 3) -> None:
     """Merge one micro-batch of snapshots into the parsed log and the versioned fields."""
     spark = batch.sparkSession
-    write_batch(parse_pages(batch), f"{state_path}/parsed", batch_id)
+    write_keyed_batch(parse_pages(batch), f"{state_path}/parsed", batch_id, "endpoint_id")
     touched = batch.select("endpoint_id").distinct()
-    log = read_batches(spark, f"{state_path}/parsed", ROW_SCHEMA).drop("batch")
-    rows = log.join(touched, "endpoint_id", "left_semi")
+    rows = read_keyed_rows(spark, f"{state_path}/parsed", touched, "endpoint_id", ROW_SCHEMA)
     caps = X.choose_captures(X.captures_from_parsed(rows),
                              endpoints.join(touched, "endpoint_id", "left_semi"), max_attempts)
     found = caps.select("endpoint_id", "api_id", "table_name", "attempt", "snapshot_id", "fields")
