@@ -35,10 +35,14 @@ def collect_captures(rows: DataFrame, key: Sequence[str] = CAPTURE_KEY,
                      cluster_by: Sequence[str] | None = ("endpoint_id",)) -> DataFrame:
     """One row per capture with ``rows``: its named rows sorted by ord, copies once.
 
-    ``cluster_by`` hash-partitions the input before grouping so that later per-endpoint
-    steps (attempt choice, windows) reuse the same partitioning instead of shuffling again.
+    ``cluster_by`` hash-partitions the deduplicated rows before grouping so that later
+    per-endpoint steps (attempt choice, windows) reuse the same partitioning instead of
+    shuffling again.
     """
-    src = named_rows(rows)
+    # Identical copies are dropped first: the partial aggregation of dropDuplicates runs
+    # before the shuffle, so a row delivered any number of times crosses the network about
+    # once per map task and never piles up in one capture's array.
+    src = named_rows(rows).select(*key, *ROW_COLUMNS).dropDuplicates()
     if cluster_by:
         src = src.repartition(*cluster_by)
     sorted_rows = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in ROW_COLUMNS])))

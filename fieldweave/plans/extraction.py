@@ -68,20 +68,24 @@ def page_captures(snapshots: DataFrame) -> DataFrame:
 
 
 def captures_from_parsed(parsed: DataFrame) -> DataFrame:
-    """page_captures from rows already parsed by ``html_pages.parse_pages``."""
-    row = F.struct("snapshot_id", "ord", "level", "name", "field_type", "description",
-                   "in_container", "page_ord")
-    src = parsed.select("endpoint_id", "attempt", row.alias("r")).repartition("endpoint_id")
-    caps = src.groupBy("endpoint_id", "attempt").agg(F.sort_array(F.collect_list("r")).alias("_all"))
-    caps = bind(caps, snapshot_id=F.expr("_all[0].snapshot_id"))
-    rows = F.expr(
-        "transform(filter(_all, (r, i) -> r.snapshot_id = snapshot_id AND r.in_container"
-        " AND r.name IS NOT NULL AND r.name != ''"
-        " AND (i = 0 OR r.page_ord != get(_all, i - 1).page_ord"
-        " OR r.snapshot_id != get(_all, i - 1).snapshot_id)),"
-        " r -> named_struct('ord', r.ord, 'level', r.level, 'name', r.name,"
-        " 'field_type', r.field_type, 'description', r.description))")
-    return bind(caps, rows=rows).drop("_all")
+    """page_captures from rows already parsed by ``html_pages.parse_pages``.
+
+    Copies of a page parse to identical rows and are dropped first (the partial
+    aggregation runs map-side, so repeated deliveries never pile up anywhere). The rows
+    are then hash-partitioned by endpoint_id once; the smallest snapshot of each
+    (endpoint_id, attempt) is found with a window on that partitioning (sorted, spillable,
+    no further shuffle), and only that snapshot's named container rows are collected.
+    Every page has a marker row, so a chosen page without rows still gives its capture.
+    """
+    distinct = parsed.dropDuplicates(["snapshot_id", "page_ord"]).repartition("endpoint_id")
+    w = Window.partitionBy("endpoint_id", "attempt")
+    chosen = (distinct.withColumn("_first", F.min("snapshot_id").over(w))
+              .where(F.col("snapshot_id") == F.col("_first")))
+    named = (F.col("in_container") & F.col("name").isNotNull() & (F.col("name") != ""))
+    row = F.struct("ord", "level", "name", "field_type", "description")
+    return chosen.groupBy("endpoint_id", "attempt").agg(
+        F.min("snapshot_id").alias("snapshot_id"),
+        F.sort_array(F.collect_list(F.when(named, row))).alias("rows"))
 
 
 def extract_catalog_from_pages(endpoints: DataFrame, snapshots: DataFrame,
