@@ -156,3 +156,17 @@ def test_field_list_changes(spark, scale):
     got = sorted((tuple(r) for r in jobs.field_list_changes(spark, folder).collect()), key=repr)
     want = _brute_changes(folder)
     assert got == want
+
+
+def test_hot_copy_group(spark):
+    # Made-up capture whose rows are each delivered thousands of times.
+    base = [(7, 1, i * 10, lvl, name, ft, "d") for i, (lvl, name, ft) in enumerate(
+        [(0, "content", "array[object]"), (1, "sku", "object"), (2, "weight", "number"),
+         (1, "price", "number"), (0, "page", "integer")])]
+    from pyspark.sql import functions as F
+    copies = (spark.createDataFrame(base, ROW_SCHEMA)
+              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("copy"))
+    caps = with_fields(with_scope(collect_captures(copies)))
+    got = [(r.name, r.hierarchy_level) for r in
+           explode_fields(caps, ["endpoint_id"]).orderBy("pos").collect()]
+    assert got == [("sku", 0), ("sku_weight", 1), ("price", 0)]
