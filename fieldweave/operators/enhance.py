@@ -16,7 +16,6 @@ from fieldweave.functions.descriptions import (
     fallback_description, field_prompt, guard_description, is_enhanced)
 from fieldweave.functions.names import snake_case
 from fieldweave.operators.normalize import normalized_docs, value_text
-from fieldweave.sources.catalog_files import load_catalog_docs
 
 # Calls per field that count; later attempts never do, even when they succeeded.
 DEFAULT_MAX_ATTEMPTS = 2
@@ -41,8 +40,10 @@ def enhance_errors(docs: DataFrame) -> DataFrame:
     'not_object', 'fields_not_list' (present but null or no list) or 'bad_field'
     (an element that is no object, or lacks a string name or field_type).
 
-    Input: normalization.normalized_docs (all statuses).
+    Input: normalization.normalized_docs (all statuses; files that did not load are
+    skipped).
     """
+    docs = docs.where(F.col("status").isNotNull())
     obj = F.try_variant_get("doc", "$", "map<string,variant>")
     fields_present = F.try_variant_get("doc", "$.fields", "variant").isNotNull()
     check = F.when(F.col("status") == "ok", F.col("kept")).otherwise(F.col("_elems"))
@@ -58,7 +59,12 @@ def enhancement_docs(files: DataFrame, apis: DataFrame) -> DataFrame:
     """Normalised documents that go through enhancement ('ok' or 'no_fields', no error),
     with label, table_name (the document's string table_name, else the file stem) and
     extraction_date (as text, null when absent)."""
-    docs = normalized_docs(files)
+    return enhancement_docs_of(normalized_docs(files), apis)
+
+
+def enhancement_docs_of(docs: DataFrame, apis: DataFrame) -> DataFrame:
+    """enhancement_docs from documents already parsed by normalize.normalized_docs (for
+    instance a table written once and read by every step of a run)."""
     errors = enhance_errors(docs)
     ok = (docs.where(F.col("status").isin("ok", "no_fields"))
           .join(errors, "file_id", "left_anti"))
@@ -237,10 +243,13 @@ def run_advice(fields: DataFrame, responses: DataFrame,
 
 def failed_files(files: DataFrame) -> DataFrame:
     """Files that could not be carried through: malformed at load, or failing enhancement."""
-    loaded = load_catalog_docs(files)
-    malformed = loaded.where(F.col("load_status") == "malformed").select(
+    return failed_files_of(normalized_docs(files, include_all=True))
+
+
+def failed_files_of(docs: DataFrame) -> DataFrame:
+    """failed_files from normalize.normalized_docs(files, include_all=True)."""
+    malformed = docs.where(F.col("load_status") == "malformed").select(
         "file_id", "file_name", F.lit("load").alias("stage"), F.lit("malformed").alias("reason"))
-    docs = normalized_docs(files)
     failing = enhance_errors(docs).join(docs.select("file_id", "file_name"), "file_id").select(
         "file_id", "file_name", F.lit("enhance").alias("stage"), "reason")
     return malformed.unionByName(failing)

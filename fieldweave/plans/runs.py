@@ -161,7 +161,10 @@ def run_enhancement(files: DataFrame, responses: DataFrame, apis: DataFrame, out
     Returns the written tables: fields (every enhancement column), enhanced_docs,
     documents, failed_files, enhancement_run_summary, run_advice.
     """
-    docs = enhance.enhancement_docs(files, apis)
+    # One parse of every document, written with its VARIANT values; every later step
+    # (fields, documents, failed files) reads this table instead of parsing again.
+    parsed = _save(normalize.normalized_docs(files, include_all=True), out, "parsed")
+    docs = enhance.enhancement_docs_of(parsed, apis)
     fields = enhance.guarded(enhance.attach_responses(
         enhance.catalog_fields(docs), enhance.first_good_response(responses)))
     stored = _save(fields, out, "fields")
@@ -172,7 +175,7 @@ def run_enhancement(files: DataFrame, responses: DataFrame, apis: DataFrame, out
                       out, "documents")
     if export_files:
         write_document_files(documents, _path(out, "files"))
-    failures = enhance.failed_files(files)
+    failures = enhance.failed_files_of(parsed)
     if earlier_failures is not None:
         failures = earlier_failures.unionByName(failures)
     failed = _save(failures, out, "failed_files")
