@@ -170,3 +170,115 @@ def test_name_collisions(spark, folder, expected):
     got = sorted((tuple(r) for r in jobs.normalized_name_collisions(spark, folder).collect()),
                  key=repr)
     assert got == want
+
+
+def test_catalog_file_summary(spark, folder):
+    import json as _json
+
+    from brute_catalog import file_name, load_status, read, text
+
+    want = []
+    for f in read(folder, "catalog_files"):
+        if not file_name(f["file_path"]).endswith(".json"):
+            continue
+        status, doc = load_status(f["body"])
+        if status != "good":
+            tn = tf = ed = None
+        elif not isinstance(doc, dict):
+            tn, tf, ed = "unknown", 0, "unknown"
+        else:
+            tn = text(doc["table_name"]) if "table_name" in doc else "unknown"
+            ed = text(doc["extraction_date"]) if "extraction_date" in doc else "unknown"
+            v = doc.get("total_fields", 0)
+            tf = v if isinstance(v, int) and not isinstance(v, bool) else None
+            if tn is None:
+                tn = _json.dumps(None)
+            if ed is None:
+                ed = _json.dumps(None)
+        want.append((f["file_id"], tn, tf, ed))
+    got = [(r.file_id, r.table_name, r.total_fields, r.extraction_date)
+           for r in jobs.catalog_file_summary(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_run_summary_advice_and_quality(spark, folder, expected):
+    import duckdb
+
+    want = expected["fields"]
+    rows = {r.file_id: r for r in jobs.enhancement_run_summary(spark, folder).collect()}
+    total = rows.pop(None)
+    n = len(want)
+    enhanced = sum(w["is_enhanced"] for w in want.values())
+    timeouts = sum(w["all_failed"] for w in want.values())
+    fallbacks = sum((not w["all_failed"]) and w["source"] in ("copy", "bad_start")
+                    for w in want.values())
+    assert (total.enhanced, total.failed, total.requests, total.timeouts, total.fallbacks) == (
+        enhanced, n - enhanced, n, timeouts, fallbacks)
+    assert abs(total.success_pct - (100.0 * enhanced / n if n else 0.0)) < 1e-9
+    assert sum(r.requests for r in rows.values()) == n
+
+    lat = duckdb.sql(f"SELECT DISTINCT file_id, field_pos, attempt, latency_ms FROM "
+                     f"'{folder}/responses.parquet' WHERE attempt <= 2").fetchall()
+    seconds = sum(ms for fid, pos, _, ms in lat if (fid, pos) in want) / 1000.0
+    advice = jobs.run_advice(spark, folder).first()
+    assert abs(advice.avg_seconds - seconds / max(n, 1)) < 1e-9
+    assert abs(advice.timeout_rate - (100.0 * timeouts / n if n else 0.0)) < 1e-9
+
+    per_api = {}
+    for w in want.values():
+        a = per_api.setdefault(w["api_id"], [0, 0, 0, 0, 0])
+        a[0] += 1
+        a[1] += w["source"] == "response"
+        a[2] += w["source"] in ("template", "copy", "bad_start")
+        a[3] += w["source"] in ("original", "empty")
+        a[4] += w["is_enhanced"]
+    got = {r.api_id: [r.fields, r.from_response, r.templates, r.kept_original, r.enhanced]
+           for r in jobs.enhancement_quality_by_api(spark, folder).collect()}
+    assert got == per_api
+
+
+def test_approximate_reports(spark, folder):
+    import duckdb
+
+    from brute_catalog import snake
+
+    names = duckdb.sql(f"SELECT api_id, name FROM '{folder}/schema_rows.parquet' "
+                       "WHERE name IS NOT NULL AND name <> ''").fetchall()
+    exact = {}
+    for api, name in names:
+        exact.setdefault(api, [0, set()])
+        exact[api][0] += 1
+        exact[api][1].add(snake(name))
+    for r in jobs.distinct_field_names_by_api(spark, folder).collect():
+        rows, distinct = exact[r.api_id]
+        assert r.rows == rows
+        assert abs(r.approx_names - len(distinct)) <= 0.05 * len(distinct)
+
+    calls = duckdb.sql(
+        f"SELECT f.api_id, r.latency_ms FROM (SELECT DISTINCT file_id, field_pos, attempt, "
+        f"latency_ms FROM '{folder}/responses.parquet' WHERE attempt <= 2) r "
+        f"JOIN '{folder}/catalog_files.parquet' f USING (file_id)").fetchall()
+    by_api = {}
+    for api, ms in calls:
+        by_api.setdefault(api, []).append(ms)
+    for r in jobs.response_latency_quantiles(spark, folder).collect():
+        lat = sorted(by_api[r.api_id])
+        assert r.calls == len(lat)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo = lat.index(v) if v in lat else None
+            hi = len(lat) - 1 - lat[::-1].index(v) if v in lat else None
+            assert lo is not None
+            target = q * len(lat)
+            assert lo - 0.01 * len(lat) - 1 <= target <= hi + 0.01 * len(lat) + 1
+
+
+def test_select_catalog_file(spark, folder):
+    from fieldweave.sources.catalog_files import select_catalog_file
+    from fieldweave.sources.tables import read_table
+
+    files = read_table(spark, folder, "catalog_files")
+    some = files.where(files.file_path.endswith(".json")).first().file_path
+    name = some.rsplit("/", 1)[-1]
+    got = select_catalog_file(files, name[: -len(".json")]).collect()
+    assert got and all(r.file_path.rsplit("/", 1)[-1] == name for r in got)
+    assert select_catalog_file(files, "no-such-file").count() == 0

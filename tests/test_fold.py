@@ -170,3 +170,14 @@ def test_hot_copy_group(spark):
     got = [(r.name, r.hierarchy_level) for r in
            explode_fields(caps, ["endpoint_id"]).orderBy("pos").collect()]
     assert got == [("sku", 0), ("sku_weight", 1), ("price", 0)]
+
+
+def test_single_endpoint(spark):
+    folder = data_dir("odd")
+    all_rows = sorted(map(tuple, jobs.extract_catalog_from_rows(spark, folder).collect()), key=repr)
+    some = all_rows[len(all_rows) // 2][0]
+    one = sorted(map(tuple, jobs.extract_single_endpoint(spark, folder, some).collect()), key=repr)
+    assert one == [r for r in all_rows if r[0] == some]
+    assert jobs.extract_single_endpoint(spark, folder, -12345).count() == 0
+    rejected = jobs.rejected_requests(spark, folder).first().endpoint_id
+    assert jobs.extract_single_endpoint(spark, folder, rejected).count() == 0
