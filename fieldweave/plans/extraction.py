@@ -1,10 +1,11 @@
 """Extraction jobs: captured schema rows or rendered pages -> flat field catalog.
 
-Shape of the plan (schema rows): the named rows are hash-partitioned by endpoint_id once;
-captures are collected per (endpoint_id, attempt) on that partitioning; the valid requests
-are joined on endpoint_id (broadcast when Spark measures them small, a co-partitioned
-sort-merge join otherwise); the attempt choice is a window on endpoint_id, which reuses the
-same partitioning; only the chosen capture is folded. One shuffle of the big table.
+Shape of the plan (schema rows): identical copies are dropped with a map-side partial
+aggregation; the distinct named rows are hash-partitioned by endpoint_id once; captures
+are collected per (endpoint_id, attempt) on that partitioning; the valid requests are
+joined on endpoint_id (broadcast when Spark measures them small, a co-partitioned
+sort-merge join otherwise); the attempt choice is a window on endpoint_id, which reuses
+the same partitioning; only the chosen capture is folded.
 """
 
 from __future__ import annotations
