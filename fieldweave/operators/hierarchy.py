@@ -19,8 +19,12 @@ a parent was no object or was a duplicate.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from fieldweave.functions.bind import bind
 
@@ -58,12 +62,70 @@ aggregate(
 """
 
 
-def fold(scoped_captures: DataFrame) -> DataFrame:
+# Default for ``large_rows``: None folds every capture in the JVM. The array fold's copies
+# and Seen lookups grow with the square of a page's rows (about 1 s for 3,000 rows,
+# 10 s for 10,000); corpora with such pages can pass a threshold so that larger captures
+# take the linear Python walk (milliseconds), at the price of a second pass over the
+# captures for the split.
+LARGE_CAPTURE_ROWS = None
+
+_OUT_TYPE = ArrayType(StructType([StructField("p", StringType()),
+                                   StructField("dup", BooleanType())]))
+
+
+def fold_rows(scoped) -> list[dict]:
+    """The fold over one capture's scoped rows (in ord order), in plain Python: per row
+    its prefixed name p and whether it was skipped as already seen. Linear in the rows."""
+    stack: list[str] = []
+    seen: set[str] = set()
+    out = []
+    for r in scoped:
+        level = r["level"]
+        stack = stack[:max(0, min(len(stack), level))]
+        p = r["name"] if (not stack or r["is_content"]) else "_".join([*stack, r["name"]])
+        if p in seen:
+            out.append({"p": p, "dup": True})
+            continue
+        seen.add(p)
+        out.append({"p": p, "dup": False})
+        if (r["field_type"].lower() in PARENT_TYPES and level < MAX_PARENT_LEVEL
+                and not r["is_content"]):
+            stack = [*stack, r["name"]]
+    return out
+
+
+def _fold_large(captures: DataFrame) -> DataFrame:
+    """Add ``_out`` with the Python walk (mapInPandas over whole capture rows)."""
+    # Send this module with the tasks, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    schema = StructType(captures.schema.fields + [StructField("_out", _OUT_TYPE)])
+
+    def run(batches):
+        for pdf in batches:
+            pdf["_out"] = [fold_rows(rows) for rows in pdf["scoped"]]
+            yield pdf
+
+    return captures.mapInPandas(run, schema)
+
+
+def fold(scoped_captures: DataFrame, large_rows: int | None = LARGE_CAPTURE_ROWS) -> DataFrame:
     """Add ``folded``: per scoped row (same order) struct(row fields..., p, dup).
 
-    Input needs ``scoped`` (see captures.with_scope) and ``content_mode``.
+    Input needs ``scoped`` (see captures.with_scope) and ``content_mode``. With
+    ``large_rows`` None every capture is folded by one ``aggregate`` expression in the JVM;
+    with a threshold, captures above it take the linear Python walk (mapInPandas, Arrow
+    batches) and the rest the JVM fold; 0 sends every capture to the walk. All give the
+    same result.
     """
-    c = bind(scoped_captures, _out=F.expr(_FOLD_SQL))
+    size = F.size("scoped")
+    if large_rows is None:
+        c = bind(scoped_captures, _out=F.expr(_FOLD_SQL))
+    elif large_rows <= 0:
+        c = _fold_large(scoped_captures)
+    else:
+        small = bind(scoped_captures.where(size <= large_rows), _out=F.expr(_FOLD_SQL))
+        large = _fold_large(scoped_captures.where(size > large_rows))
+        c = small.unionByName(large.select(*small.columns))
     c = c.withColumn("folded", F.expr(
         "transform(arrays_zip(scoped, _out), z -> named_struct('ord', z.scoped.ord,"
         " 'level', z.scoped.level, 'name', z.scoped.name, 'field_type', z.scoped.field_type,"
@@ -72,9 +134,10 @@ def fold(scoped_captures: DataFrame) -> DataFrame:
     return c.drop("_out")
 
 
-def with_fields(scoped_captures: DataFrame) -> DataFrame:
+def with_fields(scoped_captures: DataFrame, large_rows: int | None = LARGE_CAPTURE_ROWS
+                ) -> DataFrame:
     """Add ``fields``: the emitted fields of each capture in emission order."""
-    c = fold(scoped_captures)
+    c = fold(scoped_captures, large_rows)
     return c.withColumn("fields", F.expr(
         "transform(filter(folded, f -> NOT f.dup AND NOT (content_mode AND lower(f.p) = 'content')),"
         " f -> named_struct('name', f.p, 'original_name', f.name, 'field_type', f.field_type,"
