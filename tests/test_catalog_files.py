@@ -282,3 +282,33 @@ def test_select_catalog_file(spark, folder):
     got = select_catalog_file(files, name[: -len(".json")]).collect()
     assert got and all(r.file_path.rsplit("/", 1)[-1] == name for r in got)
     assert select_catalog_file(files, "no-such-file").count() == 0
+
+
+def test_prompts(spark, folder, expected):
+    want = {k: ("Write a short API field description:\n\n"
+                f"Field: {w['name']} ({w['field_type']})\nAPI: {w['label']} {w['table_name']}\n\n"
+                f"Start with \"This field\" and mention \"{w['label']} {w['table_name']} endpoint\". "
+                "Max 100 chars.\n\nDescription:")
+            for k, w in expected["fields"].items()}
+    got = {(r.file_id, r.field_pos): r.prompt for r in jobs.field_prompts(spark, folder).collect()}
+    assert got == want
+
+
+def test_run_summary_and_failed_files(spark, folder, expected):
+    from brute_catalog import file_name, read
+
+    cat = expected["catalog"]
+    paths = [f["file_path"] for f in read(folder, "catalog_files", "file_path")]
+    load = [r[2] for r in cat["load"]]
+    statuses = [r[2] for r in cat["normalize"]]
+    s = jobs.normalization_run_summary(spark, folder).first()
+    processed = load.count("good")
+    assert tuple(s) == (len(load), processed, processed, load.count("malformed"),
+                        load.count("falsy"), statuses.count("error"),
+                        sum(not file_name(p).endswith(".json") for p in paths), processed > 0)
+    names = {r[0]: file_name(r[1]) for r in cat["load"]}
+    want = sorted([(fid, names[fid], "load", "malformed") for fid, _, st in cat["load"]
+                   if st == "malformed"] +
+                  [(fid, names[fid], "enhance", why) for fid, why in expected["errors"].items()],
+                  key=repr)
+    assert _rows(jobs.failed_files(spark, folder)) == want

@@ -209,3 +209,40 @@ def test_split_fold_equals_array_fold(spark, scale):
     split = sorted(map(tuple, explode_fields(with_fields(scoped, large_rows=20), keep).collect()),
                    key=repr)
     assert jvm and jvm == split
+
+
+def _brute_pages(folder):
+    from fieldweave.sources import html_pages as hp
+
+    ep = {e: (a, t) for e, a, t in duckdb.sql(
+        f"SELECT endpoint_id, api_id, table_name FROM '{folder}/endpoints.parquet' "
+        "WHERE coalesce(table_name, '') <> '' AND coalesce(url, '') <> ''").fetchall()}
+    snaps = duckdb.sql(f"SELECT DISTINCT snapshot_id, endpoint_id, attempt, html "
+                       f"FROM '{folder}/snapshots.parquet'").fetchall()
+    first = {}
+    for sid, e, a, html in snaps:
+        if e in ep and ((e, a) not in first or sid < first[(e, a)][0]):
+            first[(e, a)] = (sid, html)
+    out = []
+    by_ep = defaultdict(dict)
+    for (e, a), v in first.items():
+        by_ep[e][a] = v
+    for e, attempts in by_ep.items():
+        for a in sorted(attempts):
+            if a > 3:
+                break
+            sid, html = attempts[a]
+            rows = [(r[1], r[6], r[3], r[4], r[5]) for r in hp.page_rows(html)
+                    if r[2] and r[3]]
+            _, emitted, _ = fold_capture(rows)
+            if emitted:
+                out += [(e, *ep[e], a, pos, *f, sid) for pos, f in enumerate(emitted)]
+                break
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_extraction_matches_brute_force(spark, scale):
+    folder = data_dir(scale)
+    got = sorted(map(tuple, jobs.extract_catalog_from_pages(spark, folder).collect()), key=repr)
+    assert got and got == _brute_pages(folder)
