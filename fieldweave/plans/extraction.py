@@ -356,3 +356,35 @@ SELECT v.api_id, chosen.attempt AS chosen_attempt, count(*) AS endpoints
 FROM e JOIN v USING (endpoint_id) LEFT JOIN chosen USING (endpoint_id)
 GROUP BY v.api_id, chosen.attempt
 """
+
+
+def capture_consistency(endpoints: DataFrame, schema_rows: DataFrame,
+                        max_attempts: int = 3) -> DataFrame:
+    """Per valid endpoint with two or more good capture attempts (at most ``max_attempts``):
+    how each later good attempt compares with the chosen (first good) one, by the set of
+    extracted field names. It sizes how much the retry loop's choice matters.
+
+    All attempts of an endpoint are folded; the good ones meet in one row per endpoint (an
+    aggregation on the endpoint partitioning the captures already have), so no join runs.
+    Columns: endpoint_id, chosen_attempt, attempt, chosen_fields, attempt_fields,
+    common_fields, same (equal name sets).
+    """
+    valid = valid_requests(endpoints).select("endpoint_id")
+    caps = with_fields(with_scope(collect_captures(schema_rows.select(*ROW_INPUT))
+                                  .join(valid, "endpoint_id")))
+    good = (caps.where((F.size("fields") > 0) & (F.col("attempt") <= max_attempts))
+            .select("endpoint_id", F.struct(
+                "attempt", F.array_sort(F.transform("fields", lambda f: f["name"])).alias("names"))
+                .alias("a")))
+    per_ep = (good.groupBy("endpoint_id").agg(F.sort_array(F.collect_list("a")).alias("all"))
+              .where(F.size("all") >= 2))
+    first = F.col("all")[0]
+    out = per_ep.select("endpoint_id", first.alias("c"),
+                        F.explode(F.slice("all", 2, max_attempts)).alias("o"))
+    common = F.size(F.array_intersect("c.names", "o.names"))
+    return out.select(
+        "endpoint_id", F.col("c.attempt").alias("chosen_attempt"), F.col("o.attempt").alias("attempt"),
+        F.size("c.names").cast("bigint").alias("chosen_fields"),
+        F.size("o.names").cast("bigint").alias("attempt_fields"),
+        common.cast("bigint").alias("common_fields"),
+        ((common == F.size("c.names")) & (common == F.size("o.names"))).alias("same"))

@@ -104,6 +104,11 @@ def field_list_changes(spark: SparkSession, folder: str) -> DataFrame:
     return X.field_list_changes(endpoints, X.chosen_captures(endpoints, rows))
 
 
+def page_capture_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """How later good capture attempts of an endpoint compare with the chosen one."""
+    return X.capture_consistency(_t(spark, folder, "endpoints"), _t(spark, folder, "schema_rows"))
+
+
 def extraction_result(spark: SparkSession, folder: str) -> DataFrame:
     return X.extraction_result(_t(spark, folder, "endpoints"), _t(spark, folder, "schema_rows"))
 

@@ -246,3 +246,31 @@ def test_page_extraction_matches_brute_force(spark, scale):
     folder = data_dir(scale)
     got = sorted(map(tuple, jobs.extract_catalog_from_pages(spark, folder).collect()), key=repr)
     assert got and got == _brute_pages(folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_capture_consistency(spark, scale):
+    folder = data_dir(scale)
+    valid = {e for (e,) in duckdb.sql(
+        f"SELECT endpoint_id FROM '{folder}/endpoints.parquet' "
+        "WHERE coalesce(table_name, '') <> '' AND coalesce(url, '') <> ''").fetchall()}
+    rows = duckdb.sql(f"SELECT endpoint_id, attempt, ord, level, name, field_type, description "
+                      f"FROM '{folder}/schema_rows.parquet' WHERE name IS NOT NULL AND name <> ''"
+                      ).fetchall()
+    by_ep = defaultdict(lambda: defaultdict(list))
+    for e, a, o, lvl, n, ft, d in rows:
+        if e in valid and a <= 3:
+            by_ep[e][a].append((o, lvl, n, ft, d))
+    want = []
+    for e, attempts in by_ep.items():
+        good = []
+        for a in sorted(attempts):
+            names = {f[0] for f in fold_capture(attempts[a])[1]}
+            if names:
+                good.append((a, names))
+        for a, names in good[1:]:
+            c_att, c_names = good[0]
+            common = len(c_names & names)
+            want.append((e, c_att, a, len(c_names), len(names), common, c_names == names))
+    got = sorted(map(tuple, jobs.page_capture_consistency(spark, folder).collect()), key=repr)
+    assert got and got == sorted(want, key=repr)
