@@ -31,6 +31,7 @@ def fold_rows(spark, cases):
 
 
 def test_fold_cases(spark):
+    # Schema rows made up for this test, one capture per rule of the fold.
     got = fold_rows(spark, {
         # content mode: scope, level - 1, stop at a pagination row, content removed
         1: [(0, "first", "boolean"), (0, "content", "array[object]"), (1, "id", "integer"),
