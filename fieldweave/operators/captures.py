@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldweave.functions.bind import bind
@@ -31,23 +31,17 @@ def named_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("name").isNotNull() & (F.col("name") != ""))
 
 
-def collect_captures(rows: DataFrame, key: Sequence[str] = CAPTURE_KEY,
-                     cluster_by: Sequence[str] | None = ("endpoint_id",)) -> DataFrame:
+def collect_captures(rows: DataFrame, key: Sequence[str] = CAPTURE_KEY) -> DataFrame:
     """One row per capture with ``rows``: its named rows sorted by ord, copies once.
 
-    ``cluster_by`` hash-partitions the deduplicated rows before grouping so that later
-    per-endpoint steps (attempt choice, windows) reuse the same partitioning instead of
-    shuffling again.
+    One shuffle of the rows, by the capture key. The rows are gathered with ``collect_set``,
+    whose partial aggregation runs before the shuffle: identical copies are dropped inside
+    each map task, so a row delivered any number of times crosses the network about once
+    per task and never piles up in a capture's array.
     """
-    # Identical copies are dropped first: the partial aggregation of dropDuplicates runs
-    # before the shuffle, so a row delivered any number of times crosses the network about
-    # once per map task and never piles up in one capture's array.
-    src = named_rows(rows).select(*key, *ROW_COLUMNS).dropDuplicates()
-    if cluster_by:
-        src = src.repartition(*cluster_by)
-    sorted_rows = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in ROW_COLUMNS])))
-    out = src.groupBy(*key).agg(sorted_rows.alias("_sorted"))
-    # Copies share their ord and sit next to each other once sorted: keep the first.
+    src = named_rows(rows).select(*key, F.struct(*[F.col(c) for c in ROW_COLUMNS]).alias("r"))
+    out = src.groupBy(*key).agg(F.sort_array(F.collect_set("r")).alias("_sorted"))
+    # Rows of one ord are copies; once sorted they sit next to each other: keep the first.
     return out.withColumn(
         "rows", F.expr("filter(_sorted, (r, i) -> i = 0 OR r.ord != get(_sorted, i - 1).ord)")
     ).drop("_sorted")
@@ -113,13 +107,12 @@ def pagination_free_rows(captures: DataFrame) -> DataFrame:
         "endpoint_id", "attempt", "ord", "name", "field_type", "level")
 
 
-def attempt_choice(scoped: DataFrame, max_attempts: int = 3,
-                   endpoint: str = "endpoint_id") -> Column:
-    """Window column: the smallest attempt <= max_attempts of the endpoint that yields."""
-    w = Window.partitionBy(endpoint)
-    return F.min(F.when(F.col("yields") & (F.col("attempt") <= max_attempts),
-                        F.col("attempt"))).over(w)
-
+def first_good_attempts(scoped: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """Per endpoint with a capture that yields a field: the smallest such attempt at most
+    ``max_attempts`` (column ``attempt``). An aggregation of one flag per capture: only
+    these small rows are shuffled, never the captures' row arrays."""
+    return (scoped.where(F.col("yields") & (F.col("attempt") <= max_attempts))
+            .groupBy("endpoint_id").agg(F.min("attempt").alias("attempt")))
 
 
 # Reference SQL (DuckDB dialect) over the input tables, used by the tests.

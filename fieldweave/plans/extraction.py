@@ -1,11 +1,12 @@
 """Extraction jobs: captured schema rows or rendered pages -> flat field catalog.
 
-Shape of the plan (schema rows): identical copies are dropped with a map-side partial
-aggregation; the distinct named rows are hash-partitioned by endpoint_id once; captures
-are collected per (endpoint_id, attempt) on that partitioning; the valid requests are
-joined on endpoint_id (broadcast when Spark measures them small, a co-partitioned
-sort-merge join otherwise); the attempt choice is a window on endpoint_id, which reuses
-the same partitioning; only the chosen capture is folded.
+Shape of the plan (schema rows): the named rows are shuffled once, by capture
+(endpoint_id, attempt), and gathered with collect_set, whose map-side partial aggregation
+drops delivered copies before the shuffle. Each capture gets one ``yields`` flag; the first
+good attempt per endpoint is a small aggregation of those flags, joined with the valid
+requests (broadcast when Spark measures them small) and then back onto the captures on
+(endpoint_id, attempt), which keeps the large side where it is. Only the chosen capture is
+folded.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldweave.operators.captures import attempt_choice, collect_captures, with_scope
+from fieldweave.operators.captures import collect_captures, first_good_attempts, with_scope
 from fieldweave.operators.hierarchy import FOLD_CTES_SQL, explode_fields, with_fields
 from fieldweave.functions.bind import bind
 from fieldweave.operators.requests import latest_request_per_table, valid_requests
@@ -35,14 +36,18 @@ ROW_INPUT = ("endpoint_id", "attempt", "ord", "level", "name", "field_type", "de
 def choose_captures(captures: DataFrame, endpoints: DataFrame, max_attempts: int = 3,
                     endpoint_filter: DataFrame | None = None) -> DataFrame:
     """Join captures (endpoint_id, attempt, rows) to the valid requests, keep each
-    endpoint's first good attempt (at most ``max_attempts``) and fold it."""
+    endpoint's first good attempt (at most ``max_attempts``) and fold it.
+
+    The choice is made on one small row per capture (its ``yields`` flag) and joined back
+    on (endpoint_id, attempt) together with the request columns, so the captures - the
+    large side - are not shuffled again: they keep the partitioning they were built with.
+    """
     valid = valid_requests(endpoints).select("endpoint_id", "api_id", "table_name")
     if endpoint_filter is not None:
         valid = valid.join(endpoint_filter.select("endpoint_id"), "endpoint_id", "left_semi")
-    scoped = with_scope(captures.join(valid, "endpoint_id"))
-    scoped = (scoped.withColumn("chosen_attempt", attempt_choice(scoped, max_attempts))
-              .where(F.col("attempt") == F.col("chosen_attempt")))
-    return with_fields(scoped)
+    scoped = with_scope(captures.where(F.col("attempt") <= max_attempts))
+    chosen = first_good_attempts(scoped, max_attempts).join(valid, "endpoint_id")
+    return with_fields(scoped.join(chosen, ["endpoint_id", "attempt"]))
 
 
 def chosen_captures(endpoints: DataFrame, rows: DataFrame, max_attempts: int = 3,
