@@ -146,9 +146,11 @@ def first_good_attempt(endpoints: DataFrame, schema_rows: DataFrame,
                        max_attempts: int = 3) -> DataFrame:
     """Per valid endpoint with rows: attempts present, good attempts, chosen attempt."""
     valid = valid_requests(endpoints).select("endpoint_id")
-    captures = with_scope(collect_captures(schema_rows.select(*ROW_INPUT)).join(valid, "endpoint_id"))
+    # Requests are joined to one small flag row per capture, not to the row arrays.
+    flags = (with_scope(collect_captures(schema_rows.select(*ROW_INPUT)))
+             .select("endpoint_id", "attempt", "yields").join(valid, "endpoint_id", "left_semi"))
     good = F.col("yields") & (F.col("attempt") <= max_attempts)
-    return captures.groupBy("endpoint_id").agg(
+    return flags.groupBy("endpoint_id").agg(
         F.count("*").cast("int").alias("attempts"),
         F.count_if(good).cast("int").alias("good_attempts"),
         F.min(F.when(good, F.col("attempt"))).alias("chosen_attempt"))
@@ -375,12 +377,14 @@ def capture_consistency(endpoints: DataFrame, schema_rows: DataFrame,
     common_fields, same (equal name sets).
     """
     valid = valid_requests(endpoints).select("endpoint_id")
-    caps = with_fields(with_scope(collect_captures(schema_rows.select(*ROW_INPUT))
-                                  .join(valid, "endpoint_id")))
-    good = (caps.where((F.size("fields") > 0) & (F.col("attempt") <= max_attempts))
+    rows = schema_rows.select(*ROW_INPUT).where(F.col("attempt") <= max_attempts)
+    caps = with_fields(with_scope(collect_captures(rows)))
+    # Requests are joined to the per-capture name lists, not to the row arrays.
+    good = (caps.where(F.size("fields") > 0)
             .select("endpoint_id", F.struct(
                 "attempt", F.array_sort(F.transform("fields", lambda f: f["name"])).alias("names"))
-                .alias("a")))
+                .alias("a"))
+            .join(valid, "endpoint_id", "left_semi"))
     per_ep = (good.groupBy("endpoint_id").agg(F.sort_array(F.collect_list("a")).alias("all"))
               .where(F.size("all") >= 2))
     first = F.col("all")[0]
