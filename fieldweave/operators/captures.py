@@ -107,12 +107,16 @@ def pagination_free_rows(captures: DataFrame) -> DataFrame:
         "endpoint_id", "attempt", "ord", "name", "field_type", "level")
 
 
-def first_good_attempts(scoped: DataFrame, max_attempts: int = 3) -> DataFrame:
+def first_good_attempts(scoped: DataFrame, max_attempts: int = 3,
+                        extra_key: Sequence[str] = ()) -> DataFrame:
     """Per endpoint with a capture that yields a field: the smallest such attempt at most
-    ``max_attempts`` (column ``attempt``). An aggregation of one flag per capture: only
-    these small rows are shuffled, never the captures' row arrays."""
+    ``max_attempts`` (column ``attempt``), with the ``extra_key`` columns of that capture.
+    An aggregation of one flag per capture: only these small rows are shuffled, never the
+    captures' row arrays."""
+    best = F.min(F.struct("attempt", *extra_key)).alias("_b")
     return (scoped.where(F.col("yields") & (F.col("attempt") <= max_attempts))
-            .groupBy("endpoint_id").agg(F.min("attempt").alias("attempt")))
+            .groupBy("endpoint_id").agg(best)
+            .select("endpoint_id", "_b.attempt", *[f"_b.{c}" for c in extra_key]))
 
 
 # Reference SQL (DuckDB dialect) over the input tables, used by the tests.

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from fieldweave.operators.captures import collect_captures, first_good_attempts, with_scope
 from fieldweave.operators.hierarchy import FOLD_CTES_SQL, explode_fields, with_fields
-from fieldweave.functions.bind import bind
 from fieldweave.operators.requests import latest_request_per_table, valid_requests
 from fieldweave.sources.document_files import write_text_files
 from fieldweave.sources.html_pages import parse_pages
@@ -34,20 +33,21 @@ ROW_INPUT = ("endpoint_id", "attempt", "ord", "level", "name", "field_type", "de
 
 
 def choose_captures(captures: DataFrame, endpoints: DataFrame, max_attempts: int = 3,
-                    endpoint_filter: DataFrame | None = None) -> DataFrame:
-    """Join captures (endpoint_id, attempt, rows) to the valid requests, keep each
-    endpoint's first good attempt (at most ``max_attempts``) and fold it.
+                    endpoint_filter: DataFrame | None = None,
+                    extra_key: tuple[str, ...] = ()) -> DataFrame:
+    """Join captures (endpoint_id, attempt, [extra_key], rows) to the valid requests, keep
+    each endpoint's first good attempt (at most ``max_attempts``) and fold it.
 
     The choice is made on one small row per capture (its ``yields`` flag) and joined back
-    on (endpoint_id, attempt) together with the request columns, so the captures - the
+    on the capture's whole key together with the request columns, so the captures - the
     large side - are not shuffled again: they keep the partitioning they were built with.
     """
     valid = valid_requests(endpoints).select("endpoint_id", "api_id", "table_name")
     if endpoint_filter is not None:
         valid = valid.join(endpoint_filter.select("endpoint_id"), "endpoint_id", "left_semi")
     scoped = with_scope(captures.where(F.col("attempt") <= max_attempts))
-    chosen = first_good_attempts(scoped, max_attempts).join(valid, "endpoint_id")
-    return with_fields(scoped.join(chosen, ["endpoint_id", "attempt"]))
+    chosen = first_good_attempts(scoped, max_attempts, extra_key).join(valid, "endpoint_id")
+    return with_fields(scoped.join(chosen, ["endpoint_id", "attempt", *extra_key]))
 
 
 def chosen_captures(endpoints: DataFrame, rows: DataFrame, max_attempts: int = 3,
@@ -97,7 +97,8 @@ def captures_from_parsed(parsed: DataFrame) -> DataFrame:
 def extract_catalog_from_pages(endpoints: DataFrame, snapshots: DataFrame,
                                max_attempts: int = 3) -> DataFrame:
     """Flat field catalog from rendered page snapshots (first good attempt, folded)."""
-    caps = choose_captures(page_captures(snapshots), endpoints, max_attempts)
+    caps = choose_captures(page_captures(snapshots), endpoints, max_attempts,
+                           extra_key=("snapshot_id",))
     out = explode_fields(caps, ["endpoint_id", "api_id", "table_name", "attempt", "snapshot_id"])
     return out.select(*FIELD_COLUMNS, "snapshot_id")
 

@@ -42,7 +42,8 @@ def process_snapshot_batch(batch: DataFrame, batch_id: int, endpoints: DataFrame
     touched = batch.select("endpoint_id").distinct()
     rows = read_keyed_rows(spark, f"{state_path}/parsed", touched, "endpoint_id", ROW_SCHEMA)
     caps = X.choose_captures(X.captures_from_parsed(rows),
-                             endpoints.join(touched, "endpoint_id", "left_semi"), max_attempts)
+                             endpoints.join(touched, "endpoint_id", "left_semi"), max_attempts,
+                             extra_key=("snapshot_id",))
     found = caps.select("endpoint_id", "api_id", "table_name", "attempt", "snapshot_id", "fields")
     # Touched endpoints without a good attempt get an empty version: their old fields go.
     versions = touched.join(found, "endpoint_id", "left")
