@@ -312,3 +312,26 @@ def test_run_summary_and_failed_files(spark, folder, expected):
                   [(fid, names[fid], "enhance", why) for fid, why in expected["errors"].items()],
                   key=repr)
     assert _rows(jobs.failed_files(spark, folder)) == want
+
+
+def test_run_advice_branches(spark):
+    from fieldweave.operators import enhance
+
+    # Made-up enhanced fields and generator calls that force each advice branch.
+    def advice(reasons, latency_ms):
+        fields = spark.createDataFrame(
+            [(1, i, r) for i, r in enumerate(reasons)], "file_id long, field_pos int, reason string")
+        calls = spark.createDataFrame(
+            [(1, i, 1, latency_ms) for i in range(len(reasons))],
+            "file_id long, field_pos int, attempt int, latency_ms int")
+        return enhance.run_advice(fields, calls).first()
+
+    slow = advice([None] * 4, 20_000)
+    assert (slow.advice, slow.high_timeouts, slow.avg_seconds) == ("fast_mode", False, 20.0)
+    timeouts = advice(["timeout", None, None, None], 100)
+    assert (timeouts.advice, timeouts.high_timeouts, timeouts.timeout_rate) == (
+        "smaller_batches", False, 25.0)
+    many = advice(["timeout", "timeout", "fallback", None], 100)
+    assert (many.advice, many.high_timeouts, many.fallback_rate) == ("smaller_batches", True, 25.0)
+    calm = advice(["fallback", None, None, None], 100)
+    assert (calm.advice, calm.high_timeouts) == (None, False)
