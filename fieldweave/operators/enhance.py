@@ -187,24 +187,22 @@ def _rate(num: Column, den: Column) -> Column:
 
 def enhancement_run_summary(docs: DataFrame, fields: DataFrame) -> DataFrame:
     """Per enhanced document plus a total row (file_id null): enhanced, failed, requests,
-    timeouts, fallbacks and the success percentage."""
+    timeouts, fallbacks and the success percentage.
+
+    The total is a global aggregation, so it exists (with zeros) even for an empty run.
+    """
     reasons = fields.groupBy("file_id").agg(
         F.count_if(F.col("reason") == "timeout").alias("_t"),
         F.count_if(F.col("reason") == "fallback").alias("_f"))
     per_doc = docs.select("file_id", "total_fields_enhanced", "failed_enhancements",
                           "total_fields").join(reasons, "file_id", "left")
-    out = per_doc.rollup("file_id").agg(
-        F.sum("total_fields_enhanced").cast("bigint").alias("enhanced"),
-        F.sum("failed_enhancements").cast("bigint").alias("failed"),
-        F.sum("total_fields").cast("bigint").alias("requests"),
-        F.coalesce(F.sum("_t"), F.lit(0)).cast("bigint").alias("timeouts"),
-        F.coalesce(F.sum("_f"), F.lit(0)).cast("bigint").alias("fallbacks"),
-        F.grouping_id().alias("_gid"))
-    out = out.select("file_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
-                                  ("enhanced", "failed", "requests", "timeouts", "fallbacks")],
-                     "_gid")
-    out = out.withColumn("success_pct", _rate(F.col("enhanced"), F.col("enhanced") + F.col("failed")))
-    return out.drop("_gid")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for c, n in (
+        ("total_fields_enhanced", "enhanced"), ("failed_enhancements", "failed"),
+        ("total_fields", "requests"), ("_t", "timeouts"), ("_f", "fallbacks"))]
+    rows = per_doc.groupBy("file_id").agg(*sums)
+    total = per_doc.agg(*sums).select(F.lit(None).cast("bigint").alias("file_id"), "*")
+    out = rows.unionByName(total)
+    return out.withColumn("success_pct", _rate(F.col("enhanced"), F.col("enhanced") + F.col("failed")))
 
 
 def field_call_ms(responses: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:

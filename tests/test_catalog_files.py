@@ -335,3 +335,13 @@ def test_run_advice_branches(spark):
     assert (many.advice, many.high_timeouts, many.fallback_rate) == ("smaller_batches", True, 25.0)
     calm = advice(["fallback", None, None, None], 100)
     assert (calm.advice, calm.high_timeouts) == (None, False)
+
+
+def test_run_summary_of_empty_run(spark):
+    from fieldweave.operators import enhance
+
+    docs = spark.createDataFrame([], "file_id long, total_fields_enhanced int, "
+                                     "failed_enhancements int, total_fields int")
+    fields = spark.createDataFrame([], "file_id long, reason string")
+    rows = enhance.enhancement_run_summary(docs, fields).collect()
+    assert [tuple(r) for r in rows] == [(None, 0, 0, 0, 0, 0, 0.0)]
