@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldweave.llm import (
+    conversations,
     decontamination,
     language_id,
     ngram_join,
     packing,
+    personal_data,
     quality_forest,
+    repeated_text,
     secret_scan,
+    web_archive,
 )
 from fieldweave.sources.tables import read_table
 
@@ -21,6 +25,11 @@ def joined_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
+def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged conversations that no longer one begins with, rendered for training."""
+    return conversations.maximal_conversations(read_table(spark, folder, "conversations"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 4-word sequences."""
     return ngram_join.similar_documents(read_table(spark, folder, "documents"), n=4, percent=85)
@@ -32,6 +41,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return repeated_text.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", F.expr("aggregate(removed, 0L, (n, x) -> n + x.end - x.start)").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents")).select(
@@ -52,6 +68,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contaminated_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages as read back from the web archives written of them."""
+    pages = read_table(spark, folder, "pages")
+    files = web_archive.write_archives(pages, web_archive.archive_folder(pages))
+    return web_archive.read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts of the fixed patterns, their digest, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", *(F.expr(f"cast(size(filter(spans, s -> s.fixed and s.kind = '{kind}')) as long) as n_{kind}") for kind in personal_data.PATTERNS),
+        F.sha2(joined_spans(F.filter("spans", lambda s: s.fixed)), 256).alias("base_sha256"),
+        joined_spans(F.col("spans")).alias("spans"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document, and whether it is certain enough to keep the document."""
     return language_id.identify_languages(read_table(spark, folder, "documents"))

@@ -112,3 +112,16 @@ def scan_secrets(docs: DataFrame, threshold: float = 4.5, mark: str = "[SECRET]"
         partial(_scan, threshold=threshold, mark=mark),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
         "spans array<struct<kind: string, start: bigint, end: bigint>>, redacted string")
+
+
+def _redact(batches: Iterator[pa.RecordBatch], threshold: float, mark: str) -> Iterator[pa.RecordBatch]:
+    for batch in text_blocks(batches):
+        texts = [text and redact(text, secret_spans(text, threshold), mark) for text in batch["text"].to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
+
+
+def redact_secrets(docs: DataFrame, threshold: float = 4.5, mark: str = "[SECRET]") -> DataFrame:
+    """``docs`` with ``mark`` in place of each secret in ``text`` and all other columns as they are,
+    but for a column ``n_chars``, which follows the text."""
+    out = docs.mapInArrow(partial(_redact, threshold=threshold, mark=mark), docs.schema)
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
