@@ -9,8 +9,8 @@ pair can link:
   than that, and at least one part is the same in both sets. Each document emits one key for
   each part, so a pair without a common key cannot link. The number of parts comes from the
   documents' size; each document takes part with the keys of its own size band and the next.
-* Documents joined by keys form families. A family's product is computed in blocks of rows and
-  columns; pairs that can no longer reach the count their sizes ask for drop out on the way.
+* Documents joined by keys form families. Large ones are cut by size band. A family's product is
+  computed in blocks of rows and columns; pairs that can no longer reach the count their sizes ask for drop out on the way.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldweave.llm.components import connected_components, store
-from fieldweave.llm.textarrays import LOWER, SpanHash, mix, row_of, shingles, text_blocks, utf8, words
+from fieldweave.llm.textarrays import LOWER, SpanHash, mix, shingles, text_blocks, utf8, words
 
 FAMILY_ROWS = 1024
 COLUMNS = 8192
+SAMPLE = 5000
 
 
 def gram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -40,28 +41,37 @@ def gram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return [np.unique(shingles(hashes[a:b], n)) if b > a else hashes[:0] for a, b in zip(cuts, cuts[1:])]
 
 
-def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+def band_step(percent: int) -> float:
+    """Width of the size bands, as a logarithm: sets that link lie in one band or in neighbours."""
+    return float(np.log(100 / (percent - 0.1)))
+
+
+def part_keys(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Keys of a set's parts, such that two sets that link have a key in common.
 
     A band holds sizes up to ``100 / percent`` times its smallest, so partners lie in the same
     band or in neighbouring ones. For sizes up to ``top``, linked sets differ in at most
-    ``(100 - percent) / (100 + percent) * 2 * top`` n-grams. An empty part says nothing; with so
-    many that no other part need be equal, the empty ones get keys too.
+    ``(100 - percent) / (100 + percent) * 2 * top`` n-grams. There are some parts more than that.
+    A part says little if all its n-grams are among ``common``, those of passages that many
+    documents quote. It gets a key only if the set has so many such parts that no other need be
+    equal; so whatever ``common`` holds, no pair is lost.
     """
-    step = np.log(100 / (percent - 0.1))
+    step = band_step(percent)
     own = int(np.log(len(grams)) / step)
     out, mixed = [], np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + np.uint64(1)))])
+    place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+    rare = np.concatenate([[0], np.cumsum(common[place] != grams)])
     for band in (own, own + 1):
         top = np.exp((band + 1) * step)
         differ = int(2 * top * (100 - percent) / (100 + percent) + 1e-6)
-        spare = 4 + differ // 32 if differ else 0
+        spare = 2 + differ // 4 if differ else 0
         parts = differ + 1 + spare
         cuts = np.searchsorted(grams >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64) * np.uint64(2**32) // np.uint64(parts))
-        full = np.diff(cuts) > 0
-        if parts - full.sum() > spare:
-            full[:] = True
+        telling = rare[cuts[1:]] > rare[cuts[:-1]]
+        if parts - telling.sum() > spare:
+            telling[:] = True
         salt = np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)
-        out.append(mix(mix(salt) ^ (mixed[cuts[1:]] - mixed[cuts[:-1]]))[full])
+        out.append(mix(mix(salt) ^ (mixed[cuts[1:]] - mixed[cuts[:-1]]))[telling])
     return np.concatenate(out)
 
 
@@ -75,7 +85,22 @@ def _sizes(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch
             ["doc_id", "n_shingles", "digest", "digest2"])
 
 
-def _keys(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _grams(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    for batch in text_blocks(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(gram_sets(batch["text"], n)).view(np.int64))], ["gram"])
+
+
+def common_grams(docs: DataFrame, n: int, rows: int) -> np.ndarray:
+    """N-grams in at least one of 1000 documents, judged by about ``SAMPLE`` of the ``rows``. Their
+    number is at most 1000 times that of an average document."""
+    share = min(1.0, SAMPLE / max(1, rows))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    often = (sample.mapInArrow(partial(_grams, n=n), "gram long").groupBy("gram").agg(F.count("*").alias("n"))
+             .where(F.col("n") >= max(3, SAMPLE // 1000)).select("gram").toPandas())
+    return np.sort(np.append(often.gram.to_numpy(np.int64).view(np.uint64), np.uint64(0)))
+
+
+def _keys(batches: Iterator[pa.RecordBatch], n: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows (key, doc_id). Documents of one batch that share a key are tied to the first of them
     by a key of their own, so a key is sent once a batch however many documents have it."""
     for batch in text_blocks(batches, limit=1 << 23):
@@ -83,7 +108,7 @@ def _keys(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[p
         for piece in text_blocks([batch]):
             for doc, grams in zip(piece["doc_id"].to_pylist(), gram_sets(piece["text"], n)):
                 if len(grams):
-                    keys.append(part_keys(grams, percent))
+                    keys.append(part_keys(grams, percent, common))
                     ids.append(np.full(len(keys[-1]), doc, np.int64))
         if not keys:
             continue
@@ -163,22 +188,27 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     classes = known.groupBy("digest", "digest2", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     copies = known.join(classes.where("copies > 1"), ["digest", "digest2", "n_shingles"]).where("doc_id <> first")
 
-    keys = docs.where("doc_id is not null").mapInArrow(partial(_keys, n=n, percent=percent), "key long, doc_id long")
+    common = common_grams(docs, n, sizes.count())
+    keys = docs.where("doc_id is not null").mapInArrow(partial(_keys, n=n, percent=percent, common=common), "key long, doc_id long")
     shared = keys.withColumn("low", F.expr("min(doc_id) over (partition by key)")).where("doc_id <> low")
     family = connected_components(shared.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
 
-    members = family.join(classes.select(F.col("first").alias("node")), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / FAMILY_ROWS).alias("blocks"), F.count("*").alias("n")).where("n > 1")
-    members = (members.join(blocks, "component")
+    members = family.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node")
+    large = members.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
+    band = F.floor(F.log("n_shingles") / band_step(percent))
+    members = members.join(large, "component").withColumn("band", F.explode(
+        F.when(F.col("n") > FAMILY_ROWS, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))))
+    blocks = members.groupBy("component", "band").agg(F.ceil(F.count("*") / FAMILY_ROWS).alias("blocks"))
+    members = (members.join(blocks, ["component", "band"])
                .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
                .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-               .select(F.col("node").alias("doc_id"), "component", F.least("block", "other").alias("low"),
+               .select(F.col("node").alias("doc_id"), "component", "band", F.least("block", "other").alias("low"),
                        F.greatest("block", "other").alias("high")))
 
     def family_links(table: pa.Table) -> pa.Table:
         return _family_links(table, n, percent)
 
-    links = (docs.join(members, "doc_id").groupBy("component", "low", "high")
+    links = (docs.join(members, "doc_id").groupBy("component", "band", "low", "high")
              .applyInArrow(family_links, "a long, b long"))
     groups = connected_components(links.union(copies.select("doc_id", "first")))
     return (sizes.join(groups, sizes.doc_id == groups.node, "left")
