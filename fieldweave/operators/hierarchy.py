@@ -1,8 +1,8 @@
 """The hierarchical fold: ordered, indented schema rows become flat prefixed field names.
 
 The fold is sequential by nature - whether a row opens a parent depends on whether its
-prefixed name was already seen, which depends on every earlier row - so it runs as one
-``aggregate`` higher-order function over a capture's sorted row array, inside the JVM.
+prefixed name was already seen, which depends on every earlier row - so each capture's sorted
+row array is walked once, in Python, in time linear in its rows.
 State: the parent stack S and the list Seen of names emitted so far.
 
 For each row in ord order:
@@ -26,49 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-from fieldweave.functions.bind import bind
-
 # Types that open a parent object, compared lower-cased and exactly.
 PARENT_TYPES = ("object", "array[object]")
 
 # Rows at this level or deeper never become parents.
 MAX_PARENT_LEVEL = 10
 
-_PARENTS_SQL = "(" + ", ".join(f"'{t}'" for t in PARENT_TYPES) + ")"
-
-# One accumulator step; `transform(array(x), v -> ...)[0]` binds x to v once.
-_FOLD_SQL = f"""
-aggregate(
-  scoped,
-  named_struct('stack', CAST(array() AS array<string>),
-               'seen', CAST(array() AS array<string>),
-               'out', CAST(array() AS array<struct<p: string, dup: boolean>>)),
-  (acc, r) -> transform(
-    array(slice(acc.stack, 1, greatest(0, least(size(acc.stack), r.level)))),
-    st -> transform(
-      array(IF(size(st) = 0 OR r.is_content, r.name, array_join(concat(st, array(r.name)), '_'))),
-      p -> IF(array_contains(acc.seen, p),
-              named_struct('stack', st, 'seen', acc.seen,
-                           'out', concat(acc.out, array(named_struct('p', p, 'dup', true)))),
-              named_struct('stack', IF(lower(r.field_type) IN {_PARENTS_SQL}
-                                       AND r.level < {MAX_PARENT_LEVEL} AND NOT r.is_content,
-                                       concat(st, array(r.name)), st),
-                           'seen', concat(acc.seen, array(p)),
-                           'out', concat(acc.out, array(named_struct('p', p, 'dup', false)))))
-    )[0]
-  )[0],
-  acc -> acc.out
-)
-"""
-
-
-# Default for ``large_rows``: None folds every capture in the JVM. The array fold's copies
-# and Seen lookups grow with the square of a page's rows (about 1 s for 3,000 rows,
-# 10 s for 10,000); corpora with such pages can pass a threshold so that larger captures
-# take the linear Python walk (milliseconds), at the price of a second pass over the
-# captures for the split.
-LARGE_CAPTURE_ROWS = None
-
 _OUT_TYPE = ArrayType(StructType([StructField("p", StringType()),
                                    StructField("dup", BooleanType())]))
 
@@ -94,38 +57,22 @@ def fold_rows(scoped) -> list[dict]:
     return out
 
 
-def _fold_large(captures: DataFrame) -> DataFrame:
-    """Add ``_out`` with the Python walk (mapInPandas over whole capture rows)."""
+def fold(scoped_captures: DataFrame) -> DataFrame:
+    """Add ``folded``: per scoped row (same order) struct(row fields..., p, dup).
+
+    Input needs ``scoped`` (see captures.with_scope) and ``content_mode``. Each capture is one row
+    and is walked once.
+    """
     # Send this module with the tasks, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    schema = StructType(captures.schema.fields + [StructField("_out", _OUT_TYPE)])
+    schema = StructType(scoped_captures.schema.fields + [StructField("_out", _OUT_TYPE)])
 
     def run(batches):
         for pdf in batches:
             pdf["_out"] = [fold_rows(rows) for rows in pdf["scoped"]]
             yield pdf
 
-    return captures.mapInPandas(run, schema)
-
-
-def fold(scoped_captures: DataFrame, large_rows: int | None = LARGE_CAPTURE_ROWS) -> DataFrame:
-    """Add ``folded``: per scoped row (same order) struct(row fields..., p, dup).
-
-    Input needs ``scoped`` (see captures.with_scope) and ``content_mode``. With
-    ``large_rows`` None every capture is folded by one ``aggregate`` expression in the JVM;
-    with a threshold, captures above it take the linear Python walk (mapInPandas, Arrow
-    batches) and the rest the JVM fold; 0 sends every capture to the walk. All give the
-    same result.
-    """
-    size = F.size("scoped")
-    if large_rows is None:
-        c = bind(scoped_captures, _out=F.expr(_FOLD_SQL))
-    elif large_rows <= 0:
-        c = _fold_large(scoped_captures)
-    else:
-        small = bind(scoped_captures.where(size <= large_rows), _out=F.expr(_FOLD_SQL))
-        large = _fold_large(scoped_captures.where(size > large_rows))
-        c = small.unionByName(large.select(*small.columns))
+    c = scoped_captures.mapInPandas(run, schema)
     c = c.withColumn("folded", F.expr(
         "transform(arrays_zip(scoped, _out), z -> named_struct('ord', z.scoped.ord,"
         " 'level', z.scoped.level, 'name', z.scoped.name, 'field_type', z.scoped.field_type,"
@@ -134,10 +81,9 @@ def fold(scoped_captures: DataFrame, large_rows: int | None = LARGE_CAPTURE_ROWS
     return c.drop("_out")
 
 
-def with_fields(scoped_captures: DataFrame, large_rows: int | None = LARGE_CAPTURE_ROWS
-                ) -> DataFrame:
+def with_fields(scoped_captures: DataFrame) -> DataFrame:
     """Add ``fields``: the emitted fields of each capture in emission order."""
-    c = fold(scoped_captures, large_rows)
+    c = fold(scoped_captures)
     return c.withColumn("fields", F.expr(
         "transform(filter(folded, f -> NOT f.dup AND NOT (content_mode AND lower(f.p) = 'content')),"
         " f -> named_struct('name', f.p, 'original_name', f.name, 'field_type', f.field_type,"

@@ -22,7 +22,13 @@ log = logging.getLogger(__name__)
 # Extension of processed files; compared case-sensitively at the very end of the name.
 CATALOG_EXTENSION = ".json"
 
-JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# Strings and numbers may be as long as the file.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true",
+                "maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
+# Spellings of infinity that the reader takes but catalog files may not use, outside strings.
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+OTHER_INFINITY = r"\+Infinity|INF"
 
 # Variant schema names of integer JSON numbers.
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -58,7 +64,8 @@ def parse_body(body: Column) -> Column:
     wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "variant", JSON_OPTIONS)
     as_member = F.from_json(F.concat(F.lit('{"d":'), body, F.lit("}")), "variant", JSON_OPTIONS)
     value = F.try_variant_get(wrapped, "$[0]", "variant")
-    return F.when(as_member.isNotNull(), value)
+    refused = body.rlike(OTHER_INFINITY) & F.regexp_replace(body, JSON_STRING, "").rlike(OTHER_INFINITY)
+    return F.when(as_member.isNotNull() & ~refused, value)
 
 
 def as_object(doc: Column) -> Column:

@@ -184,32 +184,15 @@ def test_single_endpoint(spark):
     assert jobs.extract_single_endpoint(spark, folder, rejected).count() == 0
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_python_walk_equals_array_fold(spark, scale):
-    folder = data_dir(scale)
-    from fieldweave.sources.tables import read_table
-    rows = read_table(spark, folder, "schema_rows").select(
-        "endpoint_id", "attempt", "ord", "level", "name", "field_type", "description")
-    scoped = with_scope(collect_captures(rows))
-    keep = ["endpoint_id", "attempt", "content_mode"]
-    jvm = explode_fields(with_fields(scoped), keep)
-    walk = explode_fields(with_fields(scoped, large_rows=0), keep)
-    a = sorted(map(tuple, jvm.collect()), key=repr)
-    assert a and a == sorted(map(tuple, walk.collect()), key=repr)
-
-
-@pytest.mark.parametrize("scale", ["odd"])
-def test_split_fold_equals_array_fold(spark, scale):
-    folder = data_dir(scale)
-    from fieldweave.sources.tables import read_table
-    rows = read_table(spark, folder, "schema_rows").select(
-        "endpoint_id", "attempt", "ord", "level", "name", "field_type", "description")
-    scoped = with_scope(collect_captures(rows))
-    keep = ["endpoint_id", "attempt", "content_mode"]
-    jvm = sorted(map(tuple, explode_fields(with_fields(scoped), keep).collect()), key=repr)
-    split = sorted(map(tuple, explode_fields(with_fields(scoped, large_rows=20), keep).collect()),
-                   key=repr)
-    assert jvm and jvm == split
+def test_fold_is_linear_in_the_rows_of_a_page():
+    import time
+
+    from fieldweave.operators.hierarchy import fold_rows
+
+    rows = [{"level": i % 7, "name": f"n{i}", "field_type": "object", "is_content": False} for i in range(100_000)]
+    start = time.perf_counter()
+    assert len({r["p"] for r in fold_rows(rows)}) == len(rows)
+    assert time.perf_counter() - start < 5
 
 
 def _brute_pages(folder):
