@@ -1,8 +1,8 @@
-"""Connected components of a graph held as a table of links."""
+"""Steps that several operators share: stored tables, samples, connected components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldweave.session import work_dir
@@ -16,6 +16,11 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def sampled(rows: int, of: int, *columns: str) -> Column:
+    """True for about ``rows`` of ``of`` rows, chosen by a hash of ``columns``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 50)) < int(min(1.0, rows / max(1, of)) * (1 << 50))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``links`` (a, b) to one row (node, component) for each node that has a link to another.
 

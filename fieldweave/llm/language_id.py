@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldweave.llm.components import store
+from fieldweave.llm.components import sampled, store
 from fieldweave.llm.textarrays import LOWER, SPACE, text_blocks, utf8
 
 BUCKET_BITS = 15
@@ -86,8 +86,7 @@ def identify_languages(docs: DataFrame, declared: str = "lang", host: str = "sou
                        F.coalesce(F.lower(F.col(host).cast("string")), F.lit("")).alias("host"))
     docs = docs.withColumn("suffix", F.when(F.contains("host", F.lit(".")), F.substring_index("host", ".", -1)).otherwise(""))
     known = docs.where("declared <> ''")
-    share = min(1.0, fit_rows / max(1, known.count()))
-    counts = (known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    counts = (known.where(sampled(fit_rows, known.count(), "doc_id"))
               .mapInArrow(_count, "language string, bucket long, n long")
               .groupBy("language", "bucket").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("language").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(int(1 / least_share)).toPandas()

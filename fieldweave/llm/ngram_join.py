@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldweave.llm.components import connected_components, store
+from fieldweave.llm.components import connected_components, sampled, store
 from fieldweave.llm.textarrays import LOWER, SpanHash, mix, shingles, text_blocks, utf8, words
 
 FAMILY_ROWS = 1024
@@ -93,8 +93,7 @@ def _grams(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch
 def common_grams(docs: DataFrame, n: int, rows: int) -> np.ndarray:
     """N-grams in at least one of 1000 documents, judged by about ``SAMPLE`` of the ``rows``. Their
     number is at most 1000 times that of an average document."""
-    share = min(1.0, SAMPLE / max(1, rows))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = docs.where(sampled(SAMPLE, rows, "doc_id"))
     often = (sample.mapInArrow(partial(_grams, n=n), "gram long").groupBy("gram").agg(F.count("*").alias("n"))
              .where(F.col("n") >= max(3, SAMPLE // 1000)).select("gram").toPandas())
     return np.sort(np.append(often.gram.to_numpy(np.int64).view(np.uint64), np.uint64(0)))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldweave.llm.components import store
+from fieldweave.llm.components import sampled, store
 from fieldweave.llm.textarrays import SpanHash, mix, row_of, text_blocks, utf8, words
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -143,8 +143,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, trees: int = 100, tree_
     Takes (doc_id, text) and labels (doc_id, quality: 1 good, 0 bad); other columns are ignored.
     ``base_failed``: fewer than 10 words, or over 20 % of the words in repeated 5-word windows.
     The rest are judged by an isolation forest over shares of symbols, capitals, letters and
-    repetition. Each of its ``trees`` trees sees ``tree_rows`` documents, drawn by a hash of the
-    id from all; this sample is all that reaches the driver. The threshold is the one that catches
+    repetition. Each of its ``trees`` trees sees ``tree_rows`` documents of a sample drawn by a
+    hash, about as large as all trees together; this sample is all that reaches the driver. The threshold is the one that catches
     most bad labelled documents while it loses at most ``lost_good`` of the good ones. Without
     good and bad labels the forest rejects nothing.
 
@@ -152,7 +152,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, trees: int = 100, tree_
     """
     stats = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_statistics, STATISTICS), "text-statistics")
     stats = stats.withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
-    sample = stats.where("not base_failed").orderBy(F.xxhash64("doc_id"), "doc_id", "n_words").limit(trees * tree_rows).toPandas()
+    fit = stats.where("not base_failed")
+    sample = fit.where(sampled(trees * tree_rows, fit.count(), "doc_id", "n_words", "word_chars")).toPandas()
     if sample.empty:
         return stats.select("*", F.lit(0.0).alias("anomaly"), F.expr("not base_failed").alias("kept"))
     forest = IsolationForest(_features(sample), trees, tree_rows, seed)
