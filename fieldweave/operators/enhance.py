@@ -177,7 +177,7 @@ def enhanced_docs_json(docs: DataFrame, run_ts: str) -> DataFrame:
         "table_name", "extraction_date", stamp.alias("processing_date"),
         stamp.alias("ai_enhancement_date"), "total_fields", "fields",
         F.struct("total_fields_enhanced", "failed_enhancements", "model_used")
-        .alias("enhancement_summary")))
+        .alias("enhancement_summary")), {"ignoreNullFields": "false"})
     return docs.select("file_id", body.alias("json"))
 
 
