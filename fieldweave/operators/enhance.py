@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldweave.functions.bind import bind
 from fieldweave.functions.descriptions import (
     fallback_description, field_prompt, guard_description, is_enhanced)
 from fieldweave.functions.names import snake_case
@@ -35,24 +36,28 @@ def _bad_element_sql() -> str:
     return " OR ".join(parts)
 
 
-def enhance_errors(docs: DataFrame) -> DataFrame:
-    """Normalised documents whose enhancement fails as a whole, with the first reason:
-    'not_object', 'fields_not_list' (present but null or no list) or 'bad_field'
+def with_error(docs: DataFrame) -> DataFrame:
+    """Add ``error``: why the enhancement of a normalised document fails as a whole, else null.
+    The first of 'not_object', 'fields_not_list' (present but null or no list) and 'bad_field'
     (an element that is no object, or lacks a string name or field_type).
 
-    Input: normalization.normalized_docs (all statuses; files that did not load are
-    skipped).
+    Input: normalize.normalized_docs. Files that did not load have no error here.
     """
-    docs = docs.where(F.col("status").isNotNull())
     obj = F.try_variant_get("doc", "$", "map<string,variant>")
     fields_present = F.try_variant_get("doc", "$.fields", "variant").isNotNull()
     check = F.when(F.col("status") == "ok", F.col("kept")).otherwise(F.col("_elems"))
-    d = docs.withColumn("_check", check)
+    d = bind(docs, _check=check)
     bad = F.expr(f"exists(_check, m -> {_bad_element_sql()})")
-    reason = (F.when(obj.isNull(), F.lit("not_object"))
+    reason = (F.when(F.col("status").isNull(), F.lit(None).cast("string"))
+              .when(obj.isNull(), F.lit("not_object"))
               .when(fields_present & F.col("_elems").isNull(), F.lit("fields_not_list"))
               .when(F.coalesce(bad, F.lit(False)), F.lit("bad_field")))
-    return d.select("file_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return bind(d, error=reason).drop("_check")
+
+
+def enhance_errors(docs: DataFrame) -> DataFrame:
+    """Normalised documents whose enhancement fails, with the reason (see with_error)."""
+    return with_error(docs).where(F.col("error").isNotNull()).select("file_id", F.col("error").alias("reason"))
 
 
 def enhancement_docs(files: DataFrame, apis: DataFrame) -> DataFrame:
@@ -65,9 +70,7 @@ def enhancement_docs(files: DataFrame, apis: DataFrame) -> DataFrame:
 def enhancement_docs_of(docs: DataFrame, apis: DataFrame) -> DataFrame:
     """enhancement_docs from documents already parsed by normalize.normalized_docs (for
     instance a table written once and read by every step of a run)."""
-    errors = enhance_errors(docs)
-    ok = (docs.where(F.col("status").isin("ok", "no_fields"))
-          .join(errors, "file_id", "left_anti"))
+    ok = with_error(docs.where(F.col("status").isin("ok", "no_fields"))).where(F.col("error").isNull())
     tn = F.try_variant_get("doc", "$.table_name", "variant")
     table = F.when(F.schema_of_variant(tn) == "STRING", F.try_variant_get(tn, "$", "string")) \
         .otherwise(F.regexp_replace("file_name", r"\.json$", ""))
@@ -78,10 +81,11 @@ def enhancement_docs_of(docs: DataFrame, apis: DataFrame) -> DataFrame:
                     .alias("extraction_date")))
 
 
-def catalog_fields(docs: DataFrame) -> DataFrame:
-    """One row per field of the enhancement documents (input: enhancement_docs)."""
-    f = docs.select("file_id", "api_id", "label", "table_name",
-                    F.posexplode("kept").alias("field_pos", "m"))
+def catalog_fields(docs: DataFrame, empty_docs: bool = False) -> DataFrame:
+    """One row per field of the enhancement documents (input: enhancement_docs). With
+    ``empty_docs``, a document without fields has one row, whose field_pos is null."""
+    explode = F.posexplode_outer if empty_docs else F.posexplode
+    f = docs.select("file_id", "api_id", "label", "table_name", explode("kept").alias("field_pos", "m"))
     m = F.col("m")
     orig = F.variant_get(m["name"], "$", "string")
     description = value_text(F.try_element_at(m, F.lit("description")))
@@ -185,24 +189,26 @@ def _rate(num: Column, den: Column) -> Column:
     return F.when(den > 0, F.lit(100.0) * num / den).otherwise(F.lit(0.0))
 
 
-def enhancement_run_summary(docs: DataFrame, fields: DataFrame) -> DataFrame:
+def enhancement_run_summary(fields: DataFrame) -> DataFrame:
     """Per enhanced document plus a total row (file_id null): enhanced, failed, requests,
     timeouts, fallbacks and the success percentage.
 
-    The total is a global aggregation, so it exists (with zeros) even for an empty run.
+    Takes the enhanced fields, with one row of null field_pos for each document that has none.
+    A single pass: the total is a rollup of the documents' counts. An extra row without counts
+    makes the total exist (with zeros) even for an empty run.
     """
-    reasons = fields.groupBy("file_id").agg(
-        F.count_if(F.col("reason") == "timeout").alias("_t"),
-        F.count_if(F.col("reason") == "fallback").alias("_f"))
-    per_doc = docs.select("file_id", "total_fields_enhanced", "failed_enhancements",
-                          "total_fields").join(reasons, "file_id", "left")
-    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for c, n in (
-        ("total_fields_enhanced", "enhanced"), ("failed_enhancements", "failed"),
-        ("total_fields", "requests"), ("_t", "timeouts"), ("_f", "fallbacks"))]
-    rows = per_doc.groupBy("file_id").agg(*sums)
-    total = per_doc.agg(*sums).select(F.lit(None).cast("bigint").alias("file_id"), "*")
-    out = rows.unionByName(total)
-    return out.withColumn("success_pct", _rate(F.col("enhanced"), F.col("enhanced") + F.col("failed")))
+    field = F.col("field_pos").isNotNull()
+    counts = {"enhanced": field & F.col("is_enhanced"), "requests": field,
+              "timeouts": field & (F.col("reason") == "timeout"),
+              "fallbacks": field & (F.col("reason") == "fallback")}
+    per_doc = fields.groupBy("file_id").agg(*(F.count_if(c).alias(n) for n, c in counts.items()))
+    nothing = fields.sparkSession.range(1).select(
+        F.lit(None).cast("bigint").alias("file_id"), *(F.lit(0).cast("bigint").alias(n) for n in counts))
+    out = (per_doc.unionByName(nothing).rollup("file_id")
+           .agg(*(F.sum(n).alias(n) for n in counts), F.grouping("file_id").alias("_total"))
+           .where("_total = 1 OR file_id IS NOT NULL"))
+    return out.select("file_id", "enhanced", (F.col("requests") - F.col("enhanced")).alias("failed"),
+                      "requests", "timeouts", "fallbacks", _rate(F.col("enhanced"), F.col("requests")).alias("success_pct"))
 
 
 def field_call_ms(responses: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
@@ -246,11 +252,10 @@ def failed_files(files: DataFrame) -> DataFrame:
 
 def failed_files_of(docs: DataFrame) -> DataFrame:
     """failed_files from normalize.normalized_docs(files, include_all=True)."""
-    malformed = docs.where(F.col("load_status") == "malformed").select(
-        "file_id", "file_name", F.lit("load").alias("stage"), F.lit("malformed").alias("reason"))
-    failing = enhance_errors(docs).join(docs.select("file_id", "file_name"), "file_id").select(
-        "file_id", "file_name", F.lit("enhance").alias("stage"), "reason")
-    return malformed.unionByName(failing)
+    malformed = F.coalesce(F.col("load_status") == "malformed", F.lit(False))
+    return with_error(docs).where(malformed | F.col("error").isNotNull()).select(
+        "file_id", "file_name", F.when(malformed, F.lit("load")).otherwise(F.lit("enhance")).alias("stage"),
+        F.when(malformed, F.lit("malformed")).otherwise(F.col("error")).alias("reason"))
 
 
 def enhancement_quality_by_api(fields: DataFrame) -> DataFrame:

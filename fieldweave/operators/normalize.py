@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldweave.functions.bind import bind
 from fieldweave.functions.names import snake_case
-from fieldweave.sources.catalog_files import INTEGER_KINDS, load_catalog_docs
+from fieldweave.sources.catalog_files import INTEGER_KINDS, JSON_STRING, load_catalog_docs, parse_body
 
 # Field keys with a column of their own in normalized_fields; the rest are extra keys.
 KNOWN_FIELD_KEYS = ("name", "description", "field_type", "original_name", "hierarchy_level")
@@ -26,6 +26,7 @@ PROCESSING_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _ELEMS = ("transform(try_variant_get(doc, '$.fields', 'array<variant>'),"
           " e -> try_variant_get(e, '$', 'map<string,variant>'))")
 _HAS_NAME = "m IS NOT NULL AND try_element_at(m, 'name') IS NOT NULL"
+_KEPT = f"filter(_elems, m -> {_HAS_NAME})"
 _NAME_NOT_STRING = "NOT coalesce(schema_of_variant(try_element_at(m, 'name')) = 'STRING', false)"
 
 
@@ -46,7 +47,7 @@ def value_int(value: Column) -> Column:
 def normalized_docs(files: DataFrame, include_all: bool = False) -> DataFrame:
     """Per loadable catalog file: doc, status, and the kept field elements.
 
-    Columns: file_id, api_id, file_path, file_name, doc, status, normalization_applied,
+    Columns: file_id, api_id, file_path, file_name, body, doc, status, normalization_applied,
     kept (array<map<string,variant>>: elements that are objects with a name),
     names (their names, for 'ok' documents). With ``include_all`` every file of the
     folder is returned with ``listed`` and ``load_status``; status is null unless good.
@@ -55,7 +56,7 @@ def normalized_docs(files: DataFrame, include_all: bool = False) -> DataFrame:
     if not include_all:
         docs = docs.where(F.col("load_status") == "good")
     extra = ["listed", "load_status"] if include_all else []
-    d = bind(docs.select("file_id", "api_id", "file_path", "file_name", "doc", *extra),
+    d = bind(docs.select("file_id", "api_id", "file_path", "file_name", "body", "doc", *extra),
              _obj=F.try_variant_get("doc", "$", "map<string,variant>"),
              _elems=F.expr(_ELEMS))
     bad_name = F.expr(f"exists(_elems, m -> {_HAS_NAME} AND {_NAME_NOT_STRING})")
@@ -65,7 +66,7 @@ def normalized_docs(files: DataFrame, include_all: bool = False) -> DataFrame:
               .otherwise(F.lit("ok")))
     d = bind(d, status=status)
     d = d.withColumn("normalization_applied", F.col("status").isin("ok", "no_fields"))
-    d = bind(d, kept=F.when(F.col("status") == "ok", F.expr(f"filter(_elems, m -> {_HAS_NAME})")))
+    d = bind(d, kept=F.when(F.col("status") == "ok", F.expr(_KEPT)))
     d = bind(d, names=F.expr("transform(kept, m -> variant_get(m['name'], '$', 'string'))"))
     return d.drop("_obj")
 
@@ -138,17 +139,33 @@ def name_mapping(fields: DataFrame) -> DataFrame:
              "files", "occurrences")
 
 
-def normalized_documents_json(docs: DataFrame, run_ts: str) -> DataFrame:
-    """The document each file is written back as: file_id, file_path, status, json.
+# Numbers that to_json writes as strings. While a document is rewritten they are strings behind a
+# private-use character, which is taken off again together with the quotes.
+_MARK = "\uE000"
+_NOT_FINITE = "-?Infinity|NaN"
+_BEFORE_NOT_FINITE = rf'\G((?:[^"NI-]++|-(?!I)|{JSON_STRING})*+)({_NOT_FINITE})'
+
+
+def _markable(doc: Column, body: Column) -> Column:
+    """``doc`` with marked strings for its non-finite numbers; only such documents are parsed again."""
+    marked = F.regexp_replace(body, F.lit(_BEFORE_NOT_FINITE), F.lit(f'$1"{_MARK}$2"'))
+    return F.when(body.rlike(_NOT_FINITE) & (marked != body), parse_body(marked)).otherwise(doc)
+
+
+def with_written_json(docs: DataFrame, run_ts: str) -> DataFrame:
+    """Add ``json``, the text each document of normalized_docs is written back as.
 
     'ok': fields renamed (with original_field_name), processing_date,
     normalization_applied and normalization_summary stamped, other keys kept;
-    'no_fields': stamped only; 'error': unchanged. Keys of a rewritten field element are
-    written in sorted order (VARIANT objects are key-sorted).
+    'no_fields': stamped only; 'error': the file's text as it is; null for files that did not load.
+    Values are kept, NaN and infinite numbers included; keys are written in sorted order (VARIANT
+    objects are key-sorted).
     """
     stamp = F.date_format(F.to_timestamp(F.lit(run_ts)), PROCESSING_DATE_FORMAT)
-    d = docs.withColumn("_obj", F.try_variant_get("doc", "$", "map<string,variant>"))
-    d = d.withColumn("_stamp", stamp)
+    d = bind(docs.drop("kept", "_elems"), _doc=_markable(F.col("doc"), F.col("body")))
+    d = bind(d, _obj=F.try_variant_get("_doc", "$", "map<string,variant>"),
+             _elems=F.expr(_ELEMS.replace("(doc,", "(_doc,")))
+    d = d.withColumn("kept", F.expr(_KEPT)).withColumn("_stamp", stamp)
 
     def rewrite(m: Column) -> Column:
         orig = F.variant_get(m["name"], "$", "string")
@@ -175,10 +192,10 @@ def normalized_documents_json(docs: DataFrame, run_ts: str) -> DataFrame:
         " 'normalization_applied', CAST(true AS variant))))")
     d = d.withColumn("_summary", summary)
     body = (F.when(F.col("status") == "ok", ok_json)
-            .when(F.col("status") == "no_fields", no_fields_json)
-            .otherwise(F.to_json("doc")))
-    return d.select("file_id", "file_path", "status", body.alias("json"))
-
+            .when(F.col("status") == "no_fields", no_fields_json))
+    body = F.regexp_replace(body, f'"{_MARK}({_NOT_FINITE})"', "$1")
+    return d.select(*(c for c in docs.columns if c not in ("kept", "_elems")),
+                    F.when(F.col("status") == "error", F.col("body")).otherwise(body).alias("json"))
 
 
 def normalization_run_summary(files: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from fieldweave.operators.captures import collect_captures, first_good_attempts, with_scope
 from fieldweave.operators.hierarchy import FOLD_CTES_SQL, explode_fields, with_fields
 from fieldweave.operators.requests import latest_request_per_table, valid_requests
-from fieldweave.sources.document_files import write_text_files
 from fieldweave.sources.html_pages import parse_pages
 
 log = logging.getLogger(__name__)
@@ -228,27 +227,19 @@ def assemble_catalog_docs(endpoints: DataFrame, schema_rows: DataFrame, run_ts:
         doc_fields.alias("fields"))
 
 
-def write_catalog_docs(docs: DataFrame, path: str) -> DataFrame:
-    """Write one JSON document per (api_id, table_name) under ``path`` (replacing it) and
-    return what was written, read back: api_id, table_name, total_fields.
+def catalog_files(docs: DataFrame) -> DataFrame:
+    """Catalog documents (see assemble_catalog_docs) as files of an export folder: file_id (a hash
+    of api_id and table_name), api_id, table_name, total_fields, file_path and body.
 
-    Layout: ``path/api_id=<id>/table_name=<name>/part-*.txt``, one file per folder, UTF-8,
-    non-ASCII characters written as they are.
+    The file is ``<api_id>/<table_name>.json``. A slash in the name is written as %2F, and so are
+    a percent sign and a leading dot or underscore, which would hide the file from Spark.
     """
+    name = F.replace(F.replace("table_name", F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+    name = F.regexp_replace(F.regexp_replace(name, r"^\.", "%2E"), "^_", "%5F")
     body = F.to_json(F.struct("table_name", "extraction_date", "total_fields", "fields"))
-    write_text_files(docs.select("api_id", "table_name", body.alias("value")),
-                     ["api_id", "table_name"], path)
-    return read_catalog_docs(docs.sparkSession, path)
-
-
-def read_catalog_docs(spark: SparkSession, path: str) -> DataFrame:
-    """Read documents written by write_catalog_docs: api_id, table_name, total_fields."""
-    schema = "table_name string, total_fields int"
-    raw = spark.read.option("basePath", path).text(path)
-    api = F.regexp_extract(F.col("_metadata.file_path"), r"/api_id=([0-9-]+)/", 1)
-    doc = F.from_json("value", schema)
-    return raw.select(api.cast("bigint").alias("api_id"), doc.alias("d")).select(
-        "api_id", "d.table_name", "d.total_fields")
+    return docs.select(F.xxhash64("api_id", "table_name").alias("file_id"), "api_id", "table_name", "total_fields",
+                       F.concat(F.col("api_id").cast("string"), F.lit("/"), name, F.lit(".json")).alias("file_path"),
+                       body.alias("body"))
 
 
 def field_list_changes(endpoints: DataFrame, captures: DataFrame) -> DataFrame:

@@ -141,7 +141,8 @@ def write_catalog_docs(spark: SparkSession, folder: str, out_dir: str | None = N
     """Write the assembled documents (one JSON file per table) and list what was written.
     Without ``out_dir`` a fresh folder under the session's work folder is used."""
     out = out_dir or work_dir(spark, "catalog-docs")
-    return X.write_catalog_docs(assemble_catalog_docs(spark, folder, run_ts), out)
+    return runs.save_catalog_docs(assemble_catalog_docs(spark, folder, run_ts), out).select(
+        "api_id", "table_name", "total_fields")
 
 
 # --- rendered pages -------------------------------------------------------------------
@@ -355,10 +356,9 @@ def enhanced_docs(spark: SparkSession, folder: str, out_dir: str | None = None,
 
 def enhancement_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     files, responses, apis = _enhancement_inputs(spark, folder)
-    docs = enhance.enhancement_docs(files, apis)
-    fields = enhance.guarded(enhance.attach_responses(
-        enhance.catalog_fields(docs), enhance.first_good_response(responses)))
-    return enhance.enhancement_run_summary(enhance.enhanced_docs(docs, fields), fields)
+    fields = enhance.catalog_fields(enhance.enhancement_docs(files, apis), empty_docs=True)
+    return enhance.enhancement_run_summary(enhance.guarded(
+        enhance.attach_responses(fields, enhance.first_good_response(responses))))
 
 
 def run_advice(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,9 +379,22 @@ def response_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
                                               _t(spark, folder, "catalog_files"))
 
 
+def extract_and_enhance_catalog(spark: SparkSession, folder: str, work: str | None = None,
+                                run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The whole catalog build from captured schema rows: extract, normalise and describe the
+    fields, each stage persisted under ``work`` (resumed when already there)."""
+    _, responses, apis = _enhancement_inputs(spark, folder)
+    return refinement.build_catalog(spark, _t(spark, folder, "endpoints"), _t(spark, folder, "schema_rows"),
+                                    responses, apis, work or work_dir(spark, "catalog"), run_ts)
+
+
 def normalize_and_enhance_catalog(spark: SparkSession, folder: str, work: str | None = None,
-                                  run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Both refinement stages, persisted under ``work`` (resumed when already there)."""
+                                  run_ts: str = DEFAULT_RUN_TS, name: str | None = None) -> DataFrame:
+    """Both refinement stages, persisted under ``work`` (resumed when already there), for all
+    catalog files or only those called ``name``."""
     files, responses, apis = _enhancement_inputs(spark, folder)
+    if name is not None:
+        cf.report_missing_file(files, name)
+        files = cf.files_named(files, name)
     return refinement.run_refinement(spark, files, responses, apis,
                                      work or work_dir(spark, "refinement"), run_ts)

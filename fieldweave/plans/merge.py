@@ -5,7 +5,8 @@ Plain Parquet has no MERGE. A merged table is kept as one folder per merged batc
 batch twice changes nothing and a crashed merge is simply repeated. Reading the table
 resolves every key with an order-independent rule (the latest version, or the best
 candidate), so the result does not depend on the order in which batches arrived.
-Compaction - rewriting the resolved table as a single batch - keeps reads cheap.
+Compaction writes the resolved table as the single batch ``COMPACTED`` of a new folder, which
+takes the old one's place for readers and later merges and keeps reads cheap.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
 
+# Batch of a compacted table; older than every other one.
+COMPACTED = -1
+
 
 def write_batch(df: DataFrame, path: str, batch_id: str | int) -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path`` (replacing that batch only)."""
@@ -23,12 +27,17 @@ def write_batch(df: DataFrame, path: str, batch_id: str | int) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All batches of the table (with the ``batch`` column, read as a string)."""
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(f"{schema}, {BATCH_COLUMN} string")
-    return reader.parquet(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches of the table (with the ``batch`` column, a string); none before the first merge."""
+    schema = f"{schema}, {BATCH_COLUMN} string"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", path).schema(schema).parquet(path)
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -38,46 +47,41 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
             .where(F.struct(*order) == F.col("_best")).drop("_best"))
 
 
-# Hash buckets of a keyed log: a reader of some keys lists only their buckets' folders,
-# and one micro-batch writes at most this many files into the log.
+# Hash buckets of a keyed log: a reader of some keys lists only their buckets' folders.
 LOG_BUCKETS = 64
 BUCKET_COLUMN = "bucket"
 
 
-def bucket_of(key: str):
-    """Bucket of a key column: 0 .. LOG_BUCKETS - 1."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(LOG_BUCKETS)).cast("int")
+def bucket_of(key: str, buckets: int):
+    """Bucket of a key column: 0 .. buckets - 1."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def write_keyed_batch(df: DataFrame, path: str, batch_id: str | int, key: str) -> None:
+def write_keyed_batch(df: DataFrame, path: str, batch_id: str | int, key: str,
+                      buckets: int = LOG_BUCKETS) -> None:
     """Write ``df`` as batch ``batch_id`` of a log partitioned by the bucket of ``key`` and
     by batch (``{path}/bucket=<b>/batch=<id>``); a repeated batch replaces only itself.
-    Each bucket is written by one task, so a batch adds one file per bucket it holds."""
-    tasks = min(LOG_BUCKETS, df.sparkSession.sparkContext.defaultParallelism)
-    (df.withColumn(BUCKET_COLUMN, bucket_of(key)).withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-     .repartition(tasks, BUCKET_COLUMN).sortWithinPartitions(BUCKET_COLUMN)
+    Each bucket is written by one task, so a batch adds one file per bucket it holds; choose
+    ``buckets`` once per log, at least as many as tasks should write."""
+    (df.withColumn(BUCKET_COLUMN, bucket_of(key, buckets)).withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
+     .repartition(buckets, BUCKET_COLUMN).sortWithinPartitions(BUCKET_COLUMN)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN, BATCH_COLUMN).parquet(path))
 
 
 def read_keyed_rows(spark: SparkSession, path: str, keys: DataFrame, key: str,
-                    schema: str) -> DataFrame:
+                    schema: str, buckets: int = LOG_BUCKETS) -> DataFrame:
     """Rows of a keyed log whose ``key`` is in ``keys``, over every batch.
 
-    The buckets of the wanted keys are computed first (at most LOG_BUCKETS small integers
+    The buckets of the wanted keys are computed first (at most ``buckets`` small integers
     reach the driver); only those buckets' folders are listed and read, so the cost of a
     micro-batch follows the keys it touches, not the size of the whole log.
     """
-    wanted = sorted(r[0] for r in keys.select(bucket_of(key).alias("b")).distinct().collect())
-    cols = schema + f", {BUCKET_COLUMN} int, {BATCH_COLUMN} string"
-    if not wanted:
-        return spark.createDataFrame([], schema)
-    fs_root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    wanted = sorted(r[0] for r in keys.select(bucket_of(key, buckets).alias("b")).distinct().collect())
     folders = [f"{path.rstrip('/')}/{BUCKET_COLUMN}={b}" for b in wanted]
-    folders = [f for f in folders
-               if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f))]
+    folders = [f for f in folders if path_exists(spark, f)]
     if not folders:
         return spark.createDataFrame([], schema)
-    log = spark.read.option("basePath", path).schema(cols).parquet(*folders)
+    log = (spark.read.option("basePath", path)
+           .schema(f"{schema}, {BUCKET_COLUMN} int, {BATCH_COLUMN} string").parquet(*folders))
     return (log.join(keys.select(key), key, "left_semi").drop(BATCH_COLUMN, BUCKET_COLUMN))

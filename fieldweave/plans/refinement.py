@@ -22,23 +22,19 @@ from pyspark.sql import functions as F
 
 from fieldweave.operators import enhance, normalize
 from fieldweave.plans import runs
+from fieldweave.plans.merge import path_exists
 from fieldweave.sources import catalog_files as cf
 
 # Tables each stage writes last; their completion marks the stage complete.
+EXTRACTION_LAST = "extraction_report"
 STAGE_ONE_LAST = "normalization_run_summary"
 STAGE_TWO_LAST = "run_advice"
 
 log = logging.getLogger(__name__)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stage_done(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def run_refinement(spark: SparkSession, files: DataFrame, responses: DataFrame, apis: DataFrame,
@@ -70,3 +66,18 @@ def run_refinement(spark: SparkSession, files: DataFrame, responses: DataFrame,
     else:
         log.info("stage two already complete: %s", stage2)
     return spark.read.parquet(f"{stage2}/fields").select(*enhance.ENHANCED_COLUMNS)
+
+
+def build_catalog(spark: SparkSession, endpoints: DataFrame, schema_rows: DataFrame, responses: DataFrame,
+                  apis: DataFrame, work_path: str, run_ts: str, model: str = enhance.DEFAULT_MODEL) -> DataFrame:
+    """From captured schema rows to described fields: extract the catalog documents into
+    ``work_path/extracted``, then run_refinement over them. Complete stages are not run again.
+
+    ``responses`` are matched by the documents' file_id (see extraction.catalog_files); fields
+    without one get their template description.
+    """
+    extracted = f"{work_path.rstrip('/')}/extracted"
+    if not stage_done(spark, f"{extracted}/{EXTRACTION_LAST}"):
+        runs.run_extraction_from_rows(endpoints, schema_rows, extracted, run_ts)
+    files = spark.read.parquet(f"{extracted}/documents")
+    return run_refinement(spark, files, responses, apis, work_path, run_ts, model)

@@ -8,12 +8,13 @@ the expensive part - parsing pages, folding captures, parsing documents - runs o
 Reports are tables as well; only their one-row totals reach the driver's log.
 
 Layout under ``out``:
-  extraction   rejected_requests/  fields/  catalog/api_id=../table_name=../part-*.txt
-               extraction_report/
+  extraction   rejected_requests/  fields/  documents/  extraction_report/
+               catalog/<api_id>/<table_name>.json
   normalisation per_file/  documents/ (file_id, api_id, file_path, status, body)
-               files/folder=../file_name=../part-*.txt  normalize_catalog_files/  load_errors/  unsupported_files/  normalization_run_summary/
-  enhancement  fields/  documents/ (file_path with the _enhanced stem)  files/...
-               failed_files/  enhancement_run_summary/  run_advice/
+               normalize_catalog_files/  load_errors/  unsupported_files/  normalization_run_summary/
+               files/<path of the export file>
+  enhancement  fields/  enhanced_docs/  documents/  failed_files/  enhancement_run_summary/
+               run_advice/  files/<path of the export file, with the stem _enhanced>
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from fieldweave.operators import enhance, normalize
 from fieldweave.operators.requests import latest_request_per_table, rejected_requests
 from fieldweave.plans import extraction as X
 from fieldweave.sources import catalog_files as cf
-from fieldweave.sources.document_files import write_text_files
+from fieldweave.sources.document_files import write_documents
 
 log = logging.getLogger(__name__)
 
@@ -48,16 +49,17 @@ def _log_one_row(df: DataFrame, what: str) -> None:
 
 
 def write_document_files(docs: DataFrame, path: str) -> None:
-    """Write each document as its own UTF-8 text file,
-    ``path/folder=<folder>/file_name=<name>/part-*.txt`` (names repeat across folders).
+    """Write each document of a stored table (file_path, body) to its ``file_path`` under ``path``."""
+    name = F.regexp_replace("file_path", "^[A-Za-z][A-Za-z0-9+.-]*:/+", "")
+    write_documents(docs.select(name.alias("name"), "body"), path)
 
-    ``docs`` has ``file_path`` and ``body`` (a written table, so counting it reads only
-    file footers); non-ASCII text is written as it is.
-    """
-    named = docs.select(cf.folder(F.col("file_path")).alias("folder"),
-                        cf.file_name(F.col("file_path")).alias("file_name"),
-                        F.col("body").alias("value"))
-    write_text_files(named, ["folder", "file_name"], path, documents=docs.count())
+
+def save_catalog_docs(docs: DataFrame, out: str) -> DataFrame:
+    """Store catalog documents as the table ``documents`` under ``out`` (see extraction.catalog_files)
+    and each one as a JSON file in the folder ``catalog``; returns the table."""
+    stored = _save(X.catalog_files(docs), out, "documents")
+    write_document_files(stored, _path(out, "catalog"))
+    return stored
 
 
 # --- extraction -----------------------------------------------------------------------
@@ -79,7 +81,7 @@ def _finish_extraction(endpoints: DataFrame, fields: DataFrame, out: str, run_ts
             f["name"].alias("name"), f["description"].alias("description"),
             f["field_type"].alias("field_type"), f["original_name"].alias("original_name"),
             f["hierarchy_level"].alias("hierarchy_level"))).alias("fields"))
-    written = X.write_catalog_docs(docs, _path(out, "catalog"))
+    written = save_catalog_docs(docs, out)
 
     counts = fields.groupBy("endpoint_id").agg(F.count("*").alias("_n"))
     total = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
@@ -87,8 +89,8 @@ def _finish_extraction(endpoints: DataFrame, fields: DataFrame, out: str, run_ts
               .select("api_id", "table_name", "endpoint_id", total.alias("total_fields"),
                       F.when(total > 0, "ok").otherwise("failed").alias("status")))
     report = _save(X.extraction_report(result), out, "extraction_report")
-    _log_one_row(report.where(F.col("status").isNull() & F.col("api_id").isNull()
-                              & F.col("ok_tables").isNotNull()), "extraction total")
+    total = report.where("status IS NULL AND api_id IS NULL AND ok_tables IS NOT NULL").first()
+    print(f"Extracted {total.total_fields} fields of {total.ok_tables} tables; report: {_path(out, 'extraction_report')}")
     return {"fields": fields, "catalog": written, "extraction_report": report}
 
 
@@ -127,8 +129,7 @@ def run_normalization(files: DataFrame, out: str, run_ts: str,
     """
     # One parse of every file; all outputs are read from the per-file table written here.
     docs = normalize.with_summary(normalize.normalized_docs(files, include_all=True))
-    body = normalize.normalized_documents_json(docs, run_ts).select("file_id", "json")
-    per_file = _save(docs.join(body, "file_id", "left").select(
+    per_file = _save(normalize.with_written_json(docs, run_ts).select(
         "file_id", "api_id", "file_path", "listed", "load_status", *normalize.NORMALIZE_COLUMNS[2:],
         F.col("json").alias("body")), out, "per_file")
     good = per_file.where(F.col("load_status") == "good")
@@ -163,7 +164,7 @@ def run_enhancement(files: DataFrame, responses: DataFrame, apis: DataFrame, out
     """
     # One parse of every document, written with its VARIANT values; every later step
     # (fields, documents, failed files) reads this table instead of parsing again.
-    parsed = _save(normalize.normalized_docs(files, include_all=True), out, "parsed")
+    parsed = _save(normalize.normalized_docs(files, include_all=True).drop("body"), out, "parsed")
     docs = enhance.enhancement_docs_of(parsed, apis)
     fields = enhance.guarded(enhance.attach_responses(
         enhance.catalog_fields(docs), enhance.first_good_response(responses)))
@@ -179,7 +180,8 @@ def run_enhancement(files: DataFrame, responses: DataFrame, apis: DataFrame, out
     if earlier_failures is not None:
         failures = earlier_failures.unionByName(failures)
     failed = _save(failures, out, "failed_files")
-    summary = _save(enhance.enhancement_run_summary(edocs, stored), out, "enhancement_run_summary")
+    summary = _save(enhance.enhancement_run_summary(
+        edocs.select("file_id").join(stored, "file_id", "left")), out, "enhancement_run_summary")
     _log_one_row(summary.where(F.col("file_id").isNull()), "enhancement run")
     advice = _save(enhance.run_advice(stored, responses), out, "run_advice")
     _log_one_row(advice, "enhancement advice")

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from fieldweave.operators import enhance
 from fieldweave.operators.requests import TABLE_KEY
 from fieldweave.plans import extraction as X
-from fieldweave.plans.merge import read_batches, write_batch
+from fieldweave.plans.merge import COMPACTED, read_batches, write_batch
 
 CATALOG_SCHEMA = (
     "api_id bigint, table_name string, requested_at timestamp, endpoint_id bigint, attempt int,"
     " fields array<struct<name: string, original_name: string, field_type: string,"
     " description: string, hierarchy_level: int>>")
 
-RESPONSE_SCHEMA = ("file_id bigint, field_pos int, attempt int, response string")
+DESCRIPTION_SCHEMA = "file_id bigint, field_pos int, attempt int, enhanced_description string, is_enhanced boolean"
 
 
 def field_catalog_candidates(endpoints: DataFrame, schema_rows: DataFrame,
@@ -46,44 +46,65 @@ def merge_field_catalog(endpoints_batch: DataFrame, schema_rows: DataFrame, path
     write_batch(field_catalog_candidates(endpoints_batch, schema_rows), path, batch_id)
 
 
-def current_field_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The merged catalog: per (api_id, table_name) the fields of the latest request with
-    fields over all merged batches, one row per field (columns of extract_catalog_from_rows)."""
-    c = read_batches(spark, path, CATALOG_SCHEMA)
-    best = F.max_by(F.struct("endpoint_id", "attempt", "fields"), F.struct("requested_at", "endpoint_id"))
-    w = c.groupBy(*TABLE_KEY).agg(best.alias("b"))
-    out = w.select(*TABLE_KEY, "b.endpoint_id", "b.attempt", F.posexplode("b.fields").alias("pos", "f"))
-    return out.select("endpoint_id", "api_id", "table_name", "attempt",
-                      F.col("pos").cast("int").alias("pos"), "f.name", "f.original_name",
-                      "f.field_type", "f.description", "f.hierarchy_level")
-
+def resolved_field_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Per (api_id, table_name) the latest request with fields over all merged batches."""
+    best = F.max_by(F.struct("requested_at", "endpoint_id", "attempt", "fields"), F.struct("requested_at", "endpoint_id"))
+    return (read_batches(spark, path, CATALOG_SCHEMA).groupBy(*TABLE_KEY).agg(best.alias("b"))
+            .select(*TABLE_KEY, "b.*"))
 
-def response_candidates(responses: DataFrame,
-                        max_attempts: int = enhance.DEFAULT_MAX_ATTEMPTS) -> DataFrame:
-    """Per field of a batch of responses: its first good attempt in the batch (null when
-    none) and that attempt's response. Combining batches takes the smallest attempt."""
-    return enhance.first_good_response(responses, max_attempts).select(
-        "file_id", "field_pos", "attempt", "response")
 
+def compact_field_catalog(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rewrite the catalog table as one batch at ``new_path``."""
+    write_batch(resolved_field_catalog(spark, path), new_path, COMPACTED)
 
-def merge_responses(responses_batch: DataFrame, path: str, batch_id: str | int) -> None:
-    """Merge one batch of generated responses into the response table at ``path``."""
-    write_batch(response_candidates(responses_batch), path, batch_id)
 
-
-def chosen_responses(spark: SparkSession, path: str) -> DataFrame:
-    """first_good_response over every merged batch, resolved per field."""
-    r = read_batches(spark, path, RESPONSE_SCHEMA)
-    return r.groupBy("file_id", "field_pos").agg(
-        F.min("attempt").alias("attempt"),
-        F.min_by("response", "attempt").alias("response"),
-    ).withColumn("all_failed", F.col("attempt").isNull())
+def current_field_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The merged catalog, one row per field (columns of extract_catalog_from_rows)."""
+    out = resolved_field_catalog(spark, path).select(
+        *TABLE_KEY, "endpoint_id", "attempt", F.posexplode("fields").alias("pos", "f"))
+    return out.select("endpoint_id", "api_id", "table_name", "attempt",
+                      F.col("pos").cast("int").alias("pos"), "f.name", "f.original_name",
+                      "f.field_type", "f.description", "f.hierarchy_level")
 
 
-def current_enhanced_descriptions(files: DataFrame, apis: DataFrame, spark: SparkSession,
-                                  path: str) -> DataFrame:
-    """Enhanced descriptions of every catalog field from the merged responses; fields with
-    no response yet hold their template fallback."""
+def create_descriptions(files: DataFrame, apis: DataFrame, path: str) -> None:
+    """Start the table of enhanced descriptions at ``path`` with every field of the catalog files
+    and its template description. The files are parsed here and not again."""
     fields = enhance.catalog_fields(enhance.enhancement_docs(files, apis))
-    g = enhance.guarded(enhance.attach_responses(fields, chosen_responses(spark, path)))
-    return g.select("file_id", "field_pos", "enhanced_description", "is_enhanced")
+    no_response = fields.withColumn("response", F.lit(None).cast("string")).withColumn("all_failed", F.lit(False))
+    (enhance.guarded(no_response).drop("response", "all_failed", "fallback", "source", "reason")
+     .write.mode("overwrite").parquet(f"{path}/fields"))
+
+
+def merge_responses(responses_batch: DataFrame, path: str, batch_id: str | int,
+                    max_attempts: int = enhance.DEFAULT_MAX_ATTEMPTS) -> None:
+    """Merge one batch of generated responses into the table at ``path``: only the fields whose
+    responses it brings are described anew, by the first good attempt in the batch."""
+    fields = responses_batch.sparkSession.read.parquet(f"{path}/fields")
+    chosen = enhance.first_good_response(responses_batch, max_attempts).where("NOT all_failed")
+    write_batch(enhance.guarded(fields.join(chosen, list(enhance.FIELD_KEY))).select(
+        *enhance.FIELD_KEY, "attempt", "enhanced_description", "is_enhanced"), f"{path}/descriptions", batch_id)
+
+
+def resolved_descriptions(spark: SparkSession, path: str) -> DataFrame:
+    """Per described field, the description from its smallest good attempt over all batches."""
+    best = F.min_by(F.struct("attempt", "enhanced_description", "is_enhanced"), "attempt")
+    return (read_batches(spark, f"{path}/descriptions", DESCRIPTION_SCHEMA).groupBy(*enhance.FIELD_KEY)
+            .agg(best.alias("b")).select(*enhance.FIELD_KEY, "b.*"))
+
+
+def compact_descriptions(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rewrite the table with its descriptions as one batch at ``new_path``."""
+    spark.read.parquet(f"{path}/fields").write.parquet(f"{new_path}/fields")
+    write_batch(resolved_descriptions(spark, path), f"{new_path}/descriptions", COMPACTED)
+
+
+def current_descriptions(spark: SparkSession, path: str) -> DataFrame:
+    """Every catalog field with its current description (enhance.ENHANCED_COLUMNS); fields with
+    no good response yet hold their template."""
+    fields = spark.read.parquet(f"{path}/fields")
+    found = resolved_descriptions(spark, path).select(
+        *enhance.FIELD_KEY, F.struct("enhanced_description", "is_enhanced").alias("_new"))
+    now = fields.join(found, list(enhance.FIELD_KEY), "left").withColumn(
+        "_new", F.coalesce("_new", F.struct("enhanced_description", "is_enhanced")))
+    return now.drop("enhanced_description", "is_enhanced").select("*", "_new.*").select(*enhance.ENHANCED_COLUMNS)

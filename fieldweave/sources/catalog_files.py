@@ -156,13 +156,17 @@ def catalog_file_summary(files: DataFrame) -> DataFrame:
         text_or_unknown("$.extraction_date").alias("extraction_date"))
 
 
-def select_catalog_file(files: DataFrame, name: str) -> DataFrame:
-    """Files whose name equals ``name`` ('.json' appended when missing), any folder.
+def files_named(files: DataFrame, name: str) -> DataFrame:
+    """Files whose name equals ``name`` ('.json' appended when missing), any folder, all columns.
 
     Only file names are compared; bodies of other files are never parsed."""
     wanted = name if name.endswith(CATALOG_EXTENSION) else name + CATALOG_EXTENSION
-    return (files.where(file_name(F.col("file_path")) == F.lit(wanted))
-            .select("file_id", "file_path", "body"))
+    return files.where(file_name(F.col("file_path")) == F.lit(wanted))
+
+
+def select_catalog_file(files: DataFrame, name: str) -> DataFrame:
+    """Text of the files named ``name`` (see files_named)."""
+    return files_named(files, name).select("file_id", "file_path", "body")
 
 
 def report_missing_file(files: DataFrame, name: str) -> bool:

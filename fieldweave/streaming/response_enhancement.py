@@ -1,10 +1,10 @@
 """Apply generated descriptions as responses arrive in a stream.
 
-Each micro-batch merges, per field it touches, the batch's first good attempt into the
-response table (``plans.upserts``): the first good attempt of a field is the smallest
-good attempt over all batches, so an attempt 1 arriving after attempt 2 takes over, and
-replayed batches rewrite only their own folder. The sink is the enhanced catalog computed
-from the merged responses; fields whose responses have not arrived hold their template.
+The table of descriptions (``plans.upserts``) is created once from the catalog files. Each
+micro-batch then describes the fields whose responses it brings and stores only these. A field
+takes its smallest good attempt over all batches, so an attempt 1 arriving after attempt 2 takes
+over, and replayed batches rewrite only their own folder. Read it with
+``upserts.current_descriptions``; fields without a good response hold their template.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldweave.operators import enhance
-from fieldweave.plans.upserts import chosen_responses, merge_responses
+from fieldweave.plans.upserts import merge_responses
 
 RESPONSE_STREAM_SCHEMA = ("response_id bigint, file_id bigint, field_pos int, attempt int,"
                           " response string, error string, latency_ms int, received_at timestamp")
@@ -21,8 +20,9 @@ RESPONSE_STREAM_SCHEMA = ("response_id bigint, file_id bigint, field_pos int, at
 
 def start_response_enhancement(response_stream: DataFrame, state_path: str, checkpoint_path: str,
                                available_now: bool = True) -> StreamingQuery:
+    """Start the stream into the table that ``upserts.create_descriptions`` made at ``state_path``."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        merge_responses(batch, f"{state_path}/responses", batch_id)
+        merge_responses(batch, state_path, batch_id)
 
     writer = (response_stream.writeStream.foreachBatch(run)
               .option("checkpointLocation", checkpoint_path))
@@ -30,15 +30,6 @@ def start_response_enhancement(response_stream: DataFrame, state_path: str, chec
     return writer.start()
 
 
-def current_enhanced_catalog(spark: SparkSession, files: DataFrame, apis: DataFrame,
-                             state_path: str) -> DataFrame:
-    """The sink: enhance_catalog_files rows from the responses merged so far."""
-    fields = enhance.catalog_fields(enhance.enhancement_docs(files, apis))
-    g = enhance.guarded(enhance.attach_responses(
-        fields, chosen_responses(spark, f"{state_path}/responses")))
-    return g.select(*enhance.ENHANCED_COLUMNS)
-
-
 def response_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(RESPONSE_STREAM_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))

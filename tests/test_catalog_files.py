@@ -340,8 +340,6 @@ def test_run_advice_branches(spark):
 def test_run_summary_of_empty_run(spark):
     from fieldweave.operators import enhance
 
-    docs = spark.createDataFrame([], "file_id long, total_fields_enhanced int, "
-                                     "failed_enhancements int, total_fields int")
-    fields = spark.createDataFrame([], "file_id long, reason string")
-    rows = enhance.enhancement_run_summary(docs, fields).collect()
+    fields = spark.createDataFrame([], "file_id long, field_pos int, is_enhanced boolean, reason string")
+    rows = enhance.enhancement_run_summary(fields).collect()
     assert [tuple(r) for r in rows] == [(None, 0, 0, 0, 0, 0, 0.0)]

@@ -6,6 +6,7 @@ import re
 
 from fieldweave.operators import enhance
 from fieldweave.plans import extraction as X
+from fieldweave.plans import jobs
 from fieldweave.sources.tables import read_table
 from oracle_compare import data_dir
 
@@ -61,3 +62,10 @@ def test_responses_reduced_before_join(spark, capsys):
     plan = _plan(df, capsys)
     # min / min_by per field are partial aggregations: copies collapse map-side.
     assert "partial_min" in plan and "partial_min_by" in plan
+
+
+def test_catalog_files_are_read_once(spark, capsys):
+    folder = data_dir("sf0.01")
+    for job in (jobs.guarded_descriptions, jobs.failed_files, jobs.enhancement_run_summary, jobs.enhance_errors):
+        plan = _plan(job(spark, folder), capsys)
+        assert len(re.findall(r"Location: InMemoryFileIndex \[[^\n]*catalog_files", plan)) == 1, job
