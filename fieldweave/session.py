@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings the operators assume. Duplicate JSON object keys are accepted (last one wins),
 # the way catalog files were written; timestamps are read and formatted in UTC.
 REQUIRED_CONF = {
@@ -58,12 +61,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stage outputs and stream state: ``spark.checkpoint.dir`` as
-    configured for the session, else a folder under the session's warehouse directory
-    (both are locations every executor of the cluster reaches)."""
+    configured for the session. Without it, a folder under the session's warehouse directory is
+    used and a warning given, as executors on other machines may not reach that."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    log.warning("spark.checkpoint.dir is not set: work folders go to %s, which all executors must reach", warehouse)
     return f"{warehouse.rstrip('/')}/fieldweave-work"
 
 
