@@ -11,7 +11,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from fieldweave.llm.components import store
 from fieldweave.llm.textarrays import text_blocks
 from fieldweave.session import work_dir
+from fieldweave.sources.document_files import file_system, full_path
 
 SKIPPABLE = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
@@ -75,7 +75,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterato
         return
     # Each attempt of a task has a file of its own; only files of finished tasks are listed.
     name = f"part-{TaskContext.get().partitionId():05d}-{TaskContext.get().taskAttemptId()}.warc.zst"
-    where, path = fs.FileSystem.from_uri(folder)
+    where, path = file_system(folder)
     where.create_dir(path)
     dictionary = train_dictionary(first)
     raw = dictionary.as_bytes()
@@ -105,7 +105,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     first = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
     revisits = digests.join(first, "digest").where("page_id <> original").select("page_id", "original").distinct()
     return store(pages.join(revisits, "page_id", "left").mapInArrow(
-        partial(_write, folder=folder, date=date), "file string, records long"), "archive-files")
+        partial(_write, folder=full_path(pages.sparkSession, folder), date=date), "file string, records long"), "archive-files")
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple]:
@@ -136,7 +136,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, RECORDS.split(", "))])
     for batch in batches:
         for file in batch["file"].to_pylist():
-            where, path = fs.FileSystem.from_uri(file)
+            where, path = file_system(file)
             with where.open_input_stream(path) as source:
                 size = int.from_bytes(source.read(8)[4:], "little")
                 dictionary = zstandard.ZstdCompressionDict(source.read(size))
