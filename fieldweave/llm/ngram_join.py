@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldweave.llm.components import connected_components, sampled, store
+from fieldweave.llm.components import connected_components, store
 from fieldweave.llm.textarrays import LOWER, SpanHash, mix, shingles, text_blocks, utf8, words
 
 FAMILY_ROWS = 1024
 COLUMNS = 8192
-SAMPLE = 5000
+COMMON_EVERY = 1 << 19
 
 
 def gram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -85,17 +85,49 @@ def _sizes(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch
             ["doc_id", "n_shingles", "digest", "digest2"])
 
 
-def _grams(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_blocks(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(gram_sets(batch["text"], n)).view(np.int64))], ["gram"])
+def merged_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``grams`` in order, each with the sum of its ``counts``."""
+    order = np.argsort(grams, kind="stable")
+    grams, counts = grams[order], counts[order]
+    new = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+    return grams[new], np.add.reduceat(counts, new) if len(new) else counts
+
+
+def _frequent(batches: Iterator[pa.RecordBatch], n: int, every: int) -> Iterator[pa.RecordBatch]:
+    """The n-grams that make up at least one of ``2 * every`` of this task's, with their counts.
 
+    Now and then those that are rarer so far are forgotten. So at most ``2 * every`` are held, and
+    a count falls short by at most one of ``2 * every`` n-grams seen. N-grams that a task sees only
+    once are left out, as a small task would otherwise send nearly all it has."""
+    held, counts, fresh, seen = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
 
-def common_grams(docs: DataFrame, n: int, rows: int) -> np.ndarray:
-    """N-grams in at least one of 1000 documents, judged by about ``SAMPLE`` of the ``rows``. Their
-    number is at most 1000 times that of an average document."""
-    sample = docs.where(sampled(SAMPLE, rows, "doc_id"))
-    often = (sample.mapInArrow(partial(_grams, n=n), "gram long").groupBy("gram").agg(F.count("*").alias("n"))
-             .where(F.col("n") >= max(3, SAMPLE // 1000)).select("gram").toPandas())
+    def settle() -> tuple[np.ndarray, np.ndarray]:
+        new = np.concatenate(fresh)
+        grams, sums = merged_counts(np.concatenate([held, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
+        often = sums * 2 * every >= seen
+        return grams[often], sums[often]
+
+    for batch in text_blocks(batches):
+        fresh += gram_sets(batch["text"], n)
+        waiting = sum(map(len, fresh))
+        if waiting >= 4 * every:
+            seen += waiting
+            held, counts = settle()
+            fresh = []
+    if fresh:
+        seen += sum(map(len, fresh))
+        held, counts = settle()
+    several = counts > 1
+    yield pa.RecordBatch.from_arrays([pa.array(held[several].view(np.int64)), pa.array(counts[several])], ["gram", "n"])
+
+
+def common_grams(docs: DataFrame, n: int, total: int, every: int = COMMON_EVERY) -> np.ndarray:
+    """The n-grams of passages that many documents quote, in order, counted over all documents.
+
+    Where tasks are large enough to see them twice, all that make up at least one of ``every`` of the
+    ``total`` n-grams are found; none below half of that is, so there are at most ``2 * every``."""
+    often = (docs.mapInArrow(partial(_frequent, n=n, every=every), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= max(3, total // (2 * every))).select("gram").toPandas())
     return np.sort(np.append(often.gram.to_numpy(np.int64).view(np.uint64), np.uint64(0)))
 
 
@@ -187,7 +219,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     classes = known.groupBy("digest", "digest2", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     copies = known.join(classes.where("copies > 1"), ["digest", "digest2", "n_shingles"]).where("doc_id <> first")
 
-    common = common_grams(docs, n, sizes.count())
+    common = common_grams(docs, n, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
     keys = docs.where("doc_id is not null").mapInArrow(partial(_keys, n=n, percent=percent, common=common), "key long, doc_id long")
     shared = keys.withColumn("low", F.expr("min(doc_id) over (partition by key)")).where("doc_id <> low")
     family = connected_components(shared.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
