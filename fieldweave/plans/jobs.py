@@ -15,7 +15,7 @@ from fieldweave.operators.hierarchy import duplicate_rows, explode_fields, fold,
 from fieldweave.plans import extraction as X
 from fieldweave.sources import catalog_files as cf
 from fieldweave.sources import html_pages as hp
-from fieldweave.plans import refinement, runs
+from fieldweave.plans import described, refinement, runs, worklists
 from fieldweave.session import work_dir
 from fieldweave.sources.tables import read_table
 
@@ -398,3 +398,41 @@ def normalize_and_enhance_catalog(spark: SparkSession, folder: str, work: str |
         files = cf.files_named(files, name)
     return refinement.run_refinement(spark, files, responses, apis,
                                      work or work_dir(spark, "refinement"), run_ts)
+
+
+# --- the described catalog ------------------------------------------------------------
+
+def _found_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return described.found_fields(*(_t(spark, folder, t) for t in ("endpoints", "snapshots", "schema_rows")))
+
+
+def build_described_catalog(spark: SparkSession, folder: str, out_dir: str | None = None,
+                            run_ts: str = DEFAULT_RUN_TS, resume: bool = False) -> DataFrame:
+    """Extract, normalise and describe the fields of all requested tables (see
+    described.build_described_catalog); returns the written fields."""
+    inputs = (_t(spark, folder, t) for t in ("endpoints", "snapshots", "schema_rows", "field_responses", "apis"))
+    return described.build_described_catalog(*inputs, out_dir or work_dir(spark, "described-catalog"), run_ts, resume)
+
+
+def field_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Field names with different types in different tables of one API."""
+    return described.field_type_conflicts(described.table_fields(_t(spark, folder, "endpoints"), _found_fields(spark, folder)))
+
+
+def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per API, how many requested tables were extracted, exported and described."""
+    apis, endpoints = _t(spark, folder, "apis"), _t(spark, folder, "endpoints")
+    fields = described.described_fields(described.table_fields(endpoints, _found_fields(spark, folder)),
+                                        _t(spark, folder, "field_responses"), apis)
+    return described.catalog_coverage(apis, endpoints, fields, _t(spark, folder, "table_exports"))
+
+
+def recapture_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested tables whose page the crawler must capture again."""
+    inputs = (_t(spark, folder, t) for t in ("endpoints", "snapshots", "schema_rows"))
+    return worklists.recapture_worklist(*inputs, _found_fields(spark, folder))
+
+
+def description_call_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Description generator calls still to be made."""
+    return worklists.description_call_worklist(*_enhancement_inputs(spark, folder))

@@ -37,7 +37,7 @@ def _path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
-def _save(df: DataFrame, out: str, name: str) -> DataFrame:
+def save_table(df: DataFrame, out: str, name: str) -> DataFrame:
     """Write ``df`` as table ``name`` under ``out`` (replacing it) and read it back."""
     df.write.mode("overwrite").parquet(_path(out, name))
     return df.sparkSession.read.parquet(_path(out, name))
@@ -57,7 +57,7 @@ def write_document_files(docs: DataFrame, path: str) -> None:
 def save_catalog_docs(docs: DataFrame, out: str) -> DataFrame:
     """Store catalog documents as the table ``documents`` under ``out`` (see extraction.catalog_files)
     and each one as a JSON file in the folder ``catalog``; returns the table."""
-    stored = _save(X.catalog_files(docs), out, "documents")
+    stored = save_table(X.catalog_files(docs), out, "documents")
     write_document_files(stored, _path(out, "catalog"))
     return stored
 
@@ -88,7 +88,7 @@ def _finish_extraction(endpoints: DataFrame, fields: DataFrame, out: str, run_ts
     result = (latest_request_per_table(endpoints).join(counts, "endpoint_id", "left")
               .select("api_id", "table_name", "endpoint_id", total.alias("total_fields"),
                       F.when(total > 0, "ok").otherwise("failed").alias("status")))
-    report = _save(X.extraction_report(result), out, "extraction_report")
+    report = save_table(X.extraction_report(result), out, "extraction_report")
     total = report.where("status IS NULL AND api_id IS NULL AND ok_tables IS NOT NULL").first()
     print(f"Extracted {total.total_fields} fields of {total.ok_tables} tables; report: {_path(out, 'extraction_report')}")
     return {"fields": fields, "catalog": written, "extraction_report": report}
@@ -100,8 +100,8 @@ def run_extraction_from_rows(endpoints: DataFrame, schema_rows: DataFrame, out:
     fields table, one JSON catalog document per (api_id, table_name) and the report.
     Returns the written tables: fields, catalog (what was written), extraction_report,
     rejected_requests."""
-    rejected = _save(rejected_requests(endpoints), out, "rejected_requests")
-    fields = _save(X.extract_catalog_from_rows(endpoints, schema_rows, max_attempts), out, "fields")
+    rejected = save_table(rejected_requests(endpoints), out, "rejected_requests")
+    fields = save_table(X.extract_catalog_from_rows(endpoints, schema_rows, max_attempts), out, "fields")
     return {**_finish_extraction(endpoints, fields, out, run_ts), "rejected_requests": rejected}
 
 
@@ -109,8 +109,8 @@ def run_extraction_from_pages(endpoints: DataFrame, snapshots: DataFrame, out: s
                               run_ts: str, max_attempts: int = 3) -> dict[str, DataFrame]:
     """Extraction job over rendered page snapshots: every snapshot is parsed once (in the
     fields table's job); then as run_extraction_from_rows, with the same tables."""
-    rejected = _save(rejected_requests(endpoints), out, "rejected_requests")
-    fields = _save(X.extract_catalog_from_pages(endpoints, snapshots, max_attempts), out, "fields")
+    rejected = save_table(rejected_requests(endpoints), out, "rejected_requests")
+    fields = save_table(X.extract_catalog_from_pages(endpoints, snapshots, max_attempts), out, "fields")
     return {**_finish_extraction(endpoints, fields, out, run_ts), "rejected_requests": rejected}
 
 
@@ -129,20 +129,20 @@ def run_normalization(files: DataFrame, out: str, run_ts: str,
     """
     # One parse of every file; all outputs are read from the per-file table written here.
     docs = normalize.with_summary(normalize.normalized_docs(files, include_all=True))
-    per_file = _save(normalize.with_written_json(docs, run_ts).select(
+    per_file = save_table(normalize.with_written_json(docs, run_ts).select(
         "file_id", "api_id", "file_path", "listed", "load_status", *normalize.NORMALIZE_COLUMNS[2:],
         F.col("json").alias("body")), out, "per_file")
     good = per_file.where(F.col("load_status") == "good")
-    written = _save(good.select("file_id", "api_id", "file_path", "status", "body"),
+    written = save_table(good.select("file_id", "api_id", "file_path", "status", "body"),
                     out, "documents")
     if export_files:
         write_document_files(written, _path(out, "files"))
-    result = _save(good.select(*normalize.NORMALIZE_COLUMNS), out, "normalize_catalog_files")
-    errors = _save(per_file.where(F.col("load_status") == "malformed")
+    result = save_table(good.select(*normalize.NORMALIZE_COLUMNS), out, "normalize_catalog_files")
+    errors = save_table(per_file.where(F.col("load_status") == "malformed")
                    .select("file_id", "file_path", "load_status"), out, "load_errors")
-    unsupported = _save(cf.unsupported_files(per_file.where(~F.col("listed"))),
+    unsupported = save_table(cf.unsupported_files(per_file.where(~F.col("listed"))),
                         out, "unsupported_files")
-    summary = _save(normalize.run_summary(per_file), out, "normalization_run_summary")
+    summary = save_table(normalize.run_summary(per_file), out, "normalization_run_summary")
     _log_one_row(summary, "normalisation run")
     return {"documents": written, "normalize_catalog_files": result, "load_errors": errors,
             "unsupported_files": unsupported, "normalization_run_summary": summary}
@@ -164,14 +164,14 @@ def run_enhancement(files: DataFrame, responses: DataFrame, apis: DataFrame, out
     """
     # One parse of every document, written with its VARIANT values; every later step
     # (fields, documents, failed files) reads this table instead of parsing again.
-    parsed = _save(normalize.normalized_docs(files, include_all=True).drop("body"), out, "parsed")
+    parsed = save_table(normalize.normalized_docs(files, include_all=True).drop("body"), out, "parsed")
     docs = enhance.enhancement_docs_of(parsed, apis)
     fields = enhance.guarded(enhance.attach_responses(
         enhance.catalog_fields(docs), enhance.first_good_response(responses)))
-    stored = _save(fields, out, "fields")
-    edocs = _save(enhance.enhanced_docs(docs, stored, model), out, "enhanced_docs")
+    stored = save_table(fields, out, "fields")
+    edocs = save_table(enhance.enhanced_docs(docs, stored, model), out, "enhanced_docs")
     paths = files.select("file_id", enhanced_file_path(F.col("file_path")).alias("file_path"))
-    documents = _save(enhance.enhanced_docs_json(edocs, run_ts).join(paths, "file_id")
+    documents = save_table(enhance.enhanced_docs_json(edocs, run_ts).join(paths, "file_id")
                       .select("file_id", "file_path", F.col("json").alias("body")),
                       out, "documents")
     if export_files:
@@ -179,11 +179,11 @@ def run_enhancement(files: DataFrame, responses: DataFrame, apis: DataFrame, out
     failures = enhance.failed_files_of(parsed)
     if earlier_failures is not None:
         failures = earlier_failures.unionByName(failures)
-    failed = _save(failures, out, "failed_files")
-    summary = _save(enhance.enhancement_run_summary(
+    failed = save_table(failures, out, "failed_files")
+    summary = save_table(enhance.enhancement_run_summary(
         edocs.select("file_id").join(stored, "file_id", "left")), out, "enhancement_run_summary")
     _log_one_row(summary.where(F.col("file_id").isNull()), "enhancement run")
-    advice = _save(enhance.run_advice(stored, responses), out, "run_advice")
+    advice = save_table(enhance.run_advice(stored, responses), out, "run_advice")
     _log_one_row(advice, "enhancement advice")
     return {"fields": stored, "enhanced_docs": edocs, "documents": documents,
             "failed_files": failed, "enhancement_run_summary": summary, "run_advice": advice}
