@@ -15,7 +15,7 @@ from fieldweave.operators.hierarchy import duplicate_rows, explode_fields, fold,
 from fieldweave.plans import extraction as X
 from fieldweave.sources import catalog_files as cf
 from fieldweave.sources import html_pages as hp
-from fieldweave.plans import described, refinement, runs, worklists
+from fieldweave.plans import described, dictionary, refinement, runs, worklists
 from fieldweave.session import work_dir
 from fieldweave.sources.tables import read_table
 
@@ -237,12 +237,15 @@ def catalog_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cf.catalog_file_summary(_t(spark, folder, "catalog_files"))
 
 
+def _first_file_name(files: DataFrame) -> str:
+    first = files.agg(F.min_by(cf.file_name(F.col("file_path")), F.col("file_id"))).first()
+    return first[0] or "catalog.json"
+
+
 def select_catalog_file(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """One file by name; without a name, the name of the smallest file_id's file."""
     files = _t(spark, folder, "catalog_files")
-    if name is None:
-        first = files.agg(F.min_by(cf.file_name(F.col("file_path")), F.col("file_id"))).first()
-        name = first[0] if first is not None and first[0] is not None else "catalog.json"
+    name = name or _first_file_name(files)
     cf.report_missing_file(files, name)
     return cf.select_catalog_file(files, name)
 
@@ -436,3 +439,19 @@ def recapture_worklist(spark: SparkSession, folder: str) -> DataFrame:
 def description_call_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """Description generator calls still to be made."""
     return worklists.description_call_worklist(*_enhancement_inputs(spark, folder))
+
+
+def publish_data_dictionary(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build the described catalog and publish it as CSV files, one per API."""
+    out = out_dir or work_dir(spark, "data-dictionary")
+    return dictionary.publish_data_dictionary(build_described_catalog(spark, folder, f"{out}/catalog"), out)
+
+
+def refine_single_file(spark: SparkSession, folder: str, name: str | None = None, out_dir: str | None = None,
+                       run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Normalise and describe the catalog files called ``name`` and save their documents (see
+    refinement.refine_files); without a name, that of the smallest file_id."""
+    files, responses, apis = _enhancement_inputs(spark, folder)
+    name = name or _first_file_name(files)
+    cf.report_missing_file(files, name)
+    return refinement.refine_files(cf.files_named(files, name), responses, apis, out_dir or work_dir(spark, "single-file"), run_ts)

@@ -68,6 +68,22 @@ def run_refinement(spark: SparkSession, files: DataFrame, responses: DataFrame,
     return spark.read.parquet(f"{stage2}/fields").select(*enhance.ENHANCED_COLUMNS)
 
 
+def refine_files(files: DataFrame, responses: DataFrame, apis: DataFrame, out: str, run_ts: str) -> DataFrame:
+    """Both stages over a few chosen ``files``, always run anew; returns the described fields.
+
+    The documents go to ``out/normalized/files`` and ``out/enhanced/files``; those of other files there
+    stay as they are. The table ``out/problems`` (file_id, reason) holds the files that gave no fields.
+    """
+    runs.run_normalization(files, f"{out}/normalized", run_ts)
+    result = runs.run_enhancement(files, responses, apis, f"{out}/enhanced", run_ts)
+    not_loaded = cf.catalog_load_errors(files).where("load_status <> 'good'").select("file_id", F.col("load_status").alias("reason"))
+    errors = enhance.enhance_errors(normalize.normalized_docs(files))
+    problems = runs.save_table(not_loaded.unionByName(errors), out, "problems")
+    for problem in problems.take(20):
+        log.warning("catalog file %s was not refined: %s", problem.file_id, problem.reason)
+    return result["fields"].select(*enhance.ENHANCED_COLUMNS)
+
+
 def build_catalog(spark: SparkSession, endpoints: DataFrame, schema_rows: DataFrame, responses: DataFrame,
                   apis: DataFrame, work_path: str, run_ts: str, model: str = enhance.DEFAULT_MODEL) -> DataFrame:
     """From captured schema rows to described fields: extract the catalog documents into

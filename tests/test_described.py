@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import glob
 import json
 from collections import defaultdict
 
 import pytest
 
-from fieldweave.plans import jobs, worklists
+from fieldweave.plans import dictionary, jobs, worklists
 from fieldweave.sources.tables import read_table
 from oracle_compare import data_dir
 
@@ -108,3 +109,35 @@ def test_calls_end_once_all_succeed(spark, folder):
     answers = spark.createDataFrame([(r.file_id, r.field_pos, r.next_attempt) for r in todo], "file_id long, field_pos int, attempt int")
     done = responses.unionByName(answers, allowMissingColumns=True)
     assert worklists.description_call_worklist(files, done, apis).count() == 0
+
+
+def test_dictionary_keeps_every_character(spark, tmp_path):
+    texts = ['a "quoted", value', "back\\slash\\", "line\nbreak\r\nand\rreturn", "  blanks\t", "", "é 漢 \U0001f600", '"', "\\\"", None]
+    rows = [(i % 2, "t", i, t, t, "string", t) for i, t in enumerate(texts)]
+    described = spark.createDataFrame(rows, dictionary.COLUMNS.replace("description", "enhanced_description"))
+    back = dictionary.publish_data_dictionary(described, str(tmp_path)).collect()
+    assert sorted(map(tuple, back), key=lambda r: r[2]) == rows
+    for api in (0, 1):
+        file, = glob.glob(f"{tmp_path}/dictionary/api={api}/*.csv")
+        with open(file, encoding="utf-8", newline="") as lines:
+            header, *own = csv.reader(lines)
+        assert header[0] == "api_id" and [r[6] for r in own] == [t or "" for t in texts[api::2]]
+    dictionary.publish_data_dictionary(described.where("api_id = 0"), str(tmp_path))
+    assert not glob.glob(f"{tmp_path}/dictionary/api=1/*")
+
+
+def test_single_files_match_the_whole_run(spark, folder, tmp_path):
+    paths = {r.file_id: r.file_path for r in read_table(spark, folder, "catalog_files").collect()}
+    whole = [tuple(r) for r in jobs.enhance_catalog_files(spark, folder).collect()]
+    name = paths[whole[0][0]].rsplit("/", 1)[-1]
+    out = str(tmp_path / "single")
+    got = jobs.refine_single_file(spark, folder, name.removesuffix(".json"), out).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted((r for r in whole if paths[r[0]].rsplit("/", 1)[-1] == name), key=repr)
+    assert glob.glob(f"{out}/normalized/files/**/{name}", recursive=True)
+    assert glob.glob(f"{out}/enhanced/files/**/{name.removesuffix('.json')}_enhanced.json", recursive=True)
+
+    broken = jobs.catalog_load_errors(spark, folder).where("load_status = 'malformed'").first()
+    assert jobs.refine_single_file(spark, folder, broken.file_path.rsplit("/", 1)[-1], out).count() == 0
+    assert (broken.file_id, "malformed") in {tuple(r) for r in spark.read.parquet(f"{out}/problems").collect()}
+    assert glob.glob(f"{out}/normalized/files/**/{name}", recursive=True)
+    assert jobs.refine_single_file(spark, folder, "no such file", out).count() == 0
