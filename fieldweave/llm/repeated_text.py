@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from fieldweave.llm.textarrays import SpanHash, mix, text_blocks, utf8
 GRAM = 50
 BUCKET_BYTES = 8 << 20
 TILES = "anchor long, tile long, key long, start long, at long, end long"
+PARTS = "anchor long, tile long, low long, high long, core long, whole long"
 
 
 def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -155,6 +157,51 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out))), ["anchor", "tile", "offset", "text"])
 
 
+def _parts(batches: Iterator[pa.RecordBatch], length: int, step: int) -> Iterator[pa.RecordBatch]:
+    """Each context's strings that start ``low`` to ``high`` bytes before the anchor, in parts of
+    ``step`` neighbouring starts: hashes of what all strings of a part have in common (``core``)
+    and of all they cover (``whole``)."""
+    names = [x.split()[0] for x in PARTS.split(", ")]
+    for batch in text_blocks(batches):
+        texts = batch["text"].to_pylist()
+        spans = SpanHash(np.frombuffer(b"".join(texts), np.uint8))
+        at = np.cumsum([0, *map(len, texts[:-1])]) + batch["offset"].to_numpy()
+        low, high = batch["low"].to_numpy(), batch["high"].to_numpy()
+        count = high // step - low // step + 1
+        row = np.repeat(np.arange(len(texts)), count)
+        part = (low // step)[row] + np.arange(len(row)) - (np.cumsum(count) - count)[row]
+        least, most = np.maximum(low[row], part * step), np.minimum(high[row], part * step + step - 1)
+        core = spans(at[row] - part * step, at[row] - part * step - step + 1 + length)
+        whole = spans(at[row] - most, at[row] - least + length)
+        yield pa.RecordBatch.from_arrays(
+            [batch["anchor"].take(pa.array(row)), batch["tile"].take(pa.array(row)), pa.array(least), pa.array(most),
+             pa.array(mix(core ^ mix(part.astype(np.uint64))).view(np.int64)),
+             pa.array(mix(whole ^ mix((most * length + least).astype(np.uint64))).view(np.int64))], names)
+
+
+def counted_intervals(contexts: DataFrame, length: int) -> DataFrame:
+    """What ``_intervals`` finds, for anchors with more contexts than one task can hold.
+
+    Two contexts share a string only if they share the core of its part, so parts with a core of
+    their own are done. Contexts that agree in a whole part repeat all of its strings, and one of
+    them stands for all from there on. Only what is then left is compared string by string. All of
+    this counts hashes, so no task gathers the contexts of an anchor.
+    """
+    contexts = store(contexts.withColumn("high", F.col("offset")).withColumn(
+        "low", F.col("offset") - F.octet_length("text") + length), "common-anchors")
+    found, todo = [], contexts
+    for step in (isqrt(length - GRAM) + 1, 1):
+        parts = store(todo.mapInArrow(partial(_parts, length=length, step=step), PARTS), "parts")
+        kinds = store(parts.groupBy("core", "whole").agg(
+            F.count("*").alias("n"), F.min(F.struct("anchor", "tile", "low", "high")).alias("one")), "part-kinds")
+        found.append(parts.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]))
+        if step > 1:
+            several = store(kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "common-cores")
+            todo = contexts.drop("low", "high").join(kinds.join(several, "core").select("one.*"), ["anchor", "tile"])
+    return found[0].union(found[1]).groupBy("anchor", "tile").agg(
+        F.max("high").alias("left"), (length - F.min("low")).alias("right"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches):
         out = []
@@ -183,26 +230,34 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Stretches around an anchor that are equal as a whole are settled by counting their hashes, so
     copies are never gathered. Only different stretches around a common anchor go, once each, to a
-    suffix array, in buckets of about ``BUCKET_BYTES``.
+    suffix array, in buckets of about ``BUCKET_BYTES``. Where those of one anchor alone are more,
+    as around a line that very many texts quote, hashes of their parts are counted instead.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     tiles = docs.where(F.octet_length("text") >= length).select("text", "key").mapInArrow(partial(_tiles, length=length), TILES)
     tiles = store(tiles, "anchors")
-    shared = tiles.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Counts are stored before they are joined back: a join that shares the shuffle of a count cannot
+    # spread a frequent key over several tasks.
+    shared = store(tiles.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchor-counts")
     tiles = store(tiles.join(shared, "anchor"), "shared-anchors")
 
-    kinds = tiles.groupBy("anchor", "tile").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "at", "end")).alias("one"))
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    different = kinds.join(several, "anchor").select("anchor", "tile", "one.*")
-    size = different.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    texts = docs.join(
-        different.groupBy("key").agg(F.collect_list(F.struct("anchor", "tile", "start", "at", "end")).alias("tiles")), "key")
+    kinds = store(tiles.groupBy("anchor", "tile").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "at", "end")).alias("one")), "stretches")
+    several = store(kinds.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.expr("one.end - one.start")).alias("size"))
+                    .where("n > 1").select("anchor", (F.col("size") > BUCKET_BYTES).alias("common"), "size"), "stretch-counts")
+    sizes = several.agg(F.sum(F.expr("if(common, 0, size)")).alias("rare"), F.max("common").alias("common")).first()
+    different = kinds.join(several, "anchor").select("anchor", "tile", "common", "one.*")
+
+    def contexts(tiles: DataFrame) -> DataFrame:
+        tiles = tiles.groupBy("key").agg(F.collect_list(F.struct("anchor", "tile", "start", "at", "end")).alias("tiles"))
+        return docs.join(tiles, "key").select("text", "tiles").mapInArrow(_contexts, "anchor long, tile long, offset long, text binary")
 
     def intervals(table: pa.Table) -> pa.Table:
         return _intervals(table, length)
 
-    found = (texts.select("doc_id", "text", "tiles").mapInArrow(_contexts, "anchor long, tile long, offset long, text binary")
-             .groupBy(F.pmod("anchor", F.lit(1 + size // BUCKET_BYTES))).applyInArrow(intervals, "anchor long, tile long, left long, right long"))
+    found = contexts(different.where("not common")).groupBy(F.pmod("anchor", F.lit(1 + (sizes.rare or 0) // BUCKET_BYTES))).applyInArrow(
+        intervals, "anchor long, tile long, left long, right long")
+    if sizes.common:
+        found = found.union(counted_intervals(contexts(different.where("common")), length))
     spans = (tiles.join(kinds.where("copies > 1").select("anchor", "tile"), ["anchor", "tile"]).select("key", "start", "end")
              .union(tiles.join(found, ["anchor", "tile"]).select("key", F.expr("at - left"), F.expr("at + right"))))
     spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
