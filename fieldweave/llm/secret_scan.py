@@ -20,10 +20,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
+# The type in a declaration, such as str | None, Option<String> or &'static str. It counts as one only
+# before an equals sign and a value; a bare value needs spaces there, as Base64 has equals signs too.
+TYPE = r"""(?:&(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?(?:[\w.?!*]|::|\[[^\]\n="]{0,80}\]|<[^>\n="]{0,80}>|[\]>]){1,80}+"""
+TYPED = rf"""[?!]?[ \t]*:[ \t]*{TYPE}(?:[ \t]*\|[ \t]*{TYPE}){{0,8}}(?=[ \t]*=[ \t]*["']|[ \t]+=[ \t]+[^\s=])"""
+
 # An assignment in source or configuration text: name, operator, then a quoted string, or a bare
-# value up to white space or a delimiter. The name may stand in quotes (JSON) or in a tag (XML).
+# value up to white space or a delimiter. The name may stand in quotes (JSON), in a tag (XML) or in
+# a subscript, and a type may follow it.
 ASSIGNMENT = re.compile(
-    r"""(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,80})["']?[ \t]*(?::=|=>|=|:|>)[ \t]*"""
+    rf"""(?P<name>[A-Za-z_][A-Za-z0-9_.-]{{0,80}})["']?(?:[ \t]*\])?(?:{TYPED})?[ \t]*(?::=|=>|=|:|>)[ \t]*"""
     r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s"'<>,;(){}\[\]]+))""")
 WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
