@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 from itertools import batched
 
@@ -14,11 +15,14 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fieldweave.llm.textarrays import text_blocks
 
 # How byte-level BPE vocabularies of this family cut text into pieces before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# tiktoken's splitter overflows its stack on white space of several hundred thousand characters.
+LONG_SPACE = 100_000
 POOL_PIECES = 20_000
 PACKED = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -32,6 +36,25 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """Ids of a text as the ``tokenizers`` file beside the ranks in ``path`` gives them.
+
+    tiktoken gives the same ids several times faster, but for texts with an added token. These and
+    texts with very long white space go to ``tokenizers`` itself.
+    """
+    fast, full = load_tokenizer(path), Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+    added = [token.content for token in full.get_added_tokens_decoder().values()]
+    long_space = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or len(text) >= LONG_SPACE and long_space.search(text):
+            return full.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
+
+
 class OpenWindows:
     """Open windows by remaining capacity: a segment tree of counts over the capacities."""
 
@@ -103,7 +126,7 @@ def _sequences(pieces: list[tuple], capacity: int, fill: float) -> Iterator[list
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int,
           fill: float) -> Iterator[pa.RecordBatch]:
-    encoding = load_tokenizer(tokenizer)
+    encode = load_encoder(tokenizer)
     number = TaskContext.get().partitionId() << 40
     schema = pa.schema([(x.split()[0], pa.binary() if x == "ids binary" else pa.int64()) for x in PACKED.split(", ")])
 
@@ -123,7 +146,7 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_
     for batch in text_blocks(batches):
         full = []
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+            ids = np.array([*encode(text or ""), end_id], "<u4")
             for start in range(0, len(ids), capacity):
                 piece = (doc, start, ids[start:start + capacity], len(ids))
                 if len(piece[2]) == capacity:
@@ -150,8 +173,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
 
     Returns one row per piece: ``ids`` (little-endian unsigned 32-bit), where it starts in its
     document and in its sequence, and the document's number of ids. ``tokenizer`` is a file of BPE
-    ranks that every executor can open; by default that of the folder in TOKENIZER_DIR. Strings of
-    special tokens in a text are ordinary text.
+    ranks that every executor can open, with the same vocabulary for ``tokenizers`` beside it (.json);
+    by default that of the folder in TOKENIZER_DIR. An added token's string in a text is that token.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
