@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldweave.llm.components import sampled, store
+from fieldweave.llm.components import store
 from fieldweave.llm.textarrays import LOWER, SPACE, text_blocks, utf8
 
 BUCKET_BITS = 15
+RARE_ROWS = 200
 LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(0x80, 0x100)])
 
 
@@ -64,7 +65,7 @@ def _shares(counts: str, parent: Column, weight: float) -> Column:
 
 
 def identify_languages(docs: DataFrame, declared: str = "lang", host: str = "source", fit_rows: int = 20_000,
-                       most_trigrams: int = 50, prior_weight: float = 20.0, least_share: float = 0.001,
+                       most_trigrams: int = 50, prior_weight: float = 20.0, least_documents: int = 5,
                        confidence: float = 0.6) -> DataFrame:
     """Most probable language of every document: (doc_id, language, probability, accepted).
 
@@ -72,12 +73,14 @@ def identify_languages(docs: DataFrame, declared: str = "lang", host: str = "sou
     feed) and one with the host; all others are ignored. The evidence, as log-probabilities:
 
     * byte trigrams of the whole text, by naive Bayes. The model is fitted on about ``fit_rows``
-      documents with a declared language, chosen by a hash of their id;
+      documents with a declared language, as many of each where there are, chosen by a hash of their
+      id. Of a rare language at least ``RARE_ROWS`` are taken, if it has them;
     * the declared language, by how often texts of each language carry it;
     * the host: its languages by text alone, smoothed towards those of its address suffix (after
       the last dot), and these towards those of all documents.
 
-    A language is known if it is declared for ``least_share`` of the fitted documents. Documents
+    A language is known if at least ``least_documents`` documents declare it, however many and long
+    the others are. Documents
     without any letters, and those whose best language has less than ``confidence``, are not
     accepted. Without any declared language nothing can be told apart: language and probability
     are null and every text with letters is accepted. Null texts are empty. One row per input row.
@@ -85,15 +88,17 @@ def identify_languages(docs: DataFrame, declared: str = "lang", host: str = "sou
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.lower(F.trim(F.col(declared).cast("string"))).alias("declared"),
                        F.coalesce(F.lower(F.col(host).cast("string")), F.lit("")).alias("host"))
     docs = docs.withColumn("suffix", F.when(F.contains("host", F.lit(".")), F.substring_index("host", ".", -1)).otherwise(""))
-    known = docs.where("declared <> ''")
-    counts = (known.where(sampled(fit_rows, known.count(), "doc_id"))
-              .mapInArrow(_count, "language string, bucket long, n long")
-              .groupBy("language", "bucket").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("language").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(int(1 / least_share)).toPandas()
-    languages = sorted(totals.language[totals.n >= least_share * totals.n.sum()])
+    declarations = (docs.where("declared <> ''").groupBy("declared").agg(F.count("*").alias("n"))
+                    .where(F.col("n") >= least_documents).toPandas())
+    each = max(RARE_ROWS, fit_rows // max(1, len(declarations)))
+    shares = docs.sparkSession.createDataFrame(
+        [(r.declared, int(min(1.0, each / r.n) * (1 << 50))) for r in declarations.itertuples()], "declared string, share long")
+    counts = (docs.join(F.broadcast(shares), "declared").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) < F.col("share"))
+              .select("text", "declared").mapInArrow(_count, "language string, bucket long, n long")
+              .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
+    languages = sorted(counts.language.unique())
     table = np.full((max(1, len(languages)), 1 << BUCKET_BITS), 0.5)
-    for r in counts.where(F.col("language").isin(languages)).toPandas().itertuples():
-        table[languages.index(r.language), r.bucket] += r.n
+    table[np.searchsorted(languages, counts.language) if languages else [], counts.bucket.astype(int)] += counts.n.astype(float)
     table = np.log(table / table.sum(axis=1, keepdims=True))
 
     scored = store(docs.mapInArrow(partial(_likelihood, table=table, most=most_trigrams),
