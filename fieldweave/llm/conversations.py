@@ -42,9 +42,9 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             turns = part["turns"].to_pylist()
             hashes = [prefix_hashes(t) for t in turns]
             yield pa.RecordBatch.from_arrays(
-                [part["conv_id"], pa.array([len(t) for t in turns], pa.int64()), pa.array([h[-1] for h in hashes], pa.binary()),
+                [part["conv_id"], part["logged"], pa.array([len(t) for t in turns], pa.int64()), pa.array([h[-1] for h in hashes], pa.binary()),
                  pa.array([h[:-1] for h in hashes], pa.list_(pa.binary())), pa.array([render(t) for t in turns], pa.string())],
-                ["conv_id", "n_turns", "whole", "prefixes", "rendered"])
+                ["conv_id", "logged", "n_turns", "whole", "prefixes", "rendered"])
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -57,12 +57,17 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     included) and ``rendered``.
 
     Turns are ordered by ``turn``, ties by role and text; repeated rows count once. A null role is
-    rendered as 'unknown', a null text as empty. Rows with a null conv_id form one conversation.
+    rendered as 'unknown', a null text as empty. Nothing tells which rows with a null conv_id belong
+    together, so each is a conversation of one turn.
     """
-    talks = turns.groupBy("conv_id").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    talks = store(talks.mapInArrow(_format, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, n_turns long, "
+    talks = turns.where("conv_id is not null").groupBy("conv_id").agg(
+        F.lit(1).cast("long").alias("logged"), F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+    single = (turns.where("conv_id is null").groupBy(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+              .agg(F.count("*").alias("logged"), F.min("turn").alias("turn")))
+    talks = talks.union(single.select(F.lit(None).cast(turns.schema["conv_id"].dataType), "logged", F.array(F.struct("turn", "role", "text"))))
+    talks = store(talks.mapInArrow(_format, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, logged long, n_turns long, "
                                             "whole binary, prefixes array<binary>, rendered string"), "conversations")
     begun = talks.select(F.explode("prefixes").alias("whole")).distinct()
-    kept = talks.groupBy("whole").agg(F.min("conv_id").alias("first"), F.count("*").alias("copies")).join(begun, "whole", "left_anti")
+    kept = talks.groupBy("whole").agg(F.min("conv_id").alias("first"), F.sum("logged").alias("copies")).join(begun, "whole", "left_anti")
     return (talks.join(kept, "whole").where(F.col("conv_id").eqNullSafe(F.col("first")))
             .select("conv_id", "n_turns", "copies", "rendered"))
