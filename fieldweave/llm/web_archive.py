@@ -100,11 +100,11 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     record is a frame of its own, so a reader can start at any record. Every executor must reach
     ``folder`` (a path or URI of a shared file system).
     """
-    pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = pages.where(F.octet_length("html") >= revisit_bytes).select("page_id", F.sha1("html").alias("digest"))
+    pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
+    digests = pages.where(F.octet_length("html") >= revisit_bytes).select("page_id", "digest")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(first, "digest").where("page_id <> original").select("page_id", "original").distinct()
-    return store(pages.join(revisits, "page_id", "left").mapInArrow(
+    revisits = digests.join(first, "digest").where("page_id <> original").select("page_id", "digest", "original").distinct()
+    return store(pages.join(revisits, ["page_id", "digest"], "left").mapInArrow(
         partial(_write, folder=full_path(pages.sparkSession, folder), date=date), "file string, records long"), "archive-files")
 
 
