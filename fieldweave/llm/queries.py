@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldweave.llm import (
+    common_lines,
     conversations,
     decontamination,
     language_id,
     ngram_join,
     packing,
+    periodic_runs,
     personal_data,
     quality_forest,
     repeated_text,
     secret_scan,
     web_archive,
+    whitening,
 )
 from fieldweave.sources.tables import read_table
 
@@ -87,3 +90,24 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document, and whether it is certain enough to keep the document."""
     return language_id.identify_languages(read_table(spark, folder, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that ten or more documents hold."""
+    docs = read_table(spark, folder, "documents")
+    return common_lines.drop_common_lines(docs, common_lines.index_lines(docs)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings along their four leading principal components, each scaled to variance 1."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def repetition_summary(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document, as counts, digests and the strongest run."""
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return periodic_runs.collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
