@@ -15,6 +15,14 @@ from fieldweave.llm.textarrays import LOWER, SPACE, text_blocks, utf8
 
 BUCKET_BITS = 15
 RARE_ROWS = 200
+# ISO 639-1 codes of languages.
+LANGUAGES = """
+aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es et
+eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki kj kk
+kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no nr nv ny
+oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw ta te tg th ti tk
+tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+""".split()
 LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(0x80, 0x100)])
 
 
@@ -58,6 +66,12 @@ def _likelihood(batches: Iterator[pa.RecordBatch], table: np.ndarray, most: int)
                                          ["doc_id", "declared", "host", "suffix", "n_trigrams", "text_score"])
 
 
+def language_code(tag: Column) -> Column:
+    """The language of a tag such as ``en``, ``en-GB`` or ``zh_Hant_TW``; null if it names none."""
+    code = F.regexp_extract(F.lower(F.trim(tag)), "^([a-z]+)([-_].*)?$", 1)
+    return F.when(code.isin(LANGUAGES), code)
+
+
 def _shares(counts: str, parent: Column, weight: float) -> Column:
     """Share of each language in ``counts``, pulled to ``parent`` as if by ``weight`` texts."""
     total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
@@ -79,16 +93,19 @@ def identify_languages(docs: DataFrame, declared: str = "lang", host: str = "sou
     * the host: its languages by text alone, smoothed towards those of its address suffix (after
       the last dot), and these towards those of all documents.
 
+    Declared are tags with an ISO 639-1 code; regions and scripts in them are left out, and any other
+    value counts as none. So the model never exceeds that list, whatever a corpus declares.
+
     A language is known if at least ``least_documents`` documents declare it, however many and long
     the others are. Documents
     without any letters, and those whose best language has less than ``confidence``, are not
     accepted. Without any declared language nothing can be told apart: language and probability
     are null and every text with letters is accepted. Null texts are empty. One row per input row.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.lower(F.trim(F.col(declared).cast("string"))).alias("declared"),
+    docs = docs.select(F.col("doc_id").cast("long"), "text", language_code(F.col(declared).cast("string")).alias("declared"),
                        F.coalesce(F.lower(F.col(host).cast("string")), F.lit("")).alias("host"))
     docs = docs.withColumn("suffix", F.when(F.contains("host", F.lit(".")), F.substring_index("host", ".", -1)).otherwise(""))
-    declarations = (docs.where("declared <> ''").groupBy("declared").agg(F.count("*").alias("n"))
+    declarations = (docs.where("declared is not null").groupBy("declared").agg(F.count("*").alias("n"))
                     .where(F.col("n") >= least_documents).toPandas())
     each = max(RARE_ROWS, fit_rows // max(1, len(declarations)))
     shares = docs.sparkSession.createDataFrame(
@@ -116,7 +133,7 @@ def identify_languages(docs: DataFrame, declared: str = "lang", host: str = "sou
     suffixes = scored.groupBy("suffix").agg(votes.alias("n")).select("suffix", _shares("n", everywhere, prior_weight).alias("suffix_prior"))
     hosts = (scored.groupBy("host", "suffix").agg(votes.alias("n")).join(suffixes, "suffix")
              .select("host", _shares("n", F.col("suffix_prior"), prior_weight).alias("prior")))
-    marks = scored.where("declared <> ''").groupBy("declared").agg(votes.alias("n")).select(
+    marks = scored.where("declared is not null").groupBy("declared").agg(votes.alias("n")).select(
         "declared", F.zip_with("n", F.array(*map(F.lit, total)), lambda n, of: (n + 1) / (of + 2)).alias("mark"))
 
     score = F.zip_with("text_score", F.zip_with("prior", F.coalesce("mark", F.array_repeat(F.lit(1.0), len(languages))),
