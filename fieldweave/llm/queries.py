@@ -45,10 +45,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
+    """What is left of each document without the 400-byte strings that occur more than once. A character
+    that such a string cuts through shows as a replacement character in ``text``."""
     return repeated_text.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", F.expr("aggregate(removed, 0L, (n, x) -> n + x.end - x.start)").alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
