@@ -15,8 +15,9 @@ from fieldweave.operators.hierarchy import duplicate_rows, explode_fields, fold,
 from fieldweave.plans import extraction as X
 from fieldweave.sources import catalog_files as cf
 from fieldweave.sources import html_pages as hp
-from fieldweave.plans import described, dictionary, refinement, runs, worklists
+from fieldweave.plans import described, dictionary, exports, refinement, refresh, runs, worklists
 from fieldweave.session import work_dir
+from fieldweave.sources.releases import releases
 from fieldweave.sources.tables import read_table
 
 # Run time stamped into written documents when the caller gives none.
@@ -417,6 +418,23 @@ def build_described_catalog(spark: SparkSession, folder: str, out_dir: str | Non
     return described.build_described_catalog(*inputs, out_dir or work_dir(spark, "described-catalog"), run_ts, resume)
 
 
+def refresh_described_catalog(spark: SparkSession, folder: str, since: str = "2026-03-01 00:00:00", path: str | None = None,
+                              run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Bring the described catalog at ``path`` up to date with the rows that arrived at ``since`` or later,
+    and report what changed (see refresh.refresh_catalog). A catalog that does not exist is first
+    built from the earlier rows."""
+    path = path or work_dir(spark, "refreshed-catalog")
+    arrival = {"endpoints": "requested_at", "snapshots": "ingested_at", "schema_rows": "captured_at", "field_responses": "received_at"}
+
+    def arrived(earlier: bool) -> list[DataFrame]:
+        new = {t: F.coalesce(F.col(time) >= F.to_timestamp(F.lit(since)), F.lit(True)) for t, time in arrival.items()}
+        return [*(_t(spark, folder, t).where(~n if earlier else n) for t, n in new.items()), _t(spark, folder, "apis")]
+
+    if not releases(spark, path):
+        refresh.refresh_catalog(*arrived(earlier=True), path, run_ts)
+    return refresh.refresh_catalog(*arrived(earlier=False), path, run_ts)
+
+
 def field_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Field names with different types in different tables of one API."""
     return described.field_type_conflicts(described.table_fields(_t(spark, folder, "endpoints"), _found_fields(spark, folder)))
@@ -436,11 +454,24 @@ def recapture_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return worklists.recapture_worklist(*inputs, _found_fields(spark, folder))
 
 
+def continue_expansion_worklist(spark: SparkSession, folder: str, path: str | None = None, batch_id: str = "0") -> DataFrame:
+    """Collapsed objects that the crawler must open, once each over all captures of a page. The lists kept
+    at ``path`` are continued with the captures they don't hold yet."""
+    return worklists.continue_expansion_worklist(_t(spark, folder, "snapshots"), path or work_dir(spark, "expansion-worklist"), batch_id)
+
+
 def description_call_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """Description generator calls still to be made."""
     return worklists.description_call_worklist(*_enhancement_inputs(spark, folder))
 
 
+def sync_table_exports(spark: SparkSession, folder: str, out_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Publish the current table documents and report how the exported ones differ (see exports)."""
+    endpoints = _t(spark, folder, "endpoints")
+    return exports.sync_table_exports(endpoints, described.table_fields(endpoints, _found_fields(spark, folder)), _t(spark, folder, "table_exports"),
+                                      out_dir or work_dir(spark, "table-exports"), run_ts)
+
+
 def publish_data_dictionary(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Build the described catalog and publish it as CSV files, one per API."""
     out = out_dir or work_dir(spark, "data-dictionary")

@@ -149,7 +149,22 @@ def test_compacted_tables_read_the_same(spark, tmp_path):
         upserts.merge_responses(responses.where("attempt = 1"), path, 0)
     assert _sorted(upserts.current_descriptions(spark, compacted)) == _sorted(upserts.current_descriptions(spark, table))
 
-    endpoints, snapshots = read_table(spark, folder, "endpoints"), read_table(spark, folder, "snapshots")
+    rows, endpoints = read_table(spark, folder, "schema_rows"), read_table(spark, folder, "endpoints")
+    halves = [endpoints.where(f"endpoint_id % 2 = {i}") for i in (0, 1)]
+    fields, small, smaller = (f"{tmp_path}/fields{i}" for i in range(3))
+    upserts.merge_field_catalog(halves[0], rows, fields, 0)
+    upserts.compact_field_catalog(spark, fields, small)
+    for path in (fields, small):
+        upserts.merge_field_catalog(halves[1], rows, path, 1)
+        upserts.merge_field_catalog(halves[0], rows, path, 0)
+    want = _sorted(upserts.current_field_catalog(spark, fields))
+    assert _sorted(upserts.current_field_catalog(spark, small)) == want
+    report = upserts.compact_merged_tables(spark, small, compacted, smaller, f"{tmp_path}/c").collect()
+    assert _sorted(upserts.current_field_catalog(spark, smaller)) == want
+    assert {r.merged_table: (r.current_rows, r.stored_rows) for r in report} == {
+        "field_catalog": (len(want), len(want)), "enhanced_descriptions": 2 * (upserts.current_descriptions(spark, table).count(),)}
+
+    snapshots = read_table(spark, folder, "snapshots")
     for batch in (0, 1):
         part = snapshots.where(f"snapshot_id % 2 = {batch}")
         page_extraction.process_snapshot_batch(part, batch, endpoints, table)
@@ -157,7 +172,6 @@ def test_compacted_tables_read_the_same(spark, tmp_path):
     want = _sorted(page_extraction.current_page_catalog(spark, table))
     assert want and _sorted(page_extraction.current_page_catalog(spark, compacted)) == want
 
-    rows = read_table(spark, folder, "schema_rows")
     for batch in (0, 1):
         field_totals.process_rows_batch(rows.where(f"ord % 2 = {batch}"), batch, endpoints, table, buckets=4)
     field_totals.compact_field_totals(spark, table, compacted, buckets=3)
