@@ -16,15 +16,20 @@ from fieldweave.llm.textarrays import LOWER, SpanHash, row_of, text_blocks, utf8
 Q = 10
 TABLE_BITS = 22
 SHARD_BYTES = 1 << 20
+# A q-gram that more items hold is common, such as one of a usual opening.
+RARE_ITEMS = 8
+# Common q-grams of text and items that are counted at a time, unless a few lines of text have more.
+HITS = 1 << 21
 FOUND = "doc_id long, item_id long, start long, end long, edits long"
 
 
 class PassageIndex:
-    """All q-grams of the passages, with each passage's edit budget.
+    """The q-grams of the passages, with each passage's edit budget.
 
     A copy of an ``m``-byte passage with ``e`` edits keeps at least ``m + 1 - q - q * e`` of its
     q-grams, near one diagonal of the alignment matrix. The budget is ``edit_share`` of the length,
-    or less where that count would fall below one.
+    or less where that count would fall below one. The most common q-grams of a passage are not looked
+    up, as long as the others suffice: each that is left out lowers the count they must reach by one.
     """
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float):
@@ -36,6 +41,15 @@ class PassageIndex:
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         position = np.concatenate([np.arange(len(g)) for g in grams])
         grams = np.concatenate(grams)
+        _, of, times = np.unique(grams, return_inverse=True, return_counts=True)
+        order = np.lexsort((-times[of], item))
+        first = np.searchsorted(item, np.arange(len(self.items)))  # items come in order
+        rank = np.empty(len(grams), np.int64)
+        rank[order] = np.arange(len(grams)) - first[item]
+        common = (times[of] > RARE_ITEMS) & (rank < self.need[item] - 1)
+        self.own = np.split(grams, first[1:])
+        self.enough = self.need - np.bincount(item[common], minlength=len(self.items))
+        grams, item, position = grams[~common], item[~common], position[~common]
         order = np.argsort(grams, kind="stable")
         self.grams, self.item, self.position = grams[order], item[order], position[order]
         self.known = np.zeros(1 << TABLE_BITS, bool)
@@ -45,11 +59,24 @@ class PassageIndex:
         """(row, item, first, last diagonal) of the bands with enough common q-grams. A band is
         twice as wide as the edit budget and overlaps its neighbours by half, so one of them
         holds every copy whole."""
-        at = np.arange(max(0, len(data) - Q + 1))
-        grams = SpanHash(data)(at, at + Q)
-        at = at[self.known[grams >> np.uint64(64 - TABLE_BITS)]]
+        every = np.arange(max(0, len(data) - Q + 1))
+        grams = SpanHash(data)(every, every + Q)
+        at = every[self.known[grams >> np.uint64(64 - TABLE_BITS)]]
         low, high = (np.searchsorted(self.grams, grams[at], side) for side in ("left", "right"))
-        hits = high - low
+        at, low, hits = at[high > low], low[high > low], (high - low)[high > low]
+        done = np.concatenate([[0], np.cumsum(hits)])
+        # Stretches of text overlap by the widest band, so each band lies in one of them.
+        reach = int(self.size.max() + 2 * self.budget.max()) + 2
+        start = stop = 0
+        while stop < len(at):
+            stop = int(max(np.searchsorted(done, done[start] + HITS, "right") - 1, np.searchsorted(at, at[start] + 2 * reach, "right")))
+            for row, item, first, last in self._bands(at[start:stop], low[start:stop], hits[start:stop], bounds):
+                region = grams[max(first, bounds[row]):last + self.size[item]]
+                if np.isin(region, self.own[item]).sum() >= self.need[item]:
+                    yield row, item, first, last
+            start = int(np.searchsorted(at, at[stop - 1] - reach))
+
+    def _bands(self, at: np.ndarray, low: np.ndarray, hits: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         entry = np.repeat(low - np.concatenate([[0], np.cumsum(hits)[:-1]]), hits) + np.arange(hits.sum())
         at = np.repeat(at, hits)
         row, item = row_of(bounds, at), self.item[entry]
@@ -62,7 +89,7 @@ class PassageIndex:
         keys = keys[:, order]
         new = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])) if keys.size else np.zeros(0, int)
         count = np.diff(np.append(new, keys.shape[1]))
-        for row, item, band in keys[:, new[count >= self.need[keys[1, new]]]].T.tolist():
+        for row, item, band in keys[:, new[count >= self.enough[keys[1, new]]]].T.tolist():
             half = int(self.budget[item]) + 1
             yield row, item, band * half, (band + 2) * half - 1
 
