@@ -102,7 +102,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
     digests = pages.where(F.octet_length("html") >= revisit_bytes).select("page_id", "digest")
-    first = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
+    # Stored before it is joined back, so that Spark can spread the copies of one page over several tasks.
+    first = store(digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1"), "first-copies")
     revisits = digests.join(first, "digest").where("page_id <> original").select("page_id", "digest", "original").distinct()
     return store(pages.join(revisits, ["page_id", "digest"], "left").mapInArrow(
         partial(_write, folder=full_path(pages.sparkSession, folder), date=date), "file string, records long"), "archive-files")
