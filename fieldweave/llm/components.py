@@ -26,8 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``component`` is the smallest node reachable. Large-star and small-star steps take turns:
     every node's neighbours are tied to the smallest of them until only stars are left, after
-    about log(n) turns. Minima are aggregated before the shuffle and each turn's links are
-    written out, so neither a node with very many links nor a lost executor is a problem.
+    about log(n) turns. Minima are aggregated before the shuffle and stored before they are joined
+    back, so that Spark can spread the links of one node over several tasks. Each turn's links are
+    written out, so a lost executor repeats no earlier turn.
     Links with a null end are ignored.
     """
     links = store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -40,8 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select("b", "b").distinct())
         before = state
         both = links.union(links.select("b", "a"))
-        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        low = store(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "smallest")
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        low = store(large.groupBy("a").agg(F.min("b").alias("low")), "smallest")
         small = large.join(low, "a").where("b <> low").select("b", "low")
         links = store(small.union(low).distinct().toDF("a", "b"), "links")

@@ -27,6 +27,7 @@ from fieldweave.llm.components import connected_components, store
 from fieldweave.llm.textarrays import LOWER, SpanHash, mix, shingles, text_blocks, utf8, words
 
 FAMILY_ROWS = 1024
+FAMILY_GRAMS = 1 << 22
 COLUMNS = 8192
 COMMON_EVERY = 1 << 19
 
@@ -209,14 +210,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     Null, empty and blank texts have empty sets and no partner. Rows with a null doc_id are
     returned with a null component. Sets are compared by 64-bit hashes of their n-grams.
 
-    A family is compared in blocks of about ``FAMILY_ROWS`` documents, each pair of blocks in a
+    A family is compared in blocks of about ``FAMILY_ROWS`` documents or ``FAMILY_GRAMS`` n-grams, each pair of blocks in a
     task of its own, so memory is bounded; the work grows with the square of the number of
     different texts that resemble each other, not with that of copies.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sizes = store(docs.mapInArrow(partial(_sizes, n=n), "doc_id long, n_shingles long, digest long, digest2 long"), "ngram-sizes")
     known = sizes.where("doc_id is not null and n_shingles > 0")
-    classes = known.groupBy("digest", "digest2", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    classes = store(known.groupBy("digest", "digest2", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "equal-sets")
     copies = known.join(classes.where("copies > 1"), ["digest", "digest2", "n_shingles"]).where("doc_id <> first")
 
     common = common_grams(docs, n, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
@@ -225,11 +226,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     family = connected_components(shared.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
 
     members = family.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node")
-    large = members.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = F.ceil(F.greatest(F.count("*") / FAMILY_ROWS, F.sum("n_shingles") / FAMILY_GRAMS))
+    large = members.groupBy("component").agg(blocks.alias("parts"), F.count("*").alias("n")).where("n > 1")
     band = F.floor(F.log("n_shingles") / band_step(percent))
     members = members.join(large, "component").withColumn("band", F.explode(
-        F.when(F.col("n") > FAMILY_ROWS, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))))
-    blocks = members.groupBy("component", "band").agg(F.ceil(F.count("*") / FAMILY_ROWS).alias("blocks"))
+        F.when(F.col("parts") > 1, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))))
+    blocks = members.groupBy("component", "band").agg(blocks.alias("blocks"))
     members = (members.join(blocks, ["component", "band"])
                .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
                .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
