@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,12 +26,32 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 TYPE = r"""(?:&(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?(?:[\w.?!*]|::|\[[^\]\n="]{0,80}\]|<[^>\n="]{0,80}>|[\]>]){1,80}+"""
 TYPED = rf"""[?!]?[ \t]*:[ \t]*{TYPE}(?:[ \t]*\|[ \t]*{TYPE}){{0,8}}(?=[ \t]*=[ \t]*["']|[ \t]+=[ \t]+[^\s=])"""
 
-# An assignment in source or configuration text: name, operator, then a quoted string, or a bare
-# value up to white space or a delimiter. The name may stand in quotes (JSON), in a tag (XML) or in
-# a subscript, and a type may follow it.
-ASSIGNMENT = re.compile(
-    rf"""(?P<name>[A-Za-z_][A-Za-z0-9_.-]{{0,80}})["']?(?:[ \t]*\])?(?:{TYPED})?[ \t]*(?::=|=>|=|:|>)[ \t]*"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s"'<>,;(){}\[\]]+))""")
+# What a lexer of source and configuration text needs: a name, in which -> and dots lead to members, and
+# a string with its prefix, in triple quotes or single ones. Each start is read once, whatever follows.
+NAME = r"(?<![\w$.-])(?<!->)(?:->|[\w$.-])++"
+STRING = (r"""(?:[A-Za-z]{0,2}(?:\"{3}(?P<long_double>.*?)\"{3}|"(?P<double>(?:[^"\\\n]|\\.)*+)")"""
+          r"""|[bBrRfFuU]{0,2}(?:'{3}(?P<long_single>.*?)'{3}|'(?P<single>(?:[^'\\\n]|\\.)*+)')|`(?P<template>[^`]*)`)""")
+
+# What gives a name its value: an operator (after a name that may stand in quotes, a subscript or a tag,
+# and after its type), or brackets around a string. A tag that ends after an attribute opens a text too.
+SIGN = re.compile(r"[=:>(]")
+BEFORE_SIGN = re.compile(r"(?<![\w$.-])[\w$.-]++\Z", re.ASCII)
+TARGET = re.compile(
+    rf"""(?P<name>{NAME})(?:(?P<call>\(\s*+)(?=[A-Za-z]{{0,2}}["'`])"""
+    rf"""|["']?(?:[ \t]*\])?(?:{TYPED})?[ \t]*(?::=|=>|={{1,3}}|:|>)[ \t]*+(?:\(\s*+)*+)""", re.ASCII)
+TAG_END = re.compile(r"""(?<=["'])>(?=[^\s<])""")
+CALLS = re.compile(r"(?:(?:new[ \t]+|await[ \t]+)?(?P<callee>[\w$.:>-]++)\(\s*+)++", re.ASCII)
+ARGUMENT = re.compile(rf"(?:{STRING}|[\w$.]++(?=\s*,))\s*+,?\s*+", re.ASCII | re.DOTALL)
+
+# A string, or a bare value up to white space or a delimiter, unless that is the next target of a
+# chained assignment; and an indented block of lines (YAML).
+VALUE = re.compile(
+    rf"""{STRING}|(?![\w$.]++[ \t]+=[ \t])(?P<bare>[^\s"'`<>,;(){{}}\[\]]++)""", re.ASCII | re.DOTALL)
+BLOCK = re.compile(r"[|>][+-]?[0-9]?[+-]?[ \t]*\n(?P<indent>[ \t]+)(?P<block>[^\n]+(?:\n(?P=indent)[^\n]+)*+)")
+
+# Functions that are given the name of a value, not the value.
+READER = re.compile(r"(?:^|[.>:_-])(?:get|read|load|fetch|find|lookup|has|is|env)(?![a-z])|getenv|environ")
+IDENTIFIER = re.compile(r"[\w$.-]+", re.ASCII)
 WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 # How strongly a word in a target's name says that the value is secret, and words that deny it.
@@ -56,23 +77,82 @@ def literal_score(value: str) -> float:
     return entropy * min(len(value), 32) / 40 + classes / 2 - 2 * value.count(" ")
 
 
-def assigned_literals(text: str, threshold: float) -> list[tuple[int, int]]:
-    """Spans of the literals whose targets' names and own looks together reach ``threshold``.
+def next_target(text: str, at: int) -> re.Match | None:
+    """The first target from ``at`` on (without groups for the text of a tag). Prose has few of the signs
+    that follow a name, so they are looked for first."""
+    while sign := SIGN.search(text, at):
+        before = text[at:sign.start()].rstrip(" \t]?!\"'")
+        word = at + max(map(before.rfind, " \t\n")) + 1
+        name = BEFORE_SIGN.search(text, word, at + len(before))
+        if target := name and TARGET.match(text, name.start()) or TAG_END.match(text, sign.start()):
+            return target
+        at = sign.end()
+    return None
+
+
+def named_literals(text: str) -> Iterator[tuple[str, int, int]]:
+    """Pairs of a name and the span of a literal that the text gives to it, in reading order.
 
-    A bare value that names an earlier target stands for that target's literal, so a string that
-    is only later handed to a sensitive name is found where it is written.
+    Besides plain assignments these are arguments (``setPassword("...")``, ``define("NAME", "...")``, the
+    default in ``name = getenv("NAME", "...")``) and entries that spell out name and value
+    (``<add key="..." value="..."/>``, ``{"name": "...", "value": "..."}``). A bare value that names an earlier
+    target stands for that target's literal, so a string that is only later handed to a sensitive
+    name is found where it is written.
     """
-    if "=" not in text and ":" not in text and ">" not in text:
-        return []
     constants: dict[str, tuple[int, int]] = {}
+    entry, entry_age, at = "", 0, 0
+    while target := next_target(text, at):
+        at = target.end()
+        name, called = target.group("name", "call") if target.re is TARGET else (None, None)
+        if called:
+            yield from argument_literals(text, at, name, None)
+            continue
+        if name and (call := CALLS.match(text, at)):
+            yield from argument_literals(text, call.end(), call["callee"], name)
+            continue
+        # Only a sensitive name takes a block as a whole; others are read on, as they may hold settings.
+        block = BLOCK.match(text, at) if text[at:at + 1] in ("|", ">") and name and name_score(name) > 0 else None
+        value = block or VALUE.match(text, at)
+        if not value:
+            continue
+        span = value.span(value.lastgroup)
+        if value.lastgroup in ("bare", "block"):
+            at = value.end()
+            span = constants.get(value[0], span)
+        entry_age += 1
+        role = name.strip("-.").lower() if name else "value"
+        if role in ("key", "name"):
+            entry, entry_age = text[slice(*span)], 0
+        elif role in ("value", "default") and entry and entry_age <= 2:
+            yield entry, *span
+        if name:
+            constants[name] = span
+            yield name, *span
+
+
+def argument_literals(text: str, at: int, callee: str, target: str | None) -> Iterator[tuple[str, int, int]]:
+    """Pairs among the leading arguments at ``at`` of a call whose result goes to ``target``, if to any."""
+    spans = []
+    while argument := ARGUMENT.match(text, at):
+        at = argument.end()
+        if argument.lastgroup:
+            spans.append(argument.span(argument.lastgroup))
+    for name, value in pairwise(spans):
+        if IDENTIFIER.fullmatch(text, *name):
+            yield text[slice(*name)], *value
+    values = spans[1:] if READER.search(callee) else spans
+    for value in values:
+        yield target or callee, *value
+
+
+def assigned_literals(text: str, threshold: float) -> list[tuple[int, int]]:
+    """Spans of the literals whose targets' names and own looks together reach ``threshold``. One of
+    several lines is judged by its most telling line."""
     found = set()
-    for match in ASSIGNMENT.finditer(text):
-        span = match.span(match.lastgroup)
-        span = constants.get(match["bare"], span) if match["bare"] else span
-        constants[match["name"]] = span
-        named = name_score(match["name"])
-        if named > 0 and named + literal_score(text[slice(*span)]) >= threshold:
-            found.add(span)
+    for name, start, end in named_literals(text):
+        named = name_score(name)
+        if named > 0 and named + max(literal_score(line.strip()) for line in text[start:end].split("\n")) >= threshold:
+            found.add((start, end))
     return sorted(found)
 
 
