@@ -139,17 +139,20 @@ def name_mapping(fields: DataFrame) -> DataFrame:
              "files", "occurrences")
 
 
-# Numbers that to_json writes as strings. While a document is rewritten they are strings behind a
-# private-use character, which is taken off again together with the quotes.
+# Numbers that a VARIANT cannot give back as they are: to_json writes those that are not finite as strings,
+# and integers of more than 38 digits lose precision. While a document is rewritten they are strings
+# behind a private-use character, which is taken off again together with the quotes.
 _MARK = "\uE000"
-_NOT_FINITE = "-?Infinity|NaN"
-_BEFORE_NOT_FINITE = rf'\G((?:[^"NI-]++|-(?!I)|{JSON_STRING})*+)({_NOT_FINITE})'
+_LONG_INTEGER = "[0-9]{39,}+(?![.eE])"
+_SPECIAL = f"-?Infinity|NaN|-?{_LONG_INTEGER}"
+_BEFORE_SPECIAL = (rf'\G((?:[^"NI0-9-]++|-(?!I|{_LONG_INTEGER})|[0-9]++[.eE][0-9.eE+-]*+|[0-9]{{1,38}}+(?![0-9.eE])'
+                   rf'|{JSON_STRING})*+)({_SPECIAL})')
 
 
 def _markable(doc: Column, body: Column) -> Column:
-    """``doc`` with marked strings for its non-finite numbers; only such documents are parsed again."""
-    marked = F.regexp_replace(body, F.lit(_BEFORE_NOT_FINITE), F.lit(f'$1"{_MARK}$2"'))
-    return F.when(body.rlike(_NOT_FINITE) & (marked != body), parse_body(marked)).otherwise(doc)
+    """``doc`` with marked strings for its special numbers; only such documents are parsed again."""
+    marked = F.regexp_replace(body, F.lit(_BEFORE_SPECIAL), F.lit(f'$1"{_MARK}$2"'))
+    return F.when(body.rlike(_SPECIAL) & (marked != body), parse_body(marked)).otherwise(doc)
 
 
 def with_written_json(docs: DataFrame, run_ts: str) -> DataFrame:
@@ -158,7 +161,7 @@ def with_written_json(docs: DataFrame, run_ts: str) -> DataFrame:
     'ok': fields renamed (with original_field_name), processing_date,
     normalization_applied and normalization_summary stamped, other keys kept;
     'no_fields': stamped only; 'error': the file's text as it is; null for files that did not load.
-    Values are kept, NaN and infinite numbers included; keys are written in sorted order (VARIANT
+    Values are kept, NaN, infinite numbers and integers of any length included; keys are written in sorted order (VARIANT
     objects are key-sorted).
     """
     stamp = F.date_format(F.to_timestamp(F.lit(run_ts)), PROCESSING_DATE_FORMAT)
@@ -193,7 +196,7 @@ def with_written_json(docs: DataFrame, run_ts: str) -> DataFrame:
     d = d.withColumn("_summary", summary)
     body = (F.when(F.col("status") == "ok", ok_json)
             .when(F.col("status") == "no_fields", no_fields_json))
-    body = F.regexp_replace(body, f'"{_MARK}({_NOT_FINITE})"', "$1")
+    body = F.regexp_replace(body, f'"{_MARK}({_SPECIAL})"', "$1")
     return d.select(*(c for c in docs.columns if c not in ("kept", "_elems")),
                     F.when(F.col("status") == "error", F.col("body")).otherwise(body).alias("json"))
 

@@ -48,8 +48,8 @@ def test_pages_parsed_once(spark, capsys, monkeypatch):
     snapshots = read_table(spark, folder, "snapshots")
     df = X.extract_catalog_from_pages(read_table(spark, folder, "endpoints"), snapshots)
     df.write.format("noop").mode("overwrite").save()
-    # Every delivered page is parsed exactly once, though the plan reads the pages twice.
-    assert parsed.value == snapshots.count()
+    # Every page is parsed exactly once, though the plan reads the pages twice and some are delivered repeatedly.
+    assert parsed.value == snapshots.select("snapshot_id").distinct().count() < snapshots.count()
     plan = _plan(df, capsys)
     scan = plan[plan.index("snapshots.parquet"):]
     read_schema = re.search(r"ReadSchema: (struct<[^\n]*>)", scan).group(1)

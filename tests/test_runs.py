@@ -118,14 +118,17 @@ def test_written_documents_keep_their_values(spark, tmp_path):
         ' "fields": [{"name": "unitPrice", "low": -Infinity, "high": -7, "note": null, "text": "\\"Infinity"}]}',
         '{"a": NaN,   "z": 1, "fields": [{"name": null}]}',
         '{"score": NaN, "c": "é"}',
+        f'{{"id": {"7" * 45}, "e": [-{"8" * 39}, {"9" * 38}, 0.{"3" * 45}, {"4" * 40}.5, 1e-7], "t": "{"5" * 50}",'
+        f' "fields": [{{"name": "unitPrice", "max": {"6" * 60}}}]}}',
         '[NaN, 1]',
     ]
     files = spark.createDataFrame([(i, 1, f"out/{i}.json", b) for i, b in enumerate(bodies)],
                                   "file_id long, api_id long, file_path string, body string")
     docs = runs.run_normalization(files, str(tmp_path), DEFAULT_RUN_TS)["documents"]
     written = {r.file_id: r.body for r in docs.collect()}
-    assert (written[1], written[3]) == (bodies[1], bodies[3])
-    for i, path in ((0, f"{tmp_path}/files/out/0.json"), (2, f"{tmp_path}/files/out/2.json")):
+    assert (written[1], written[4]) == (bodies[1], bodies[4])
+    for i in (0, 2, 3):
+        path = f"{tmp_path}/files/out/{i}.json"
         with open(path, encoding="utf-8") as file:
             assert file.read() == written[i]
         old, new = (json.loads(t, parse_constant=lambda name: ("number", name)) for t in (bodies[i], written[i]))
