@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldweave.operators.captures import collect_captures, first_good_attempts, with_scope
@@ -227,19 +227,23 @@ def assemble_catalog_docs(endpoints: DataFrame, schema_rows: DataFrame, run_ts:
         doc_fields.alias("fields"))
 
 
+def document_path() -> Column:
+    """``<api_id>/<table_name>.json``. A slash in the name is written as %2F, and so are a percent
+    sign and a leading dot or underscore, which would hide the file from Spark."""
+    name = F.replace(F.replace("table_name", F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+    name = F.regexp_replace(F.regexp_replace(name, r"^\.", "%2E"), "^_", "%5F")
+    return F.concat(F.col("api_id").cast("string"), F.lit("/"), name, F.lit(".json"))
+
+
 def catalog_files(docs: DataFrame) -> DataFrame:
     """Catalog documents (see assemble_catalog_docs) as files of an export folder: file_id (a hash
     of api_id and table_name), api_id, table_name, total_fields, file_path and body.
 
-    The file is ``<api_id>/<table_name>.json``. A slash in the name is written as %2F, and so are
-    a percent sign and a leading dot or underscore, which would hide the file from Spark.
+    The files are named by document_path.
     """
-    name = F.replace(F.replace("table_name", F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
-    name = F.regexp_replace(F.regexp_replace(name, r"^\.", "%2E"), "^_", "%5F")
     body = F.to_json(F.struct("table_name", "extraction_date", "total_fields", "fields"))
     return docs.select(F.xxhash64("api_id", "table_name").alias("file_id"), "api_id", "table_name", "total_fields",
-                       F.concat(F.col("api_id").cast("string"), F.lit("/"), name, F.lit(".json")).alias("file_path"),
-                       body.alias("body"))
+                       document_path().alias("file_path"), body.alias("body"))
 
 
 def field_list_changes(endpoints: DataFrame, captures: DataFrame) -> DataFrame:

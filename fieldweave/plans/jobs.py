@@ -15,7 +15,7 @@ from fieldweave.operators.hierarchy import duplicate_rows, explode_fields, fold,
 from fieldweave.plans import extraction as X
 from fieldweave.sources import catalog_files as cf
 from fieldweave.sources import html_pages as hp
-from fieldweave.plans import described, dictionary, exports, refinement, refresh, runs, worklists
+from fieldweave.plans import described, dictionary, exports, load_schemas, refinement, refresh, reuse, runs, worklists
 from fieldweave.session import work_dir
 from fieldweave.sources.releases import releases
 from fieldweave.sources.tables import read_table
@@ -478,6 +478,21 @@ def publish_data_dictionary(spark: SparkSession, folder: str, out_dir: str | Non
     return dictionary.publish_data_dictionary(build_described_catalog(spark, folder, f"{out}/catalog"), out)
 
 
+def table_load_schemas(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build the described catalog and write a nested schema for each table's JSON records (see
+    load_schemas.write_load_schemas)."""
+    out = out_dir or work_dir(spark, "load-schemas")
+    fields = build_described_catalog(spark, folder, f"{out}/catalog")
+    return load_schemas.write_load_schemas(spark.read.parquet(f"{out}/catalog/extracted/fields"), fields, out)
+
+
+def reuse_paid_descriptions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Answers of earlier generator calls for fields whose equal request is still open."""
+    files, responses, apis = _enhancement_inputs(spark, folder)
+    return reuse.reuse_paid_descriptions(_t(spark, folder, "endpoints"), _found_fields(spark, folder), _t(spark, folder, "field_responses"),
+                                         files, responses, apis, out_dir or work_dir(spark, "reused-descriptions"))
+
+
 def refine_single_file(spark: SparkSession, folder: str, name: str | None = None, out_dir: str | None = None,
                        run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Normalise and describe the catalog files called ``name`` and save their documents (see
