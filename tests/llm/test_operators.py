@@ -268,6 +268,16 @@ def test_phone_numbers_that_the_fixed_patterns_miss(spark):
     assert [rows[i] for i in (1000, 1001, 1002)] == [[("phone", "1 555 010 1234", False)], [("phone", "555 010 1234", False)], []]
 
 
+def test_personal_data_is_learnt_from_all_documents(spark):
+    # Made-up numbers, in few of very many texts.
+    rng = random.Random(10)
+    texts = {i: f"call +1 555 {rng.randint(100, 999)} {rng.randint(1000, 9999)} now, order 2024{rng.randint(10**7, 10**8 - 1)}" for i in range(12)}
+    texts[12] = "call 555 010 1234 now"
+    docs = table(spark, texts).select("doc_id", "text").union(spark.range(100, 200_100).selectExpr("id", "'nothing'"))
+    added = personal_data.find_personal_data(docs).where("exists(spans, s -> not s.fixed)").collect()
+    assert 12 in {r.doc_id for r in added}
+
+
 def test_languages_on_texts_not_declared(spark):
     rng = random.Random(3)
     letters = {"aa": "abcdefgh", "br": "stuvwxyz"}
