@@ -17,6 +17,9 @@ from fieldweave.plans.runs import save_table, write_document_files
 
 SCALARS = {"string": StringType(), "integer": LongType(), "number": DoubleType(), "boolean": BooleanType()}
 
+# Tables whose fields are Python objects at the same time.
+TABLES_PER_PIECE = 64
+
 FIELDS = pa.list_(pa.struct([("pos", pa.int32()), ("parent_pos", pa.int32()), ("json_path", pa.list_(pa.string())),
                              ("data_type", pa.string()), ("comment", pa.string())]))
 SCHEMAS = ("api_id long, table_name string, body string, "
@@ -72,7 +75,8 @@ def struct(members: list[tuple[str, DataType, str]]) -> StructType:
 
 
 def _nest_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    pieces = (batch.slice(start, TABLES_PER_PIECE) for batch in batches for start in range(0, batch.num_rows, TABLES_PER_PIECE))
+    for batch in pieces:
         nested = [nest(fields) for fields in batch["fields"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch["api_id"], batch["table_name"], pa.array([schema.json() for schema, _ in nested], pa.string()),

@@ -60,3 +60,15 @@ def test_every_field_of_the_catalog_has_its_place(spark, written):
     assert len(files) == len({(r.api_id, r.table_name) for r in rows})
     for file in files:
         assert spark.createDataFrame([], load_schemas.StructType.fromJson(json.load(open(file, encoding="utf-8")))).columns
+
+
+def test_schemas_are_nested_for_a_few_tables_at_a_time():
+    import pyarrow as pa
+
+    from fieldweave.plans import load_schemas
+
+    field = {"pos": 0, "name": "id", "original_name": "id", "field_type": "integer", "comment": "c"}
+    batch = pa.RecordBatch.from_pydict({"api_id": list(range(500)), "table_name": ["t"] * 500, "fields": [[field]] * 500})
+    pieces = list(load_schemas._nest_tables([batch]))
+    assert max(p.num_rows for p in pieces) <= load_schemas.TABLES_PER_PIECE
+    assert [i for p in pieces for i in p["api_id"].to_pylist()] == list(range(500))
