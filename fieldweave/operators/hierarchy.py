@@ -20,7 +20,9 @@ a parent was no object or was a duplicate.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,10 @@ MAX_PARENT_LEVEL = 10
 
 _OUT_TYPE = ArrayType(StructType([StructField("p", StringType()),
                                    StructField("dup", BooleanType())]))
+_OUT_ARROW = pa.list_(pa.struct([("p", pa.string()), ("dup", pa.bool_())]))
+
+# Captures whose rows are Python objects at the same time.
+CAPTURES_PER_PIECE = 64
 
 
 def fold_rows(scoped) -> list[dict]:
@@ -57,22 +63,27 @@ def fold_rows(scoped) -> list[dict]:
     return out
 
 
+def fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Captures with a column ``_out``: what ``fold_rows`` gives for their ``scoped`` rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, CAPTURES_PER_PIECE):
+            piece = batch.slice(start, CAPTURES_PER_PIECE)
+            out = pa.array([fold_rows(rows) for rows in piece["scoped"].to_pylist()], _OUT_ARROW)
+            yield pa.RecordBatch.from_arrays([*piece.columns, out], [*piece.schema.names, "_out"])
+
+
 def fold(scoped_captures: DataFrame) -> DataFrame:
     """Add ``folded``: per scoped row (same order) struct(row fields..., p, dup).
 
     Input needs ``scoped`` (see captures.with_scope) and ``content_mode``. Each capture is one row
-    and is walked once.
+    and is walked once. Only the rows of a few captures at a time become Python objects, so a task's
+    memory does not grow with the number of captures it is given.
     """
     # Send this module with the tasks, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     schema = StructType(scoped_captures.schema.fields + [StructField("_out", _OUT_TYPE)])
 
-    def run(batches):
-        for pdf in batches:
-            pdf["_out"] = [fold_rows(rows) for rows in pdf["scoped"]]
-            yield pdf
-
-    c = scoped_captures.mapInPandas(run, schema)
+    c = scoped_captures.mapInArrow(fold_batches, schema)
     c = c.withColumn("folded", F.expr(
         "transform(arrays_zip(scoped, _out), z -> named_struct('ord', z.scoped.ord,"
         " 'level', z.scoped.level, 'name', z.scoped.name, 'field_type', z.scoped.field_type,"

@@ -258,3 +258,16 @@ def test_capture_consistency(spark, scale):
             want.append((e, c_att, a, len(c_names), len(names), common, c_names == names))
     got = sorted(map(tuple, jobs.page_capture_consistency(spark, folder).collect()), key=repr)
     assert got and got == sorted(want, key=repr)
+
+
+def test_the_fold_works_on_a_few_captures_at_a_time():
+    import pyarrow as pa
+
+    from fieldweave.operators import hierarchy
+
+    row = {"level": 0, "name": "id", "field_type": "string", "is_content": False}
+    batch = pa.RecordBatch.from_pydict({"endpoint_id": list(range(1000)), "scoped": [[row, row]] * 1000})
+    pieces = list(hierarchy.fold_batches([batch]))
+    assert max(p.num_rows for p in pieces) <= hierarchy.CAPTURES_PER_PIECE
+    assert [i for p in pieces for i in p["endpoint_id"].to_pylist()] == list(range(1000))
+    assert all(out == [{"p": "id", "dup": False}, {"p": "id", "dup": True}] for p in pieces for out in p["_out"].to_pylist())
