reuse_paid_descriptions: shuffle folded fields and parsed pages once

Symptom: reuse_paid_descriptions wrote 947 MB and read 1265 MB of shuffle data for 0.07 GB of input.
Evidence: The event log showed the parsed pages dealt by endpoint four times, as the found fields were used twice and the choice of a page joined its rows back; folded fields were shuffled twice more, and every request text travelled through the join with the calls.
Fix: The choice of a page takes its rows along, the found fields are stored once and dealt by endpoint once, and request texts are made after the join. No new broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2285 -> 1999 s, shuffle 9.74 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.65 GB, longest task 37 -> 53 s, peak JVM execution memory of a task 371 -> 343 MB; at 6 GB of input CPU 13075 -> 9666 s, shuffle 54.28 -> 32.83 GB, spill 0.00 -> 0.00 GB, read 15.26 -> 16.73 GB, longest task 130 -> 125 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2795 -> 1684 s, shuffle 9.02 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.61 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 371 -> 344 MB.

@@ -37,16 +37,21 @@ def choose_captures(captures: DataFrame, endpoints: DataFrame, max_attempts: int
     """Join captures (endpoint_id, attempt, [extra_key], rows) to the valid requests, keep
     each endpoint's first good attempt (at most ``max_attempts``) and fold it.
 
-    The choice is made on one small row per capture (its ``yields`` flag) and joined back
-    on the capture's whole key together with the request columns, so the captures - the
-    large side - are not shuffled again: they keep the partitioning they were built with.
+    Captures of schema rows are partitioned by (endpoint_id, attempt). There the choice is made
+    on one small row per capture (its ``yields`` flag) and joined back on that key, so the
+    captures - the large side - are not shuffled again. Captures with an ``extra_key`` are those
+    of pages (see page_captures) and lie together by endpoint_id already, so the choice takes the
+    whole capture along: no shuffle, and the pages are not read a second time to join it back.
     """
     valid = valid_requests(endpoints).select("endpoint_id", "api_id", "table_name")
     if endpoint_filter is not None:
         valid = valid.join(endpoint_filter.select("endpoint_id"), "endpoint_id", "left_semi")
     scoped = with_scope(captures.where(F.col("attempt") <= max_attempts))
-    chosen = first_good_attempts(scoped, max_attempts, extra_key).join(valid, "endpoint_id")
-    return with_fields(scoped.join(chosen, ["endpoint_id", "attempt", *extra_key]))
+    if extra_key:
+        whole = first_good_attempts(scoped, max_attempts, (*extra_key, "content_mode", "scoped"))
+        return with_fields(whole.join(valid, "endpoint_id"))
+    chosen = first_good_attempts(scoped, max_attempts).join(valid, "endpoint_id")
+    return with_fields(scoped.join(chosen, ["endpoint_id", "attempt"]))
 
 
 def chosen_captures(endpoints: DataFrame, rows: DataFrame, max_attempts: int = 3,

@@ -19,8 +19,9 @@ REUSED_ATTEMPT = 0
 
 def requested_fields(endpoints: DataFrame, found: DataFrame, apis: DataFrame) -> DataFrame:
     """The fields of every request for a table (``found``: see described.found_fields), with ``current``
-    for those of the table's latest request that has any."""
-    fields = found.groupBy("endpoint_id", *TABLE_KEY).agg(F.max_by("fields", "from_pages").alias("fields"))
+    for those of the table's latest request that has any. ``found`` should be a stored table, as it is read twice."""
+    # Dealt by endpoint_id alone, the fields need no further shuffle for the join with the latest requests.
+    fields = found.repartition("endpoint_id").groupBy("endpoint_id", *TABLE_KEY).agg(F.max_by("fields", "from_pages").alias("fields"))
     asked = valid_requests(endpoints).select("endpoint_id", "requested_at")
     latest = (found.select("endpoint_id", *TABLE_KEY).join(asked, "endpoint_id").groupBy(*TABLE_KEY)
               .agg(F.max(F.struct("requested_at", "endpoint_id")).alias("_latest")).select(F.col("_latest.endpoint_id"), F.lit(True).alias("_current")))
@@ -42,7 +43,8 @@ def answered_requests(fields: DataFrame, calls: DataFrame, max_attempts: int = e
     ``response``, ``received_at`` and checked ``text`` (null if the response is unusable)."""
     good = calls.where(F.col("error").isNull() & (F.col("attempt") <= max_attempts)).groupBy(*OWNER).agg(
         F.min_by(F.struct("response", "received_at"), "attempt").alias("_call"), F.lit(True).alias("_done"))
-    fields = enhance.with_prompt(fields.withColumn("label", F.coalesce("label", F.lit("")))).join(good, [*OWNER], "left")
+    # The long request texts are made after the join, so that they are not shuffled.
+    fields = enhance.with_prompt(fields.withColumn("label", F.coalesce("label", F.lit(""))).join(good, [*OWNER], "left"))
     # Checked as the answer for a field without a text of its own; whether it copies one is known only later.
     checked = enhance.guarded(fields.select(*OWNER, "current", "prompt", F.col("original_description").alias("original"), "name", "field_type",
                                             "label", "table_name", "_call.*", F.coalesce("_done", F.lit(False)).alias("done"),
@@ -78,6 +80,7 @@ def reuse_paid_descriptions(endpoints: DataFrame, found: DataFrame, field_respon
     """
     calls = [source.select(F.lit(origin).alias("origin"), F.col(key).alias("owner_id"), "field_pos", "attempt", "response", "error", "received_at")
              for origin, key, source in (("table", "endpoint_id", field_responses), ("file", "file_id", responses))]
+    found = save_table(found, out, "found")
     fields = requested_fields(endpoints, found, apis).unionByName(exported_fields(files, apis))
     requests = save_table(answered_requests(fields, calls[0].union(calls[1])), out, "requests")
     # Stored before the join, so that Spark can split the fields of a frequent request text over several tasks.

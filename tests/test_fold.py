@@ -10,6 +10,7 @@ import pytest
 from brute_force import fold_capture
 from fieldweave.operators.captures import collect_captures, with_scope
 from fieldweave.operators.hierarchy import explode_fields, with_fields
+from fieldweave.plans import extraction as X
 from fieldweave.plans import jobs
 from oracle_compare import data_dir
 
@@ -271,3 +272,17 @@ def test_the_fold_works_on_a_few_captures_at_a_time():
     assert max(p.num_rows for p in pieces) <= hierarchy.CAPTURES_PER_PIECE
     assert [i for p in pieces for i in p["endpoint_id"].to_pylist()] == list(range(1000))
     assert all(out == [{"p": "id", "dup": False}, {"p": "id", "dup": True}] for p in pieces for out in p["_out"].to_pylist())
+
+
+def test_page_captures_are_chosen_like_those_of_rows(spark):
+    # Made-up captures: only pagination rows first, a fourth attempt, no rows, null keys, a request given twice, one without URL.
+    good, empty = [(0, 0, "id", "integer", "d"), (1, 0, "box", "object", None), (2, 1, "n", None, "")], [(0, 0, "page", "object", "d")]
+    captures = spark.createDataFrame(
+        [(1, 1, 10, empty), (1, 2, 12, good), (1, 3, 11, good[:1]), (2, 4, 20, good), (3, 1, 30, []), (4, 1, 40, good), (5, 1, 50, good),
+         (None, 1, 60, good), (6, None, 70, good), (6, 2, 71, good), (7, 1, 80, good)],
+        "endpoint_id long, attempt int, snapshot_id long, rows array<struct<ord: int, level: int, name: string, field_type: string, description: string>>")
+    requests = [(i, 1, f"t{i}", None if i == 5 else "u", None) for i in (1, 2, 3, 4, 4, 5, 6)]
+    endpoints = spark.createDataFrame(requests, "endpoint_id long, api_id long, table_name string, url string, requested_at timestamp")
+    columns = ["endpoint_id", "attempt", "snapshot_id", "api_id", "table_name", "content_mode", "fields"]
+    pages, rows = (sorted(map(tuple, X.choose_captures(captures, endpoints, extra_key=key).select(*columns).collect())) for key in (("snapshot_id",), ()))
+    assert pages == rows and [r[:3] for r in pages] == [(1, 2, 12), (4, 1, 40), (4, 1, 40), (6, 2, 71)]

@@ -6,7 +6,7 @@ import re
 
 from fieldweave.operators import enhance
 from fieldweave.plans import extraction as X
-from fieldweave.plans import jobs
+from fieldweave.plans import jobs, reuse
 from fieldweave.sources.tables import read_table
 from oracle_compare import data_dir
 
@@ -48,12 +48,25 @@ def test_pages_parsed_once(spark, capsys, monkeypatch):
     snapshots = read_table(spark, folder, "snapshots")
     df = X.extract_catalog_from_pages(read_table(spark, folder, "endpoints"), snapshots)
     df.write.format("noop").mode("overwrite").save()
-    # Every page is parsed exactly once, though the plan reads the pages twice and some are delivered repeatedly.
+    # Every page is parsed exactly once, though some are delivered repeatedly.
     assert parsed.value == snapshots.select("snapshot_id").distinct().count() < snapshots.count()
     plan = _plan(df, capsys)
     scan = plan[plan.index("snapshots.parquet"):]
     read_schema = re.search(r"ReadSchema: (struct<[^\n]*>)", scan).group(1)
     assert "ingested_at" not in read_schema and "url" not in read_schema
+    # The choice of a page takes its rows along: the pages are not read again to join them back.
+    assert len(re.findall(r"Location: InMemoryFileIndex \[[^\n]*snapshots", plan)) == 1
+
+
+def test_request_texts_are_not_shuffled_with_the_calls(spark, capsys):
+    # A made-up field and a made-up call.
+    fields = spark.createDataFrame([("file", 1, 0, True, "L", "t", "n", "string", "")], "origin string, owner_id long, field_pos int, current boolean,"
+                                   " label string, table_name string, name string, field_type string, original_description string")
+    calls = spark.createDataFrame([("file", 1, 0, 1, "This field", None, None)], "origin string, owner_id long, field_pos int, attempt int,"
+                                  " response string, error string, received_at timestamp")
+    with_calls = reuse.answered_requests(fields.hint("merge"), calls)
+    shuffled = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\n]*)\]", _plan(with_calls, capsys))
+    assert shuffled and not any("prompt" in columns for columns in shuffled)
 
 
 def test_responses_reduced_before_join(spark, capsys):
