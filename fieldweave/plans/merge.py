@@ -69,15 +69,20 @@ def write_keyed_batch(df: DataFrame, path: str, batch_id: str | int, key: str,
      .partitionBy(BUCKET_COLUMN, BATCH_COLUMN).parquet(path))
 
 
-def read_keyed_rows(spark: SparkSession, path: str, keys: DataFrame, key: str,
-                    schema: str, buckets: int = LOG_BUCKETS) -> DataFrame:
+def wanted_buckets(keys: DataFrame, key: str, buckets: int = LOG_BUCKETS) -> list[int]:
+    """Buckets of the wanted keys: at most ``buckets`` small integers reach the driver."""
+    return sorted(r[0] for r in keys.select(bucket_of(key, buckets).alias("b")).distinct().collect())
+
+
+def read_keyed_rows(spark: SparkSession, path: str, keys: DataFrame, key: str, schema: str,
+                    buckets: int = LOG_BUCKETS, wanted: list[int] | None = None) -> DataFrame:
     """Rows of a keyed log whose ``key`` is in ``keys``, over every batch.
 
-    The buckets of the wanted keys are computed first (at most ``buckets`` small integers
-    reach the driver); only those buckets' folders are listed and read, so the cost of a
-    micro-batch follows the keys it touches, not the size of the whole log.
+    The buckets of the wanted keys are computed first; only those buckets' folders are listed
+    and read, so the cost of a micro-batch follows the keys it touches, not the size of the
+    whole log. A caller that reads several logs by the same keys gives their ``wanted_buckets``.
     """
-    wanted = sorted(r[0] for r in keys.select(bucket_of(key, buckets).alias("b")).distinct().collect())
+    wanted = wanted_buckets(keys, key, buckets) if wanted is None else wanted
     folders = [f"{path.rstrip('/')}/{BUCKET_COLUMN}={b}" for b in wanted]
     folders = [f for f in folders if path_exists(spark, f)]
     if not folders:

@@ -18,7 +18,7 @@ from fieldweave.operators.hierarchy import with_fields
 from fieldweave.operators.requests import REQUEST_COLUMNS, TABLE_KEY, valid_requests
 from fieldweave.plans import described
 from fieldweave.plans import extraction as X
-from fieldweave.plans.merge import read_batches, read_keyed_rows, write_batch, write_keyed_batch
+from fieldweave.plans.merge import read_batches, read_keyed_rows, wanted_buckets, write_batch, write_keyed_batch
 from fieldweave.plans.runs import save_table, write_document_files
 from fieldweave.sources.releases import complete_release, next_release, releases
 
@@ -49,7 +49,8 @@ def _touched_tables(spark: SparkSession, path: str, requests: DataFrame, done: l
     """Tables with a request that something was logged for since the last complete release, and those of
     APIs whose label changed."""
     new = None
-    for name in LOGS:
+    # Before the first release every request is new itself, so the ids of what was logged for them add nothing.
+    for name in LOGS if done else ("requests",):
         ids = (read_batches(spark, f"{path}/{name}", "endpoint_id bigint, bucket int").where(~F.col("batch").isin(done))
                .select("endpoint_id").distinct())
         new = ids if new is None else new.union(ids)
@@ -63,8 +64,10 @@ def _touched_tables(spark: SparkSession, path: str, requests: DataFrame, done: l
 
 def _described_now(spark: SparkSession, path: str, requests: DataFrame, apis: DataFrame, max_attempts: int, buckets: int) -> DataFrame:
     """The described fields of the tables of ``requests``, from the logs."""
+    wanted = wanted_buckets(requests, "endpoint_id", buckets)
+
     def logged(name: str) -> DataFrame:
-        return read_keyed_rows(spark, f"{path}/{name}", requests, "endpoint_id", LOGS[name], buckets)
+        return read_keyed_rows(spark, f"{path}/{name}", requests, "endpoint_id", LOGS[name], buckets, wanted)
 
     by_attempt = logged("pages").groupBy("endpoint_id", "attempt").agg(F.min_by("fields", "snapshot_id").alias("fields"))
     pages = by_attempt.where("size(fields) > 0").groupBy("endpoint_id").agg(F.min_by("fields", "attempt").alias("fields"))
@@ -75,12 +78,21 @@ def _described_now(spark: SparkSession, path: str, requests: DataFrame, apis: Da
     return described.described_fields(described.table_fields(requests, found), responses, apis)
 
 
-def _current(spark: SparkSession, path: str, done: list[str]) -> DataFrame:
-    newest = (read_batches(spark, f"{path}/tables", TABLES).where(F.col("batch").isin(done))
-              .groupBy(*TABLE_KEY).agg(F.max_by(F.struct("fields", "batch"), "batch").alias("t")))
+def _stored(spark: SparkSession, path: str, done: list[str]) -> DataFrame:
+    return read_batches(spark, f"{path}/tables", TABLES).where(F.col("batch").isin(done))
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    newest = stored.groupBy(*TABLE_KEY).agg(F.max_by(F.struct("fields", "batch"), "batch").alias("t"))
     return newest.select(*TABLE_KEY, "t.*").where("size(fields) > 0")
 
 
+def _current_sizes(stored: DataFrame) -> DataFrame:
+    """The number of fields (``_was``) of each current table; the fields themselves are neither read nor shuffled."""
+    newest = stored.groupBy(*TABLE_KEY).agg(F.max_by(F.size("fields.pos"), "batch").alias("_was"))
+    return newest.where("_was > 0")
+
+
 def refresh_catalog(endpoints: DataFrame, snapshots: DataFrame, schema_rows: DataFrame, field_responses: DataFrame, apis: DataFrame,
                     path: str, run_ts: str, max_attempts: int = 3, buckets: int = BUCKETS) -> DataFrame:
     """Take newly arrived rows into the catalog at ``path``; the first refresh makes it.
@@ -109,7 +121,8 @@ def refresh_catalog(endpoints: DataFrame, snapshots: DataFrame, schema_rows: Dat
     touched = requests.select(*TABLE_KEY).distinct()
     now = _described_now(spark, path, requests, apis, max_attempts, buckets)
     now = now.groupBy(*TABLE_KEY).agg(F.sort_array(F.collect_list(F.struct("pos", *(c for c in described.COLUMNS if c not in ("pos", *TABLE_KEY))))).alias("fields"))
-    before = _current(spark, path, done)
+    stored = _stored(spark, path, done)
+    before = _current(stored.join(touched, [*TABLE_KEY], "left_semi"))
     nothing = F.expr("slice(fields, 1, 0)")
     both = touched.join(now, [*TABLE_KEY], "left").join(before.select(*TABLE_KEY, F.col("fields").alias("_was")), [*TABLE_KEY], "left").where(
         "fields IS NOT NULL OR _was IS NOT NULL").withColumn("fields", F.coalesce("fields", F.expr("slice(_was, 1, 0)"))).withColumn(
@@ -123,7 +136,7 @@ def refresh_catalog(endpoints: DataFrame, snapshots: DataFrame, schema_rows: Dat
     write_document_files(read_batches(spark, f"{path}/documents", DOCUMENTS).where(F.col("batch") == release), f"{path}/files/{release}")
     complete_release(spark, path, release)
 
-    report = before.select(*TABLE_KEY, F.size("fields").alias("_was")).join(
+    report = _current_sizes(stored).join(
         changed.select(*TABLE_KEY, F.size("fields").alias("_now"), "changed_fields"), [*TABLE_KEY], "full")
     action = (F.when(F.col("_now").isNull(), "kept").when(F.col("_was").isNull(), "added")
               .when(F.col("_now") == 0, "removed").otherwise("rewritten"))
@@ -133,7 +146,7 @@ def refresh_catalog(endpoints: DataFrame, snapshots: DataFrame, schema_rows: Dat
 
 def current_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The described fields of the last complete release (columns of build_described_catalog)."""
-    return _current(spark, path, releases(spark, path)).select(*TABLE_KEY, F.inline("fields")).select(*described.COLUMNS)
+    return _current(_stored(spark, path, releases(spark, path))).select(*TABLE_KEY, F.inline("fields")).select(*described.COLUMNS)
 
 
 def current_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -142,5 +155,5 @@ def current_documents(spark: SparkSession, path: str) -> DataFrame:
     Files of replaced documents stay where they are, for readers that still use the former release.
     """
     written = read_batches(spark, f"{path}/documents", DOCUMENTS)
-    return _current(spark, path, releases(spark, path)).select(*TABLE_KEY, "batch").join(written, [*TABLE_KEY, "batch"]).select(
+    return _current(_stored(spark, path, releases(spark, path))).select(*TABLE_KEY, "batch").join(written, [*TABLE_KEY, "batch"]).select(
         *TABLE_KEY, F.concat_ws("/", F.lit(f"{path.rstrip('/')}/files"), "batch", "file_path").alias("file"), "body")

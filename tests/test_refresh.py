@@ -99,3 +99,31 @@ def test_nothing_at_all(spark, folder, tmp_path):
     inputs = given(spark, folder)
     assert refresh.refresh_catalog(*(t.limit(0) for t in inputs), str(tmp_path / "c"), DEFAULT_RUN_TS, buckets=1).collect() == []
     assert refresh.current_catalog(spark, str(tmp_path / "c")).collect() == []
+
+
+def test_logs_read_for_the_touched_tables(spark, tmp_path, monkeypatch):
+    requests, read = spark.createDataFrame([(1, 1, "t")], "endpoint_id long, api_id long, table_name string"), []
+
+    def noted(session, path, schema, read_batches=refresh.read_batches):
+        read.append(path.rsplit("/", 1)[-1])
+        return requests.withColumn("batch", F.lit("2")) if read[-1] == "requests" else read_batches(session, path, schema)
+
+    monkeypatch.setattr(refresh, "read_batches", noted)
+    for done, logs in (([], {"requests", "labels"}), (["1"], {*refresh.LOGS, "labels"})):
+        read.clear()
+        assert [tuple(r) for r in refresh._touched_tables(spark, str(tmp_path), requests, done).collect()] == [(1, "t")]
+        assert set(read) == logs
+
+
+def test_fields_of_current_tables_are_counted_by_position_alone(spark, tmp_path, capsys):
+    path, schema = str(tmp_path), refresh.TABLES
+    field = (0, 1, "n", "n", "string", "", 0, "This field", "response", True)
+    # Made-up releases: 'grown' changes, 'gone' loses all fields, 'kept' stays and 'later' is not complete.
+    for release, tables in (("1", {"grown": 1, "gone": 2, "kept": 3}), ("2", {"grown": 4, "gone": 0}), ("3", {"later": 1})):
+        rows = [(1, name, [(i, *field[1:]) for i in range(n)], n) for name, n in tables.items()]
+        refresh.write_batch(spark.createDataFrame(rows, schema), f"{path}/tables", release)
+    stored = refresh._stored(spark, path, ["1", "2"])
+    sizes = refresh._current_sizes(stored)
+    assert {r.table_name: r._was for r in sizes.collect()} == {r.table_name: len(r.fields) for r in refresh._current(stored).collect()} == {"grown": 4, "kept": 3}
+    sizes.explain("formatted")
+    assert "fields:array<struct<pos:int>>>" in capsys.readouterr().out
