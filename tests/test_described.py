@@ -5,11 +5,11 @@ from __future__ import annotations
 import csv
 import glob
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from fieldweave.plans import dictionary, jobs, worklists
+from fieldweave.plans import described, dictionary, jobs, worklists
 from fieldweave.sources.tables import read_table
 from oracle_compare import data_dir
 
@@ -56,10 +56,26 @@ def test_documents_reports_and_resuming(spark, folder, catalog):
     report = spark.read.parquet(f"{out}/extracted/report").collect()
     assert {(r.api_id, r.table_name) for r in report if r.status == "ok"} == tables
     assert len(report) == len({(r.api_id, r.table_name) for r in valid_endpoints(spark, folder).values()})
+    assert {(r.api_id, r.table_name): r.total_fields for r in report} == {
+        **{(r.api_id, r.table_name): 0 for r in valid_endpoints(spark, folder).values()}, **Counter((r.api_id, r.table_name) for r in rows)}
     again = jobs.build_described_catalog(spark, folder, out, resume=True).collect()
     assert sorted(again, key=repr) == sorted(rows, key=repr)
 
 
+def test_report_counts_fields_from_the_documents(spark, folder, tmp_path, monkeypatch):
+    read, save = {}, described.save_table
+
+    def noted(df, out, name):
+        read[out.rsplit("/", 1)[-1], name] = df.inputFiles()
+        return save(df, out, name)
+
+    monkeypatch.setattr(described, "save_table", noted)
+    jobs.build_described_catalog(spark, folder, str(tmp_path))
+    files = " ".join(read["extracted", "report"])
+    assert "extracted/documents" in files and "extracted/fields" not in files
+    assert dict(spark.read.parquet(f"{tmp_path}/extracted/report").dtypes)["total_fields"] == "bigint"
+
+
 def test_type_conflicts(spark, folder, catalog):
     types, tables = defaultdict(set), defaultdict(set)
     for r in catalog[1]:
